@@ -311,3 +311,269 @@ def infer_purchase_types(raw: DataFrame) -> DataFrame:
         rows.append(F.struct(F.lit(name).alias("column_name"), kind.alias("inferred_type"),
                              F.col(f"{name}__nulls").alias("nulls")))
     return one.select(F.inline(F.array(*rows)))
+
+
+# Reference SQL (DuckDB dialect, over a view ``user_purchase``) stating what the
+# operators above return; tests compare each operator with it.
+
+ACCEPTED_PURCHASES_SQL = r"""
+WITH cleaned AS (
+  SELECT *,
+    NULLIF(trim(invoice_number), '') AS s_invoice_number,
+    NULLIF(trim(stock_code), '') AS s_stock_code,
+    NULLIF(trim(detail), '') AS s_detail,
+    NULLIF(trim(quantity), '') AS s_quantity,
+    NULLIF(trim(invoice_date), '') AS s_invoice_date,
+    NULLIF(trim(unit_price), '') AS s_unit_price,
+    NULLIF(trim(customer_id), '') AS s_customer_id,
+    NULLIF(trim(country), '') AS s_country
+  FROM user_purchase
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(s_quantity, '[+-]?[0-9]+') THEN TRY_CAST(s_quantity AS INTEGER) END AS t_quantity,
+    CASE WHEN regexp_full_match(s_invoice_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+         THEN try_strptime(s_invoice_date, '%m/%d/%Y %H:%M') END AS t_invoice_date,
+    CASE WHEN regexp_full_match(s_unit_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+          AND abs(round(TRY_CAST(s_unit_price AS DECIMAL(38,20)), 3)) < 100000
+         THEN CAST(round(TRY_CAST(s_unit_price AS DECIMAL(38,20)), 3) AS DECIMAL(8,3)) END AS t_unit_price,
+    CASE WHEN regexp_full_match(s_customer_id, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+          AND TRY_CAST(s_customer_id AS DECIMAL(38,10)) = floor(TRY_CAST(s_customer_id AS DECIMAL(38,10)))
+          AND TRY_CAST(s_customer_id AS DECIMAL(38,10)) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(TRY_CAST(s_customer_id AS DECIMAL(38,10)) AS INTEGER) END AS t_customer_id
+  FROM cleaned
+), judged AS (
+  SELECT *,
+    CASE
+      WHEN s_invoice_number IS NOT NULL AND length(s_invoice_number) > 10 THEN 'invoice_number'
+      WHEN s_stock_code IS NOT NULL AND length(s_stock_code) > 20 THEN 'stock_code'
+      WHEN s_detail IS NOT NULL AND length(s_detail) > 1000 THEN 'detail'
+      WHEN s_quantity IS NOT NULL AND t_quantity IS NULL THEN 'quantity'
+      WHEN s_invoice_date IS NOT NULL AND t_invoice_date IS NULL THEN 'invoice_date'
+      WHEN s_unit_price IS NOT NULL AND t_unit_price IS NULL THEN 'unit_price'
+      WHEN s_customer_id IS NOT NULL AND t_customer_id IS NULL THEN 'customer_id'
+      WHEN s_country IS NOT NULL AND length(s_country) > 20 THEN 'country'
+    END AS reason
+  FROM typed
+)
+"""
+
+_ACCEPTED = ACCEPTED_PURCHASES_SQL + r""", accepted AS (
+  SELECT file_name, s_invoice_number AS invoice_number, s_stock_code AS stock_code, s_detail AS detail,
+         t_quantity AS quantity, t_invoice_date AS invoice_date, t_unit_price AS unit_price,
+         t_customer_id AS customer_id, s_country AS country,
+         CAST(t_quantity AS DECIMAL(10,0)) * t_unit_price AS line_value,
+         coalesce(starts_with(s_invoice_number, 'C'), false) AS cancelled
+  FROM judged WHERE reason IS NULL
+)
+"""
+
+INGESTED_PURCHASES_SQL = _ACCEPTED + """
+SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country FROM accepted
+"""
+
+PURCHASE_REJECTS_SQL = ACCEPTED_PURCHASES_SQL + """
+SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country, file_name, reason
+FROM judged WHERE reason IS NOT NULL
+"""
+
+PURCHASE_LOAD_COUNTS_SQL = ACCEPTED_PURCHASES_SQL + """
+SELECT count(*) AS source_rows, count(*) FILTER (WHERE reason IS NULL) AS loaded_rows,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_rows
+FROM judged
+"""
+
+CUSTOMER_SPEND_SQL = _ACCEPTED + """
+SELECT customer_id, CAST(sum(line_value) AS DECIMAL(18,5)) AS amount_spent
+FROM accepted WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+INVOICE_TOTALS_SQL = _ACCEPTED + """
+SELECT invoice_number, min(customer_id) AS customer_id, min(country) AS country,
+       min(invoice_date) AS invoice_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_value) AS DECIMAL(29,3)) AS total, starts_with(invoice_number, 'C') AS cancelled
+FROM accepted GROUP BY invoice_number
+"""
+
+SPEND_BY_COUNTRY_MONTH_SQL = _ACCEPTED + """
+SELECT country, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+       CAST(sum(line_value) AS DECIMAL(29,3)) AS revenue, count(DISTINCT invoice_number) AS invoices,
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT CASE WHEN starts_with(invoice_number, 'C') THEN invoice_number END) AS cancellations
+FROM accepted WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_COUNTRY_SQL = _ACCEPTED + """
+, per_product AS (
+  SELECT country, stock_code, CAST(sum(line_value) AS DECIMAL(29,3)) AS revenue,
+         CAST(sum(quantity) AS BIGINT) AS units, min(detail) AS detail
+  FROM accepted GROUP BY country, stock_code
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY revenue DESC NULLS LAST, stock_code) AS INTEGER) AS rank
+  FROM per_product
+)
+SELECT country, rank, stock_code, detail, revenue, units FROM ranked WHERE rank <= 10
+"""
+
+PRODUCT_RETURN_RATES_SQL = _ACCEPTED + """
+, agg AS (
+  SELECT stock_code, CAST(coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS sold,
+         CAST(coalesce(sum(-quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS returned
+  FROM accepted WHERE quantity IS NOT NULL GROUP BY stock_code
+)
+SELECT stock_code, sold, returned, CASE WHEN sold <> 0 THEN returned / sold END AS return_rate FROM agg
+"""
+
+HOURLY_SALES_PROFILE_SQL = _ACCEPTED + """
+SELECT CAST(isodow(invoice_date) AS INTEGER) AS weekday, CAST(hour(invoice_date) AS INTEGER) AS hour,
+       CAST(sum(line_value) AS DECIMAL(29,3)) AS revenue, count(DISTINCT invoice_number) AS invoices
+FROM accepted WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PRICE_VARIATION_PRODUCTS_SQL = _ACCEPTED + """
+SELECT stock_code, count(DISTINCT unit_price) AS prices, min(unit_price) AS min_price,
+       max(unit_price) AS max_price, count(*) AS lines
+FROM accepted WHERE quantity > 0 AND unit_price IS NOT NULL
+GROUP BY stock_code HAVING count(DISTINCT unit_price) >= 2
+"""
+
+CUSTOMER_RFM_SQL = _ACCEPTED + """
+, agg AS (
+  SELECT customer_id, max(invoice_date) FILTER (WHERE NOT cancelled) AS last_purchase,
+         count(DISTINCT invoice_number) FILTER (WHERE NOT cancelled) AS frequency,
+         CAST(sum(line_value) AS DECIMAL(29,3)) AS monetary
+  FROM accepted WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_id, last_purchase,
+       CAST(date_diff('day', CAST(last_purchase AS DATE), DATE '2024-01-01') AS INTEGER) AS recency_days,
+       frequency, monetary
+FROM agg
+"""
+
+COHORT_RETENTION_SQL = _ACCEPTED + """
+, months AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM accepted WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND NOT cancelled
+), cohorts AS (
+  SELECT customer_id, min(month) AS cohort FROM months GROUP BY customer_id
+), sizes AS (
+  SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort
+), active AS (
+  SELECT c.cohort,
+         CAST((year(m.month) - year(c.cohort)) * 12 + month(m.month) - month(c.cohort) AS INTEGER) AS months_since,
+         count(*) AS active
+  FROM months m JOIN cohorts c USING (customer_id) GROUP BY 1, 2
+)
+SELECT a.cohort, a.months_since, a.active, s.cohort_size, a.active / s.cohort_size AS retention
+FROM active a JOIN sizes s USING (cohort)
+"""
+
+BASKET_PAIR_COUNTS_SQL = _ACCEPTED + """
+, baskets AS (
+  SELECT DISTINCT invoice_number, stock_code FROM accepted
+  WHERE quantity > 0 AND NOT cancelled AND stock_code IS NOT NULL AND invoice_number IS NOT NULL
+), support AS (
+  SELECT stock_code, count(*) AS support FROM baskets GROUP BY stock_code
+), pairs AS (
+  SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS invoices
+  FROM baskets a JOIN baskets b ON a.invoice_number = b.invoice_number AND a.stock_code < b.stock_code
+  GROUP BY 1, 2 HAVING count(*) >= 20
+)
+SELECT p.product_a, p.product_b, p.invoices, sa.support AS support_a, sb.support AS support_b,
+       CAST(p.invoices * (SELECT count(DISTINCT invoice_number) FROM baskets) AS DOUBLE)
+         / (sa.support * sb.support) AS lift
+FROM pairs p JOIN support sa ON sa.stock_code = p.product_a JOIN support sb ON sb.stock_code = p.product_b
+"""
+
+CUSTOMER_SPEND_RANK_SQL = _ACCEPTED + """
+, counts AS (
+  SELECT customer_id, country, count(*) AS n FROM accepted WHERE customer_id IS NOT NULL GROUP BY 1, 2
+), main AS (
+  SELECT customer_id, country FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, country) AS r FROM counts
+  ) WHERE r = 1
+), spend AS (
+  SELECT customer_id, CAST(sum(line_value) AS DECIMAL(18,5)) AS spend
+  FROM accepted WHERE customer_id IS NOT NULL GROUP BY customer_id
+), base AS (
+  SELECT m.country, m.customer_id, s.spend FROM main m JOIN spend s USING (customer_id)
+)
+SELECT country, customer_id,
+       CAST(row_number() OVER (PARTITION BY country ORDER BY spend DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
+       spend,
+       CASE WHEN sum(spend) OVER (PARTITION BY country) <> 0 THEN
+         CAST(sum(spend) OVER (PARTITION BY country ORDER BY spend DESC NULLS LAST, customer_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / CAST(sum(spend) OVER (PARTITION BY country) AS DOUBLE) END AS cumulative_share
+FROM base
+"""
+
+PURCHASE_FILE_REPORT_SQL = ACCEPTED_PURCHASES_SQL + """
+, marked AS (
+  SELECT *, reason IS NULL AS ok,
+         reason IS NULL AND date_diff('day', CAST(t_invoice_date AS DATE),
+             strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d')::DATE) > 7 AS is_late
+  FROM judged
+), dup AS (
+  SELECT file_name, count(*) AS lines, count(*) - count(DISTINCT (invoice_number, stock_code, detail, quantity,
+         invoice_date, unit_price, customer_id, country, file_name)) AS repeats
+  FROM user_purchase GROUP BY file_name
+)
+SELECT m.file_name, d.lines, d.repeats, count(*) FILTER (WHERE NOT ok) AS rejected,
+       count(*) FILTER (WHERE is_late) AS late,
+       min(t_invoice_date) FILTER (WHERE ok) AS first_invoice, max(t_invoice_date) FILTER (WHERE ok) AS last_invoice
+FROM marked m JOIN dup d USING (file_name) GROUP BY m.file_name, d.lines, d.repeats
+"""
+
+INFER_PURCHASE_TYPES_SQL = """
+WITH cells AS (
+  UNPIVOT (SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country
+           FROM user_purchase) ON COLUMNS(*) INTO NAME column_name VALUE v
+), all_cols AS (
+  SELECT unnest(['invoice_number','stock_code','detail','quantity','invoice_date','unit_price','customer_id','country']) AS column_name
+), nulls AS (
+  SELECT column_name, count(*) AS present,
+    count(*) FILTER (WHERE NOT (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL)) AS not_int,
+    count(*) FILTER (WHERE NOT (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL)) AS not_big,
+    count(*) FILTER (WHERE NOT regexp_full_match(v, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS not_dbl
+  FROM cells WHERE v <> '' GROUP BY column_name
+), missing AS (
+  SELECT a.column_name,
+    (SELECT count(*) FROM user_purchase) - (SELECT count(*) FROM cells c WHERE c.column_name = a.column_name AND c.v <> '') AS nulls
+  FROM all_cols a
+)
+SELECT m.column_name,
+  CASE WHEN coalesce(n.present, 0) = 0 THEN 'string' WHEN n.not_int = 0 THEN 'int' WHEN n.not_big = 0 THEN 'bigint'
+       WHEN n.not_dbl = 0 THEN 'double' ELSE 'string' END AS inferred_type,
+  CAST(m.nulls AS BIGINT) AS nulls
+FROM missing m LEFT JOIN nulls n USING (column_name)
+"""
+
+UPSERTED_PURCHASES_SQL = _ACCEPTED + """
+SELECT file_name, invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country
+FROM accepted
+"""
+
+DAILY_REVENUE_SQL = _ACCEPTED + """
+SELECT CAST(invoice_date AS DATE) AS day, country, CAST(sum(line_value) AS DECIMAL(29,3)) AS revenue,
+       count(*) AS lines
+FROM accepted WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PRODUCT_LINES_SQL = """
+WITH counts AS (
+  SELECT stock_code, count(*) AS lines FROM user_purchase
+  WHERE regexp_full_match(trim(quantity), '[+]?[0-9]+') AND TRY_CAST(trim(quantity) AS DECIMAL(38,0)) > 0
+  GROUP BY stock_code
+)
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, stock_code) AS INTEGER) AS rank, stock_code, lines
+FROM counts QUALIFY rank <= 50
+"""
+
+
+def daily_revenue(purchases: DataFrame) -> DataFrame:
+    """Net revenue and line count per invoice day and country."""
+    return (
+        purchases.filter(F.col("invoice_date").isNotNull())
+        .groupBy(F.to_date("invoice_date").alias("day"), "country")
+        .agg(F.sum(_line_value()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    )

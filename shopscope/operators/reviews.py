@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.ids import review_customer_id
 from shopscope.functions.text import (
+    ENGLISH_STOP_WORDS,
     POSITIVE_LEXICON,
     POSITIVE_WORD,
     keyword_flag,
@@ -122,3 +123,88 @@ def review_entities(reviews: DataFrame) -> DataFrame:
     return per_id.select(
         "id_review", F.explode("customers.customerid").alias("customerid"), F.col("positive").cast("int")
     )
+
+
+# Reference SQL (DuckDB dialect, over a view ``movie_review``) stating what the
+# operators above return; tests compare each operator with it.
+
+_WS = r"[ \t\n\x0B\f\r]"
+_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+_LEXICON_LIST = "[" + ", ".join(f"'{w}'" for w in POSITIVE_LEXICON) + "]"
+
+REVIEW_TOKENS_SQL = f"""
+WITH base AS (
+  SELECT *, lower(review_str) AS low, regexp_replace(lower(review_str), '{_WS}+$', '') AS stripped
+  FROM movie_review
+), tokens AS (
+  SELECT *, CASE WHEN low IS NULL THEN NULL
+                 WHEN length(low) > 0 AND length(stripped) = 0 THEN CAST([] AS VARCHAR[])
+                 ELSE regexp_split_to_array(stripped, '{_WS}') END AS tokens
+  FROM base
+)
+"""
+
+CLASSIFY_REVIEWS_SQL = REVIEW_TOKENS_SQL + """
+SELECT cid, id_review, CAST(list_contains(tokens, 'good') AS INTEGER) AS positive_review FROM tokens
+"""
+
+TOKENIZE_REVIEWS_SQL = REVIEW_TOKENS_SQL + f"""
+SELECT cid, id_review, tokens, list_filter(tokens, t -> NOT list_contains({_STOP_LIST}, lower(t))) AS words
+FROM tokens
+"""
+
+LEXICON_FLAG_REVIEWS_SQL = REVIEW_TOKENS_SQL + f"""
+SELECT cid, id_review, CAST(list_has_any(tokens, {_LEXICON_LIST}) AS INTEGER) AS positive_review FROM tokens
+"""
+
+LIMIT_REVIEWS_SQL = """
+WITH keyed AS (
+  SELECT *, regexp_full_match(id_review, '[0-9]+') AS numeric_id,
+         regexp_replace(id_review, '^0+', '') AS digits
+  FROM movie_review
+)
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN numeric_id THEN 0 ELSE 1 END,
+         CASE WHEN numeric_id THEN length(digits) END NULLS FIRST,
+         CASE WHEN numeric_id THEN digits ELSE id_review END NULLS FIRST,
+         cid NULLS FIRST, review_str NULLS FIRST, id_review NULLS FIRST) AS INTEGER) AS rank,
+       cid, id_review, review_str
+FROM keyed
+QUALIFY rank <= 1000
+"""
+
+REVIEW_ID_CONFLICTS_SQL = """
+SELECT id_review, count(*) AS copies, count(DISTINCT {'c': cid, 'r': review_str}) AS versions,
+       count(DISTINCT {'c': cid, 'r': review_str}) > 1 AS conflicting
+FROM movie_review GROUP BY id_review HAVING count(*) > 1
+"""
+
+REVIEW_WORD_COUNTS_SQL = REVIEW_TOKENS_SQL + f"""
+, words AS (
+  SELECT CAST(list_contains(tokens, 'good') AS INTEGER) AS positive_review,
+         unnest(list_filter(tokens, t -> NOT list_contains({_STOP_LIST}, lower(t)))) AS word
+  FROM tokens WHERE review_str IS NOT NULL
+), counts AS (
+  SELECT positive_review, word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY 1, 2
+)
+SELECT positive_review, CAST(row_number() OVER (PARTITION BY positive_review ORDER BY occurrences DESC, word) AS INTEGER) AS rank,
+       word, occurrences
+FROM counts QUALIFY rank <= 50
+"""
+
+REVIEW_ENTITIES_SQL = REVIEW_TOKENS_SQL + """
+, flagged AS (
+  SELECT id_review,
+         CASE WHEN regexp_full_match(trim(cid), '[0-9]+') THEN TRY_CAST(trim(cid) AS INTEGER) END AS customerid,
+         coalesce(CAST(list_contains(tokens, 'good') AS INTEGER), 0) AS flag
+  FROM tokens
+), positive AS (
+  SELECT id_review, max(flag) AS positive FROM flagged GROUP BY id_review
+), entities AS (
+  SELECT DISTINCT f.id_review, f.customerid, p.positive FROM flagged f JOIN positive p USING (id_review)
+)
+"""
+
+REVIEW_TOTALS_SQL = REVIEW_ENTITIES_SQL + """
+SELECT customerid, CAST(count(*) AS INTEGER) AS review_count, CAST(sum(positive) AS INTEGER) AS review_score
+FROM entities GROUP BY customerid
+"""
