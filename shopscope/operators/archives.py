@@ -95,7 +95,7 @@ def archive_batch(path_col: str = "path"):
 def records_as_columns(unpacked: DataFrame, columns: list[str]) -> DataFrame:
     """Records of landed archives with fields named by their header; missing names are NULL,
     empty fields NULL."""
-    recs = unpacked.filter(F.col("line").isNotNull())
+    recs = unpacked.filter(F.col("line").isNotNull()).drop("header")
     headers = unpacked.filter(F.col("line").isNull() & (F.col("status") == "landed")).select("path", "header")
     joined = recs.join(headers, "path")
 

@@ -149,7 +149,7 @@ SELECT cid, id_review, CAST(list_contains(tokens, 'good') AS INTEGER) AS positiv
 """
 
 TOKENIZE_REVIEWS_SQL = REVIEW_TOKENS_SQL + f"""
-SELECT cid, id_review, tokens, list_filter(tokens, t -> NOT list_contains({_STOP_LIST}, lower(t))) AS words
+SELECT cid, id_review, tokens, list_filter(tokens, lambda t: NOT list_contains({_STOP_LIST}, lower(t))) AS words
 FROM tokens
 """
 
@@ -181,7 +181,7 @@ FROM movie_review GROUP BY id_review HAVING count(*) > 1
 REVIEW_WORD_COUNTS_SQL = REVIEW_TOKENS_SQL + f"""
 , words AS (
   SELECT CAST(list_contains(tokens, 'good') AS INTEGER) AS positive_review,
-         unnest(list_filter(tokens, t -> NOT list_contains({_STOP_LIST}, lower(t)))) AS word
+         unnest(list_filter(tokens, lambda t: NOT list_contains({_STOP_LIST}, lower(t)))) AS word
   FROM tokens WHERE review_str IS NOT NULL
 ), counts AS (
   SELECT positive_review, word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY 1, 2

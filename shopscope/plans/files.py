@@ -150,9 +150,9 @@ def upsert_purchase_files(spark: SparkSession, raw: DataFrame, table_root: str)
             *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name"
         )
         rejected = conformed.filter(F.col("reason").isNotNull()).select(*purchase_ops.RAW_COLUMNS, "reason")
-        (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (accepted.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(table))
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rejected.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(quarantine))
         (pending.withColumn("applied_at", F.current_timestamp())
          .write.mode("append").parquet(log_path))

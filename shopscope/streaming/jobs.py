@@ -28,8 +28,22 @@ from shopscope.streaming.tables import keep_first_by_key, read_or_none, replace_
 UNKNOWN = "unknown"
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of Parquet data with the schema of ``like``."""
+    """A file stream of Parquet data with the schema of ``like``.
+
+    ``path`` is a folder that receives new files, or a single file; the stream
+    source only takes folders and patterns, so a file is given as a pattern that
+    matches just itself.
+    """
+    if _is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(like.schema)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -134,10 +148,10 @@ def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_
             accepted = conformed.filter(F.col("reason").isNull()).select(
                 *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name"
             )
-            (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (accepted.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("file_name").parquet(table_path))
             rejected = conformed.filter(F.col("reason").isNotNull()).select(*purchase_ops.RAW_COLUMNS, "reason")
-            (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rejected.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("file_name").parquet(quarantine_path))
             if revenue_path is not None:
                 days = accepted.select(F.to_date("invoice_date").alias("day")).distinct()
