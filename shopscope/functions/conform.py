@@ -47,8 +47,10 @@ MAX_LENGTH = {"invoice_number": 10, "stock_code": 20, "detail": 1000, "country":
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INVOICE_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# a plain decimal whose digits fit decimal(18,10) exactly: the fast, long-backed path
+_SHORT_DECIMAL = r"^[+-]?[0-9]{0,8}(\.[0-9]{0,10})?$"
+_ZERO_FRACTION = r"^[+-]?([0-9]+(\.0*)?|\.0+)$"
+_INVOICE_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 
 def clean_text(c: Column | str) -> Column:
@@ -62,46 +64,63 @@ def parse_quantity(s: Column) -> Column:
 
 
 def parse_invoice_date(s: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _INVOICE_DATE, i).cast("int")
-
-    return F.when(
-        s.rlike(_INVOICE_DATE),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+    # try_to_timestamp checks form and calendar; the value itself is parsed as a
+    # time-zone-free timestamp, so it never depends on the session time zone.
+    fmt = "M/d/yyyy H:mm"
+    ok = s.rlike(_INVOICE_DATE) & F.try_to_timestamp(s, F.lit(fmt)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(s, F.lit(fmt)))
 
 
 def parse_unit_price(s: Column) -> Column:
-    rounded = F.round(s.try_cast("decimal(38,20)"), 3)
-    return F.when(s.rlike(_PLAIN_DECIMAL) & (F.abs(rounded) < 100000), rounded.cast("decimal(8,3)"))
+    # Values that fit decimal(18,10) take the compact path; longer digit strings are
+    # typed exactly at decimal(38,20). Either way the rounding is half up to 3 places.
+    exact = F.when(s.rlike(_SHORT_DECIMAL), F.round(s.try_cast("decimal(18,10)"), 3)).otherwise(
+        F.round(s.try_cast("decimal(38,20)"), 3).cast("decimal(28,3)")
+    )
+    return F.when(s.rlike(_PLAIN_DECIMAL) & (F.abs(exact) < 100000), exact.cast("decimal(8,3)"))
 
 
 def parse_customer_id(s: Column) -> Column:
-    d = s.try_cast("decimal(38,10)")
-    fits = (d == F.floor(d)) & (d >= _INT_MIN) & (d <= _INT_MAX)
-    return F.when(s.rlike(_PLAIN_DECIMAL) & fits, d.cast("int"))
+    whole = F.regexp_replace(s, r"\.0*$", "")
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(s.rlike(_ZERO_FRACTION), value)
 
 
 def typed_purchase_columns(df: DataFrame) -> DataFrame:
-    """Add ``t_<column>`` typed values and ``reason`` (NULL when the line is accepted)."""
-    c = {name: clean_text(name) for name in PURCHASE_COLUMNS}
-    typed = {
-        "invoice_number": c["invoice_number"],
-        "stock_code": c["stock_code"],
-        "detail": c["detail"],
-        "quantity": parse_quantity(c["quantity"]),
-        "invoice_date": parse_invoice_date(c["invoice_date"]),
-        "unit_price": parse_unit_price(c["unit_price"]),
-        "customer_id": parse_customer_id(c["customer_id"]),
-        "country": c["country"],
-    }
-    bad = {}
+    """Add ``t_<column>`` typed values and ``reason`` (NULL when the line is accepted).
+
+    Three stacked projections: trimmed text, typed values, then the reason.
+    Each level reads the level below as columns it references several times, so
+    Catalyst keeps the levels apart and every trim and parse runs once per row.
+    """
+    trimmed = df.withColumns({f"s_{n}": clean_text(n) for n in PURCHASE_COLUMNS})
+    s = {n: F.col(f"s_{n}") for n in PURCHASE_COLUMNS}
+    typed = trimmed.withColumns({
+        "t_invoice_number": s["invoice_number"],
+        "t_stock_code": s["stock_code"],
+        "t_detail": s["detail"],
+        "t_quantity": parse_quantity(s["quantity"]),
+        "t_invoice_date": parse_invoice_date(s["invoice_date"]),
+        "t_unit_price": parse_unit_price(s["unit_price"]),
+        "t_customer_id": parse_customer_id(s["customer_id"]),
+        "t_country": s["country"],
+    })
+    failures = []
     for name in PURCHASE_COLUMNS:
         if name in MAX_LENGTH:
-            bad[name] = c[name].isNotNull() & (F.length(c[name]) > MAX_LENGTH[name])
+            bad = s[name].isNotNull() & (F.length(s[name]) > MAX_LENGTH[name])
         else:
-            bad[name] = c[name].isNotNull() & typed[name].isNull()
-    reason = F.lit(None).cast("string")
-    for name in reversed(PURCHASE_COLUMNS):
-        reason = F.when(bad[name], F.lit(name)).otherwise(reason)
-    return df.withColumns({**{f"t_{k}": v for k, v in typed.items()}, "reason": reason})
+            bad = s[name].isNotNull() & F.col(f"t_{name}").isNull()
+        failures.append(F.when(bad, F.lit(name)))
+    reason = F.get(F.array_compact(F.array(*failures)), 0)
+    return typed.withColumn("reason", reason).drop(*[f"s_{n}" for n in PURCHASE_COLUMNS])
+
+
+def keep_rows(condition: Column, columns: list[Column]) -> Column:
+    """A generator column that emits ``struct(columns)`` when ``condition`` holds, else nothing.
+
+    Used with ``select(keep_rows(...))`` instead of ``filter``: a filter on a
+    computed column is pushed below the projection and recomputes the typing,
+    while the generator reads the already-computed columns once.
+    """
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))

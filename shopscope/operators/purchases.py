@@ -15,8 +15,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopscope.functions.conform import PURCHASE_COLUMNS, typed_purchase_columns
-from shopscope.operators.ranking import rank_within_groups, top_k_per_group
+from shopscope.functions.conform import PURCHASE_COLUMNS, keep_rows, typed_purchase_columns
+from shopscope.operators.ranking import global_index, rank_within_groups, top_k_per_group
+from shopscope.session import checkpointed
 
 RAW_COLUMNS = PURCHASE_COLUMNS + ["file_name"]
 
@@ -37,16 +38,24 @@ def conform_purchases(raw: DataFrame) -> DataFrame:
 
 def accepted_purchases(raw: DataFrame, with_file_name: bool = False) -> DataFrame:
     """The accepted lines, typed, repeats kept."""
-    conformed = conform_purchases(raw).filter(F.col("reason").isNull())
+    return accepted_lines(conform_purchases(raw), with_file_name)
+
+
+def accepted_lines(conformed: DataFrame, with_file_name: bool = False) -> DataFrame:
     cols = [F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS]
     if with_file_name:
         cols = [F.col("file_name")] + cols
-    return conformed.select(*cols)
+    return conformed.select(keep_rows(F.col("reason").isNull(), cols))
+
+
+def rejected_lines(conformed: DataFrame) -> DataFrame:
+    cols = [F.col(c) for c in RAW_COLUMNS] + [F.col("reason")]
+    return conformed.select(keep_rows(F.col("reason").isNotNull(), cols))
 
 
 def purchase_rejects(raw: DataFrame) -> DataFrame:
     """Rejected lines with their nine raw columns and the first failing column."""
-    return conform_purchases(raw).filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return rejected_lines(conform_purchases(raw))
 
 
 def purchase_load_counts(raw: DataFrame) -> DataFrame:
@@ -212,23 +221,30 @@ def basket_pair_counts(purchases: DataFrame, min_support: int = 20) -> DataFrame
         .select("invoice_number", "stock_code")
         .distinct()
     )
+    # baskets feed the basket count, the supports and both sides of the pair join;
+    # materialising them once keeps the purchase lines from being typed four times
+    baskets = checkpointed(baskets)
     n_baskets = baskets.select(F.count_distinct("invoice_number")).scalar()
     support = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("support"))
-    frequent = support.filter(F.col("support") >= min_support)
-    items = baskets.join(frequent.select("stock_code"), "stock_code", "left_semi")
-    a = items.select("invoice_number", F.col("stock_code").alias("product_a"))
-    b = items.select("invoice_number", F.col("stock_code").alias("product_b"))
+    # frequent products get dense integer ids, so pairs are formed and counted on
+    # two longs instead of two strings
+    frequent = global_index(
+        support.filter(F.col("support") >= min_support), [F.col("stock_code").asc()], "pid"
+    )
+    items = baskets.join(frequent.select("stock_code", "pid"), "stock_code").select("invoice_number", "pid")
+    a = items.select("invoice_number", F.col("pid").alias("a"))
+    b = items.select("invoice_number", F.col("pid").alias("b"))
     pairs = (
         a.join(b, "invoice_number")
-        .filter(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        .filter(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("invoices"))
         .filter(F.col("invoices") >= min_support)
     )
-    sa = frequent.select(F.col("stock_code").alias("product_a"), F.col("support").alias("support_a"))
-    sb = frequent.select(F.col("stock_code").alias("product_b"), F.col("support").alias("support_b"))
+    sa = frequent.select(F.col("pid").alias("a"), F.col("stock_code").alias("product_a"), F.col("support").alias("support_a"))
+    sb = frequent.select(F.col("pid").alias("b"), F.col("stock_code").alias("product_b"), F.col("support").alias("support_b"))
     return (
-        pairs.join(sa, "product_a").join(sb, "product_b")
+        pairs.join(sa, "a").join(sb, "b")
         .select(
             "product_a", "product_b", "invoices", "support_a", "support_b",
             (F.col("invoices") * n_baskets / (F.col("support_a") * F.col("support_b"))).cast("double").alias("lift"),
@@ -248,9 +264,21 @@ def customer_main_country(purchases: DataFrame) -> DataFrame:
 
 
 def customer_spend_rank(purchases: DataFrame) -> DataFrame:
-    """Customers ranked by spend within their main country, with running revenue share."""
-    spend = customer_spend(purchases).withColumnRenamed("amount_spent", "spend")
-    base = customer_main_country(purchases).join(spend, "customer_id")
+    """Customers ranked by spend within their main country, with running revenue share.
+
+    One aggregation per (customer, country) gives both the line counts that pick
+    the main country and the spend, so the purchase lines are read once.
+    """
+    per_country = (
+        purchases.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(_line_value()).alias("v"))
+    )
+    base = per_country.groupBy("customer_id").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), "country")).alias("b"),
+        F.sum("v").cast("decimal(18,5)").alias("spend"),
+    ).select("customer_id", F.col("b.country").alias("country"), "spend")
+    base = checkpointed(base)
     order = [F.col("spend").desc_nulls_last(), F.col("customer_id").asc()]
     ranked = rank_within_groups(base, ["country"], order, value_col="spend", running_col="running")
     totals = base.groupBy("country").agg(F.sum("spend").alias("_total"))
@@ -336,10 +364,10 @@ WITH cleaned AS (
     CASE WHEN regexp_full_match(s_unit_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
           AND abs(round(TRY_CAST(s_unit_price AS DECIMAL(38,20)), 3)) < 100000
          THEN CAST(round(TRY_CAST(s_unit_price AS DECIMAL(38,20)), 3) AS DECIMAL(8,3)) END AS t_unit_price,
-    CASE WHEN regexp_full_match(s_customer_id, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-          AND TRY_CAST(s_customer_id AS DECIMAL(38,10)) = floor(TRY_CAST(s_customer_id AS DECIMAL(38,10)))
-          AND TRY_CAST(s_customer_id AS DECIMAL(38,10)) BETWEEN -2147483648 AND 2147483647
-         THEN CAST(TRY_CAST(s_customer_id AS DECIMAL(38,10)) AS INTEGER) END AS t_customer_id
+    CASE WHEN regexp_full_match(s_customer_id, '[+-]?([0-9]+(\.0*)?|\.0+)')
+         THEN CASE WHEN regexp_replace(s_customer_id, '\.0*$', '') IN ('', '+', '-') THEN 0
+                   ELSE TRY_CAST(regexp_replace(s_customer_id, '\.0*$', '') AS INTEGER) END
+         END AS t_customer_id
   FROM cleaned
 ), judged AS (
   SELECT *,

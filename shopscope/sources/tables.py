@@ -8,6 +8,7 @@ A dataset folder holds one Parquet dataset per raw source (``<name>.parquet``):
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Expected columns of each raw source, as delivered.
 SOURCE_COLUMNS = {
@@ -24,6 +25,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one raw table; column pruning and filters reach the Parquet scan.
+
+    With ``spread``, an input that arrives as fewer splits than the cluster has
+    cores is dealt round-robin over all cores (see ``spread_rows``).
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal rows of a coarsely split input over at least ``min_partitions`` tasks.
+
+    A Parquet file with one row group is read by one task however many cores
+    there are, and the typing, parsing and partial aggregation after the scan
+    would then run on a single core. Large inputs already arrive as many splits
+    and are returned unchanged, so no shuffle is added where the scan is
+    already parallel. Rows are dealt by a hash of their position in the scan,
+    which is the same on every retry of a task (unlike an unsorted round
+    robin) and needs no sort; column pruning still reaches the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.monotonically_increasing_id())
