@@ -71,8 +71,9 @@ def tokenize(text: Column | str) -> Column:
 
 def remove_stop_words(tokens: Column | str, words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
     """Drop stop words, comparing case-insensitively; order, repeats and empty tokens stay."""
-    stop = F.array(*[F.lit(w.lower()) for w in words])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, F.lower(t)))
+    # isin with more than a handful of values becomes a hash-set lookup
+    stop = [w.lower() for w in words]
+    return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(stop))
 
 
 def keyword_flag(text: Column | str, word: str = POSITIVE_WORD) -> Column:
@@ -89,10 +90,10 @@ def keyword_flag(text: Column | str, word: str = POSITIVE_WORD) -> Column:
 
 def lexicon_flag(tokens: Column | str, words: Iterable[str] = POSITIVE_LEXICON) -> Column:
     """1 when any token equals a lexicon word (case already folded by ``tokenize``)."""
-    lexicon = F.array(*[F.lit(w.lower()) for w in words])
+    lexicon = [w.lower() for w in words]
     toks = _col(tokens)
     return F.when(toks.isNull(), F.lit(None)).otherwise(
-        F.exists(toks, lambda t: F.array_contains(lexicon, t)).cast("int")
+        F.exists(toks, lambda t: t.isin(lexicon)).cast("int")
     )
 
 

@@ -32,7 +32,7 @@ class SourceCheckError(RuntimeError):
     """A raw source failed its pre-load check; nothing was written."""
 
 
-# E1: review classification
+# review classification
 
 def classify_reviews_job(spark: SparkSession, reviews: DataFrame | str, out_path: str) -> DataFrame:
     """Flag every review row positive when it holds the word 'good'; replace ``out_path``.
@@ -45,7 +45,7 @@ def classify_reviews_job(spark: SparkSession, reviews: DataFrame | str, out_path
     return spark.read.parquet(out_path)
 
 
-# E2: log parsing
+# log parsing
 
 def parse_logs_job(spark: SparkSession, logs: DataFrame | str, out_path: str, quarantine_path: str) -> DataFrame:
     """Parse each XML log into six text columns; set aside bad documents.
@@ -63,7 +63,7 @@ def parse_logs_job(spark: SparkSession, logs: DataFrame | str, out_path: str, qu
     return spark.read.parquet(out_path)
 
 
-# E6: the star schema
+# the star schema
 
 STAR_TABLES = ("fact_movie_analytics", "dim_date", "dim_devices", "dim_location", "dim_os", "dim_browser")
 
@@ -79,9 +79,9 @@ def build_star_schema(
     """Write the fact and all five dimensions together, replacing earlier versions.
 
     Keys are positions in sorted value order, so they shift when new values
-    appear; the fact is therefore always rebuilt with its dimensions. The
-    tables are first written to a staging folder and checked (every fact key
-    resolves), then moved into place together.
+    appear; the fact is therefore always rebuilt with its dimensions. After
+    the write one join pass checks that every fact key resolves in its
+    dimension, and the job fails if one does not.
     """
     parsed = checkpointed(log_ops.parsed_logs(logs))
     dims = checkpointed(star.all_dimensions(parsed))
@@ -92,15 +92,18 @@ def build_star_schema(
     for name in STAR_TABLES:
         parquet_sink(tables[name], f"{out_root}/{name}")
     written = {name: spark.read.parquet(f"{out_root}/{name}") for name in STAR_TABLES}
-    fact = written["fact_movie_analytics"]
+    check = written["fact_movie_analytics"]
     for name, (key, _) in star.DIMENSIONS.items():
-        missing = fact.join(written[name], key, "left_anti").filter(F.col(key).isNotNull()).limit(1).count()
-        if missing or fact.filter(F.col(key).isNull()).limit(1).count():
-            raise RuntimeError(f"fact key {key} does not resolve in {name}")
+        check = check.join(written[name].select(key, F.lit(True).alias(f"_in_{name}")), key, "left")
+    unresolved = check.filter(
+        " OR ".join(f"_in_{name} IS NULL" for name in star.DIMENSIONS)
+    ).limit(1).count()
+    if unresolved:
+        raise RuntimeError("a fact key does not resolve in its dimension")
     return written
 
 
-# E4: purchase load
+# purchase load
 
 def validate_source(df: DataFrame, name: str, columns: list[str] | None = None) -> None:
     """Raise before any write when a source is empty or lacks expected columns."""
