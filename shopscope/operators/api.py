@@ -37,15 +37,22 @@ def join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inne
 
 
 def page_fetches(pages: DataFrame) -> DataFrame:
-    """Pages (without bodies) with ``fetch_time`` (the page-1 time of their fetch) and record counts."""
+    """Pages (without bodies) with ``fetch_time`` (the page-1 time of their fetch) and record counts.
+
+    The page-1 time is carried forward over each resource's requests in time
+    order by a distributed forward fill, so a resource with a very long request
+    history is still spread over many tasks.
+    """
     meta = pages.select(
         *RESOURCE, "page", "per_page", "fetched_at", "status",
         F.when(F.col("status") == 200, F.json_array_length("body")).alias("n_records"),
+        F.when(F.col("page") == 1, F.col("fetched_at")).alias("_start"),
     )
-    w = Window.partitionBy(*RESOURCE).orderBy("fetched_at", "page").rowsBetween(Window.unboundedPreceding, 0)
-    return meta.withColumn("fetch_time", F.max(F.when(F.col("page") == 1, F.col("fetched_at"))).over(w)).filter(
-        F.col("fetch_time").isNotNull()
+    filled = rank_within_groups(
+        meta, RESOURCE, [F.col("fetched_at").asc(), F.col("page").asc()],
+        rank_col="_seq", fill_col="_start", filled_col="fetch_time",
     )
+    return filled.drop("_seq", "_start").filter(F.col("fetch_time").isNotNull())
 
 
 def fetch_summary(fetch_pages: DataFrame) -> DataFrame:
@@ -85,13 +92,13 @@ def page_records(pages: DataFrame) -> DataFrame:
     return exploded.select(*RESOURCE, "page", "fetched_at", "index", F.to_json("v").alias("record"))
 
 
-def _records_of(pages: DataFrame, chosen_fetches: DataFrame) -> DataFrame:
-    fp = page_fetches(pages)
-    kept = join_on(fp, chosen_fetches.select(*RESOURCE, "fetch_time"), RESOURCE + ["fetch_time"], "left_semi")
-    offset_w = Window.partitionBy(*RESOURCE, "fetch_time").orderBy("page", "fetched_at").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    kept = kept.withColumn("offset", F.coalesce(F.sum("n_records").over(offset_w), F.lit(0)))
+def _records_of(pages: DataFrame, fetch_pages: DataFrame, chosen_fetches: DataFrame) -> DataFrame:
+    kept = join_on(fetch_pages, chosen_fetches.select(*RESOURCE, "fetch_time"), RESOURCE + ["fetch_time"], "left_semi")
+    # records before each page in its fetch: a distributed running sum in page order
+    kept = rank_within_groups(
+        kept, RESOURCE + ["fetch_time"], [F.col("page").asc(), F.col("fetched_at").asc()],
+        value_col="n_records", rank_col="_seq", running_col="_through",
+    ).withColumn("offset", (F.col("_through") - F.coalesce("n_records", F.lit(0))).cast("bigint"))
     recs = page_records(pages)
     joined = join_on(recs, kept.select(*RESOURCE, "page", "fetched_at", "fetch_time", "offset"),
                      RESOURCE + ["page", "fetched_at"])
@@ -100,15 +107,17 @@ def _records_of(pages: DataFrame, chosen_fetches: DataFrame) -> DataFrame:
 
 def scan_api_pages(pages: DataFrame) -> DataFrame:
     """One row per record of every complete fetch, with its fetch time and position."""
-    fetches = fetch_summary(page_fetches(pages)).filter("complete")
-    recs = _records_of(pages, fetches)
+    fp = page_fetches(pages)
+    fetches = fetch_summary(fp).filter("complete")
+    recs = _records_of(pages, fp, fetches)
     return recs.select(*RESOURCE, "fetch_time", "position", "record")
 
 
 def exported_records(pages: DataFrame) -> DataFrame:
     """Records of each resource's latest fetch when all its pages have status 200."""
-    fetches = fetch_summary(page_fetches(pages)).filter(F.col("latest") & F.col("all_ok"))
-    return _records_of(pages, fetches)
+    fp = page_fetches(pages)
+    fetches = fetch_summary(fp).filter(F.col("latest") & F.col("all_ok"))
+    return _records_of(pages, fp, fetches)
 
 
 def prune_api_records(pages: DataFrame) -> DataFrame:

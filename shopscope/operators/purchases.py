@@ -228,9 +228,9 @@ def basket_pair_counts(purchases: DataFrame, min_support: int = 20) -> DataFrame
     support = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("support"))
     # frequent products get dense integer ids, so pairs are formed and counted on
     # two longs instead of two strings
-    frequent = global_index(
+    frequent = checkpointed(global_index(
         support.filter(F.col("support") >= min_support), [F.col("stock_code").asc()], "pid"
-    )
+    ))
     items = baskets.join(frequent.select("stock_code", "pid"), "stock_code").select("invoice_number", "pid")
     a = items.select("invoice_number", F.col("pid").alias("a"))
     b = items.select("invoice_number", F.col("pid").alias("b"))

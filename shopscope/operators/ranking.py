@@ -26,6 +26,10 @@ from shopscope.session import checkpointed
 
 DEFAULT_SALTS = 64
 
+# Largest group (in rows) that a plain window may rank in a single task; larger
+# groups take the distributed path. The check is one counting aggregation.
+WINDOW_LIMIT = 2_000_000
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -64,8 +68,9 @@ _LOCAL_FIELDS = [
 ]
 
 
-def _local_positions(group_cols: list[str], value_col: str | None):
-    """Per partition of a range-sorted frame: position and running sum within each group."""
+def _local_positions(group_cols: list[str], value_col: str | None, fill_col: str | None = None):
+    """Per partition of a range-sorted frame: position and running sum within each
+    group, and (with ``fill_col``) the last non-NULL ``fill_col`` seen so far in the group."""
 
     def run(batches):
         from pyspark import TaskContext
@@ -74,6 +79,7 @@ def _local_positions(group_cols: list[str], value_col: str | None):
         last_key = None
         count = 0
         total = 0.0
+        carried = None
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -96,6 +102,13 @@ def _local_positions(group_cols: list[str], value_col: str | None):
             out["_pid"] = pid
             out["_local_rank"] = rank.values
             out["_local_sum"] = run_sum.values
+            if fill_col:
+                filled = out[fill_col].groupby(block.values).ffill()
+                if carried is not None:
+                    filled = filled.where(~(first_block.values & filled.isna().values), carried)
+                out["_local_fill"] = filled.values
+                last = filled.iloc[-1]
+                carried = None if pd.isna(last) else last
             last_key = key_tuples[-1]
             count = int(rank.iloc[-1])
             total = float(run_sum.iloc[-1])
@@ -112,28 +125,48 @@ def rank_within_groups(
     rank_col: str = "rank",
     running_col: str = "running_sum",
     partitions: int | None = None,
+    fill_col: str | None = None,
+    filled_col: str = "filled",
+    window_limit: int | None = WINDOW_LIMIT,
 ) -> DataFrame:
     """Gap-free rank 1, 2, ... within each group in ``order`` (which must break all
-    ties), plus the running total of ``value_col`` (as double) up to each row."""
+    ties), plus the running total of ``value_col`` (as double) up to each row, and
+    with ``fill_col`` the last non-NULL value of that column up to each row
+    (a timestamp, date or string column: values pass through pandas unchanged).
+
+    The largest group is measured first: when it holds at most ``window_limit``
+    rows, a window per group does the work (each group fits one task); beyond
+    that, the range-partitioned path spreads every group over many tasks.
+    """
     group_cols = list(group_cols)
+    if window_limit is not None:
+        biggest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+        if biggest is None or biggest <= window_limit:
+            return _rank_by_window(df, group_cols, order, value_col, rank_col, running_col, fill_col, filled_col)
     if value_col:
         df = df.withColumn("_v", F.col(value_col).cast("double"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order).sortWithinPartitions(
         *[F.col(c) for c in group_cols], *order
     )
-    schema = T.StructType(list(df.schema.fields) + _LOCAL_FIELDS)
-    local = ordered.mapInPandas(_local_positions(group_cols, "_v" if value_col else None), schema)
+    extra = [T.StructField("_local_fill", df.schema[fill_col].dataType)] if fill_col else []
+    schema = T.StructType(list(df.schema.fields) + _LOCAL_FIELDS + extra)
+    local = ordered.mapInPandas(_local_positions(group_cols, "_v" if value_col else None, fill_col), schema)
     # Positions are read twice below; a reliable checkpoint keeps both reads identical.
     local = checkpointed(local)
+    # per partition and group: the local maxima; ranks and sums are cumulative within
+    # a partition, so the group's contribution is the row with the largest local rank
     per_part = local.groupBy("_pid", *group_cols).agg(
-        F.max("_local_rank").alias("_n"), F.max("_local_sum").alias("_s")
-    )
+        F.max_by(F.struct("_local_rank", "_local_sum", *(["_local_fill"] if fill_col else [])),
+                 F.col("_local_rank")).alias("_m")
+    ).select("_pid", *group_cols, "_m._local_rank", "_m._local_sum",
+             *(["_m._local_fill"] if fill_col else []))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
         "_pid", *group_cols,
-        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_rank_offset"),
-        F.coalesce(F.sum("_s").over(w), F.lit(0.0)).alias("_sum_offset"),
+        F.coalesce(F.sum("_local_rank").over(w), F.lit(0)).alias("_rank_offset"),
+        F.coalesce(F.sum("_local_sum").over(w), F.lit(0.0)).alias("_sum_offset"),
+        *([F.last("_local_fill", ignorenulls=True).over(w).alias("_fill_offset")] if fill_col else []),
     )
     offsets = offsets.select([F.col(c).alias("_o" + c) if c in group_cols else F.col(c) for c in offsets.columns])
     cond = [local["_pid"] == offsets["_pid"]] + [local[c].eqNullSafe(offsets["_o" + c]) for c in group_cols]
@@ -141,11 +174,26 @@ def rank_within_groups(
     out = joined.withColumn(rank_col, (F.col("_local_rank") + F.col("_rank_offset")).cast("int"))
     if value_col:
         out = out.withColumn(running_col, F.col("_local_sum") + F.col("_sum_offset"))
-    return out.drop("_pid", "_local_rank", "_local_sum", "_rank_offset", "_sum_offset", "_v")
+    if fill_col:
+        out = out.withColumn(filled_col, F.coalesce("_local_fill", "_fill_offset"))
+    return out.drop("_pid", "_local_rank", "_local_sum", "_rank_offset", "_sum_offset", "_v",
+                    "_local_fill", "_fill_offset")
+
+
+def _rank_by_window(df, group_cols, order, value_col, rank_col, running_col, fill_col, filled_col):
+    w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+    if value_col:
+        out = out.withColumn(running_col, F.sum(F.coalesce(F.col(value_col).cast("double"), F.lit(0.0))).over(upto))
+    if fill_col:
+        out = out.withColumn(filled_col, F.last(fill_col, ignorenulls=True).over(upto))
+    return out
 
 
-def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index", start: int = 1) -> DataFrame:
+def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index", start: int = 1,
+                 **kwargs) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ``order`` (which must break all ties),
     without moving all rows into one partition."""
-    ranked = rank_within_groups(df.withColumn("_all", F.lit(0)), ["_all"], order, rank_col=index_col)
+    ranked = rank_within_groups(df.withColumn("_all", F.lit(0)), ["_all"], order, rank_col=index_col, **kwargs)
     return ranked.withColumn(index_col, (F.col(index_col) + (start - 1)).cast("int")).drop("_all")
