@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopscope.operators import api
 from shopscope.session import checkpointed, source_tag, work_path
+from shopscope.sources import paged_api
 from shopscope.sources.files import text_sink
 from shopscope.sources.tables import read_table
 
@@ -19,6 +20,23 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_pages")
 
 
+def fetch_api_pages(spark: SparkSession, kind: str, org: str, repos: str, base_url: str, out_path: str,
+                    per_page: int = 100, params: str = "", token: str | None = None) -> DataFrame:
+    """Fetch a resource kind for some or ``all`` repositories and append the pages to ``out_path``.
+
+    Every read of the live source requests the pages again, so the pages are
+    stored once and all later scans read the stored copy.
+    """
+    paged_api.register(spark)
+    reader = (spark.read.format("paged_api").option("kind", kind).option("org", org)
+              .option("repos", repos).option("base_url", base_url)
+              .option("per_page", str(per_page)).option("params", params))
+    if token:
+        reader = reader.option("token", token)
+    reader.load().write.mode("append").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def export_api_records_job(spark: SparkSession, pages: DataFrame, out_root: str) -> DataFrame:
     """Write one flat JSON object per line per kind; report failed resources.
 
