@@ -78,3 +78,12 @@ def test_surrogate_key_and_union(spark):
     assert keys == {"a": 1, "b": 2, "unknown": 3}
     u = union_sources([spark.createDataFrame([(1,)], "x int"), spark.createDataFrame([(2, "y")], "x int, z string")])
     assert sorted((r.x, r.z) for r in u.collect()) == [(1, None), (2, "y")]
+
+
+def test_jdbc_table_replace_on_embedded_database(spark):
+    url = "jdbc:derby:memory:shopscope_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, name string")
+    table_replace(df, "PURCHASES_T", url, props)
+    table_replace(df, "PURCHASES_T", url, props)
+    assert table_count(spark, "PURCHASES_T", url, props) == 3
