@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.operators import api
-from shopscope.session import checkpointed, source_tag, work_path
+from shopscope.session import checkpointed, work_path
 from shopscope.sources import paged_api
+from shopscope.streaming import tables
 from shopscope.sources.files import text_sink
-from shopscope.sources.tables import read_table
+from shopscope.sources.tables import read_table, tables_tag
 
 # Queries over API pages have no DuckDB reference SQL; they are checked against
 # hand-built pages in the tests.
@@ -56,23 +57,28 @@ def export_api_records_job(spark: SparkSession, pages: DataFrame, out_root: str)
 def merge_latest_records(spark: SparkSession, pages: DataFrame, table_root: str) -> DataFrame:
     """Merge the newest issue and pull-request versions into a stored table keyed by kind and id.
 
-    The stored state keeps, per key, the newest version seen so far and the
-    distinct record texts; a run unions its new versions with that state and
-    keeps the newer one per key, so running again with the same pages changes
-    nothing. The merged state is checkpointed before it replaces the stored one.
+    Both stored tables are partitioned by a hash bucket of (kind, id). A run
+    adds its versions to the buckets it touches (keeping distinct record texts),
+    recomputes the newest version of every key in those buckets only, and
+    rewrites just those buckets; running again with the same pages changes
+    nothing.
     """
     versions = api.record_versions(pages).select("kind", "id", "org", "repo", "fetch_time", "record", "changed_at")
-    state_path = f"{table_root}/versions"
-    try:
-        old = spark.read.parquet(state_path)
-        merged = old.unionByName(versions).distinct()
-    except Exception:
-        merged = versions.distinct()
-    merged = checkpointed(merged)
-    merged.write.mode("overwrite").parquet(state_path)
-    latest = api.latest_versions(spark.read.parquet(state_path))
-    latest.write.mode("overwrite").parquet(f"{table_root}/latest")
-    return spark.read.parquet(f"{table_root}/latest")
+    versions = versions.withColumn("_bucket", tables.bucket_of(["kind", "id"]))
+    state_path, latest_path = f"{table_root}/versions", f"{table_root}/latest"
+    buckets = sorted(r["_bucket"] for r in versions.select("_bucket").distinct().collect())
+    old = tables.read_or_none(spark, state_path)
+    merged = versions if old is None else old.filter(F.col("_bucket").isin(buckets)).unionByName(versions)
+    merged = checkpointed(merged.distinct())
+    _write_buckets(merged, state_path)
+    latest = api.latest_versions(merged.drop("_bucket")).withColumn("_bucket", tables.bucket_of(["kind", "id"]))
+    _write_buckets(latest, latest_path)
+    return tables.read_table(spark, latest_path)
+
+
+def _write_buckets(df: DataFrame, path: str) -> None:
+    (df.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))
 
 
 def scan_api_pages_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -92,12 +98,12 @@ def flatten_api_records_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_api_records_dataset(spark: SparkSession, root: str) -> DataFrame:
-    out = work_path(spark, "api_export", source_tag(root))
+    out = work_path(spark, "api_export", tables_tag(spark, root, "api_pages"))
     return export_api_records_job(spark, _pages(spark, root), out)
 
 
 def latest_api_records_dataset(spark: SparkSession, root: str) -> DataFrame:
-    out = work_path(spark, "api_latest", source_tag(root))
+    out = work_path(spark, "api_latest", tables_tag(spark, root, "api_pages"))
     return merge_latest_records(spark, _pages(spark, root), out).drop("record")
 
 

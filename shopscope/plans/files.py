@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shopscope.functions.conform import PURCHASE_COLUMNS
 from shopscope.operators import archives as arc
 from shopscope.operators import purchases as purchase_ops
-from shopscope.session import checkpointed, source_tag, work_path
+from shopscope.session import checkpointed, work_path
 from shopscope.sources.files import CSV_WRITE_OPTIONS
-from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path
+from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path, tables_tag
 
 
 # validate_sources
@@ -96,7 +96,7 @@ def land_raw_files(spark: SparkSession, archives: DataFrame, out_root: str) -> D
 
 
 def land_raw_files_dataset(spark: SparkSession, root: str) -> DataFrame:
-    out = work_path(spark, "landed", source_tag(root))
+    out = work_path(spark, "landed", tables_tag(spark, root, "archives"))
     return land_raw_files(spark, read_table(spark, root, "archives"), out)
 
 
@@ -162,5 +162,5 @@ def upsert_purchase_files(spark: SparkSession, raw: DataFrame, table_root: str)
 
 
 def upsert_purchase_files_dataset(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "purchase_files", source_tag(root))
+    base = work_path(spark, "purchase_files", tables_tag(spark, root, "user_purchase"))
     return upsert_purchase_files(spark, read_table(spark, root, "user_purchase"), base)

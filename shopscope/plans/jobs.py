@@ -23,9 +23,9 @@ from shopscope.operators import logs as log_ops
 from shopscope.operators import purchases as purchase_ops
 from shopscope.operators import reviews as review_ops
 from shopscope.operators import star
-from shopscope.session import checkpointed, source_tag, work_path
+from shopscope.session import checkpointed, work_path
 from shopscope.sources.files import csv_scan, parquet_sink
-from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path
+from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path, tables_tag
 
 
 class SourceCheckError(RuntimeError):
@@ -156,17 +156,17 @@ def ingest_purchases_job(
 # Dataset-folder entry points
 
 def classify_reviews_dataset(spark: SparkSession, root: str) -> DataFrame:
-    out = work_path(spark, "classified_reviews", source_tag(root))
+    out = work_path(spark, "classified_reviews", tables_tag(spark, root, "movie_review"))
     return classify_reviews_job(spark, read_table(spark, root, "movie_review"), out)
 
 
 def parse_review_logs_dataset(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "parsed_logs", source_tag(root))
+    base = work_path(spark, "parsed_logs", tables_tag(spark, root, "log_reviews"))
     return parse_logs_job(spark, read_table(spark, root, "log_reviews"), base + "/parsed", base + "/quarantine")
 
 
 def star_schema_dataset(spark: SparkSession, root: str, insert_date: str = "2024-01-01") -> dict[str, DataFrame]:
-    out = work_path(spark, "star", source_tag(root))
+    out = work_path(spark, "star", tables_tag(spark, root, "movie_review", "log_reviews", "user_purchase"))
     return build_star_schema(
         spark,
         read_table(spark, root, "movie_review"),
@@ -182,7 +182,7 @@ def fact_movie_analytics_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_purchases_dataset(spark: SparkSession, root: str) -> DataFrame:
-    tag = source_tag(root)
+    tag = tables_tag(spark, root, "user_purchase")
     base = work_path(spark, "purchases", tag)
     table = f"purchases_{tag}"
     return ingest_purchases_job(

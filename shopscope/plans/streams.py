@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shopscope.functions.conform import PURCHASE_COLUMNS
 from shopscope.functions.xml import LOG_FIELDS
 from shopscope.operators import purchases as purchase_ops
-from shopscope.session import source_tag, work_path
-from shopscope.sources.tables import read_table, table_path
+from shopscope.session import work_path
+from shopscope.sources.tables import read_table, table_path, tables_tag
 from shopscope.streaming import jobs
 
 
@@ -24,13 +24,13 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_classify_reviews_dataset(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "stream_classified", source_tag(root))
+    base = work_path(spark, "stream_classified", tables_tag(spark, root, "movie_review"))
     jobs.run_available(jobs.classify_reviews_stream(_stream(spark, root, "movie_review"), base + "/out", base + "/cp"))
     return spark.read.parquet(base + "/out")
 
 
 def stream_parse_logs_dedup_dataset(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "stream_first_logs", source_tag(root))
+    base = work_path(spark, "stream_first_logs", tables_tag(spark, root, "log_reviews"))
     jobs.run_available(jobs.parse_logs_dedup_stream(
         _stream(spark, root, "log_reviews"), base + "/table", base + "/quarantine", base + "/cp"
     ))
@@ -38,20 +38,20 @@ def stream_parse_logs_dedup_dataset(spark: SparkSession, root: str) -> DataFrame
 
 
 def stream_daily_device_activity_dataset(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "stream_device_days", source_tag(root))
+    base = work_path(spark, "stream_device_days", tables_tag(spark, root, "log_reviews"))
     jobs.run_available(jobs.daily_device_activity_stream(_stream(spark, root, "log_reviews"), base + "/table", base + "/cp"))
     return spark.read.parquet(base + "/table").filter(~F.col("late")).select("log_date", "device", "logs")
 
 
 def late_device_activity(spark: SparkSession, root: str) -> DataFrame:
     """Late rows dropped by the daily device counts, per log date (after the stream ran)."""
-    base = work_path(spark, "stream_device_days", source_tag(root))
+    base = work_path(spark, "stream_device_days", tables_tag(spark, root, "log_reviews"))
     late = spark.read.parquet(base + "/table").filter("late")
     return late.groupBy("log_date").agg(F.sum("logs").alias("late_logs"))
 
 
 def _ingest(spark: SparkSession, root: str) -> str:
-    base = work_path(spark, "stream_purchases", source_tag(root))
+    base = work_path(spark, "stream_purchases", tables_tag(spark, root, "user_purchase"))
     jobs.run_available(jobs.ingest_purchase_files_stream(
         _stream(spark, root, "user_purchase"), base + "/table", base + "/quarantine", base + "/cp",
         revenue_path=base + "/daily_revenue",

@@ -69,15 +69,40 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root
 
 
-def source_tag(*paths: str) -> str:
-    """Short stable tag for a set of input paths, so state of different inputs never mixes."""
-    digest = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p for p in paths).encode())
-    return digest.hexdigest()[:12]
+# Version of the layout of written state; part of every state path, so state
+# written by an older layout is never merged with a newer one.
+STATE_LAYOUT = "2"
+
+
+def source_tag(*paths: str, spark: SparkSession | None = None) -> str:
+    """Short stable tag for a set of inputs, so state of different inputs never mixes.
+
+    With a session, the tag also covers each path's size and modification time
+    (read through Hadoop's file system, so it works for any storage), so
+    replaced input files get fresh state instead of a stale checkpoint.
+    """
+    parts = []
+    for p in paths:
+        parts.append(p if "://" in p else os.path.abspath(p))
+        if spark is not None:
+            parts.append(_fingerprint(spark, p))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "absent"
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
 
 
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     """A path below the shared folder for one job's written state."""
-    return "/".join([shared_root(spark), "shopscope", job, *parts])
+    return "/".join([shared_root(spark), "shopscope", f"layout{STATE_LAYOUT}", job, *parts])
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -50,3 +50,10 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, F.monotonically_increasing_id())
+
+
+def tables_tag(spark: SparkSession, root: str, *names: str) -> str:
+    """State tag for jobs reading ``names`` from ``root``: changes when those files change."""
+    from shopscope.session import source_tag
+
+    return source_tag(*[table_path(root, n) for n in names], spark=spark)

@@ -161,7 +161,7 @@ def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_
                 table = spark.read.parquet(table_path)
                 lines = table.join(days, F.to_date(table["invoice_date"]) == days["day"], "left_semi")
                 replace_by_key(spark, purchase_ops.daily_revenue(lines), revenue_path, ["day", "country"],
-                               touched=days)
+                               touched=days, bucket_keys=["day"])
         finally:
             conformed.unpersist()
 
