@@ -141,17 +141,24 @@ def fact_movie_analytics(
     )
 
 
-def customer_behaviour_profile(
-    reviews: DataFrame, parsed: DataFrame, purchases: DataFrame, spend: DataFrame
-) -> DataFrame:
-    """One row per reviewing or buying customer: reviews, positivity, main device, spend."""
+def customer_behaviour_profile(reviews: DataFrame, parsed: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per reviewing or buying customer: reviews, positivity, main device, spend.
+
+    Purchases are aggregated once per customer (net spend and distinct
+    non-cancelled invoices together); reviews are reduced per (review,
+    customer) before the device counts.
+    """
     totals = review_totals(reviews).filter(F.col("customerid").isNotNull()).withColumnRenamed(
         "customerid", "customer_id"
     )
-    invoices = (
-        purchases.filter(F.col("customer_id").isNotNull() & ~F.coalesce(F.col("invoice_number").startswith("C"), F.lit(False)))
+    kept = ~F.coalesce(F.col("invoice_number").startswith("C"), F.lit(False))
+    buying = (
+        purchases.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count_distinct("invoice_number").alias("invoices"))
+        .agg(
+            F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(18,5)").alias("amount_spent"),
+            F.count_distinct(F.when(kept, F.col("invoice_number"))).alias("invoices"),
+        )
     )
     devices = (
         review_entities(reviews).filter(F.col("customerid").isNotNull())
@@ -160,17 +167,7 @@ def customer_behaviour_profile(
         .groupBy("customerid").agg(F.min(F.struct((-F.col("n")).alias("neg"), "device")).alias("b"))
         .select(F.col("customerid").alias("customer_id"), F.col("b.device").alias("main_device"))
     )
-    people = (
-        totals.select("customer_id")
-        .unionByName(spend.select("customer_id"))
-        .distinct()
-    )
-    out = (
-        people.join(totals, "customer_id", "left")
-        .join(spend, "customer_id", "left")
-        .join(invoices, "customer_id", "left")
-        .join(devices, "customer_id", "left")
-    )
+    out = totals.join(buying, "customer_id", "full").join(devices, "customer_id", "left")
     return out.select(
         "customer_id",
         F.coalesce("review_count", F.lit(0)).cast("int").alias("review_count"),

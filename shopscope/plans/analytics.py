@@ -79,8 +79,7 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
-    parsed = logs.parsed_logs(read_table(spark, root, "log_reviews"))
-    return star.dimension(star.all_dimensions(parsed), name)
+    return star.dimension(star.all_dimensions(_parsed(spark, root)), name)
 
 
 def device_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -116,10 +115,7 @@ def device_switching_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_behaviour_profile(spark: SparkSession, root: str) -> DataFrame:
-    p = _purchases(spark, root)
-    return star.customer_behaviour_profile(
-        _reviews(spark, root), _parsed(spark, root), p, purchases.customer_spend(p)
-    )
+    return star.customer_behaviour_profile(_reviews(spark, root), _parsed(spark, root), _purchases(spark, root))
 
 
 # purchases

@@ -132,3 +132,18 @@ def test_stream_first_logs_and_device_days(spark, frames):
         want[k] = want.get(k, 0) + 1
     got2 = {(r.log_date, r.device): r.logs for r in S.stream_daily_device_activity_dataset(spark, root).collect()}
     assert got2 == want
+
+
+def test_profile_agrees_with_spend_and_totals(spark, frames):
+    root = frames[0]
+    prof = A.customer_behaviour_profile(spark, root).collect()
+    spend = {r.customer_id: r.amount_spent for r in A.customer_spend(spark, root).collect()}
+    totals = {r.customerid: r for r in A.review_totals(spark, root).collect() if r.customerid is not None}
+    assert len(prof) == len({r.customer_id for r in prof})
+    assert {r.customer_id for r in prof} == set(spend) | set(totals)
+    for r in prof:
+        assert r.amount_spent == (spend.get(r.customer_id) or 0)
+        t = totals.get(r.customer_id)
+        assert r.review_count == (t.review_count if t else 0)
+        assert r.reviewer == (r.review_count > 0) and r.buyer == (r.invoices > 0)
+        assert (r.main_device is None) == (t is None)
