@@ -182,6 +182,10 @@ def fact_movie_analytics_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_purchases_dataset(spark: SparkSession, root: str) -> DataFrame:
+    from shopscope.plans.files import require_sources, validate_sources
+
+    # no load starts unless the purchase source is present, filled and complete
+    require_sources(validate_sources(spark, {"user_purchase": table_path(root, "user_purchase")}))
     tag = tables_tag(spark, root, "user_purchase")
     base = work_path(spark, "purchases", tag)
     table = f"purchases_{tag}"

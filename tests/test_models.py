@@ -109,3 +109,34 @@ def test_validate_sources_reports_missing(spark, data_dir, scratch):
     assert rows["user_purchase"].ok and rows["user_purchase"].rows > 0
     assert rows["movie_review"].missing_columns == ["cid"] and not rows["movie_review"].ok
     assert not rows["archives"].present and rows["archives"].rows is None and not rows["archives"].ok
+
+
+def test_recommendations_beat_random_on_held_out_purchases(spark, data_dir):
+    import random
+
+    root = os.path.join(data_dir, "sf0.01")
+    p = accepted_purchases(read_table(spark, root, "user_purchase")).filter(
+        F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
+    held = F.pmod(F.xxhash64("invoice_number"), F.lit(5)) == 0
+    train, test = p.filter(~held), p.filter(held)
+    recs = models.product_recommendations(train, per_customer=10, iterations=8)
+    truth = {}
+    for r in test.select("customer_id", "stock_code").distinct().collect():
+        truth.setdefault(r.customer_id, set()).add(r.stock_code)
+    got = {}
+    for r in recs.collect():
+        got.setdefault(r.customer_id, set()).add(r.stock_code)
+    products = [r.stock_code for r in train.select("stock_code").distinct().collect()]
+    rnd = random.Random(1)
+    hits = sum(len(got.get(c, set()) & items) for c, items in truth.items())
+    random_hits = sum(len(set(rnd.sample(products, 10)) & items) for items in truth.values())
+    assert hits > 2 * max(random_hits, 1)
+
+
+def test_segments_separate_customers(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    seg = models.customer_segments(accepted_purchases(read_table(spark, root, "user_purchase")), k=4)
+    x = seg.select("segment", F.log1p(F.col("monetary").cast("double")).alias("m")).toPandas().dropna()
+    total = x.m.var() * (len(x) - 1)
+    within = sum(g.m.var() * (len(g) - 1) for _, g in x.groupby("segment") if len(g) > 1)
+    assert within < 0.7 * total
