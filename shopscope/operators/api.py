@@ -228,3 +228,126 @@ def pull_request_merge_stats(latest: DataFrame) -> DataFrame:
     )
     return agg.select("org", "repo", "opened", "merged",
                       (F.col("merged") / F.col("opened")).alias("merge_share"), "mean_hours_to_merge")
+
+
+# Reference SQL (DuckDB dialect, over a view ``api_pages``) stating what
+# ``api_fetch_failures`` returns; tests compare the operator with it.
+
+API_FETCH_FAILURES_SQL = """
+WITH p AS (
+  SELECT kind, org, repo, page, per_page, fetched_at, status,
+         CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+              THEN json_array_length(body) END AS n
+  FROM api_pages
+), f AS (
+  SELECT *, max(CASE WHEN page = 1 THEN fetched_at END) OVER (
+           PARTITION BY kind, org, repo ORDER BY fetched_at, page
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fetch_time
+  FROM p
+), s AS (
+  SELECT kind, org, repo, fetch_time, count(*) AS pages,
+         min(page) FILTER (WHERE status <> 200) AS failed_page,
+         arg_min(status, page) FILTER (WHERE status <> 200) AS failed_status,
+         bool_and(status = 200 AND n IS NOT NULL) AS all_ok,
+         arg_max(n, {'t': fetched_at, 'p': page}) AS last_n,
+         arg_max(per_page, {'t': fetched_at, 'p': page}) AS last_per_page
+  FROM f WHERE fetch_time IS NOT NULL GROUP BY kind, org, repo, fetch_time
+)
+SELECT kind, org, repo, fetch_time, CAST(failed_page AS INTEGER) AS failed_page,
+       CAST(failed_status AS INTEGER) AS status, pages
+FROM s WHERE NOT (all_ok AND last_n < last_per_page)
+"""
+
+_EXPORTED_RECORDS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+                 THEN json_array_length(body) END AS n
+  FROM api_pages
+), f AS (
+  SELECT *, max(CASE WHEN page = 1 THEN fetched_at END) OVER (
+           PARTITION BY kind, org, repo ORDER BY fetched_at, page
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fetch_time
+  FROM p
+), s AS (
+  SELECT kind, org, repo, fetch_time, bool_and(status = 200 AND n IS NOT NULL) AS all_ok,
+         fetch_time = max(fetch_time) OVER (PARTITION BY kind, org, repo) AS latest
+  FROM f WHERE fetch_time IS NOT NULL GROUP BY kind, org, repo, fetch_time
+), chosen AS (
+  SELECT f.* FROM f JOIN s ON f.kind = s.kind AND f.org IS NOT DISTINCT FROM s.org
+     AND f.repo IS NOT DISTINCT FROM s.repo AND f.fetch_time = s.fetch_time
+  WHERE s.latest AND s.all_ok
+), records AS (
+  SELECT kind, org, repo, unnest(from_json(body, '["json"]')) AS rec FROM chosen
+)
+"""
+
+COMMITS_PER_AUTHOR_MONTH_SQL = _EXPORTED_RECORDS_SQL + """
+SELECT org, repo, TRY_CAST(json_extract(rec, '$.author.id') AS BIGINT) AS author_id,
+       CAST(date_trunc('month', TRY_CAST(json_extract_string(rec, '$.commit.author.date') AS TIMESTAMPTZ)) AS DATE) AS month,
+       count(DISTINCT json_extract_string(rec, '$.sha')) AS commits
+FROM records WHERE kind = 'commits' GROUP BY 1, 2, 3, 4
+"""
+
+_COMPLETE_RECORDS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+                 THEN json_array_length(body) END AS n
+  FROM api_pages
+), f AS (
+  SELECT *, max(CASE WHEN page = 1 THEN fetched_at END) OVER (
+           PARTITION BY kind, org, repo ORDER BY fetched_at, page
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fetch_time
+  FROM p
+), s AS (
+  SELECT kind, org, repo, fetch_time
+  FROM f WHERE fetch_time IS NOT NULL GROUP BY kind, org, repo, fetch_time
+  HAVING bool_and(status = 200 AND n IS NOT NULL)
+     AND arg_max(n, {'t': fetched_at, 'p': page}) < arg_max(per_page, {'t': fetched_at, 'p': page})
+), records AS (
+  SELECT f.kind, f.org, f.repo, f.fetch_time, unnest(from_json(f.body, '["json"]')) AS rec
+  FROM f JOIN s ON f.kind = s.kind AND f.org IS NOT DISTINCT FROM s.org
+     AND f.repo IS NOT DISTINCT FROM s.repo AND f.fetch_time = s.fetch_time
+), versions AS (
+  SELECT kind, org, repo, fetch_time, rec, TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS id,
+         coalesce(TRY_CAST(json_extract_string(rec, '$.updated_at') AS TIMESTAMPTZ),
+                  TRY_CAST(json_extract_string(rec, '$.created_at') AS TIMESTAMPTZ)) AS changed_at
+  FROM records WHERE kind IN ('issues', 'pull_requests')
+), latest AS (
+  SELECT kind, id, arg_max({'org': org, 'repo': repo, 'rec': rec}, {'c': changed_at, 'f': fetch_time}) AS b,
+         count(DISTINCT CAST(rec AS VARCHAR)) AS versions
+  FROM versions WHERE id IS NOT NULL GROUP BY kind, id
+)
+"""
+
+LATEST_API_RECORDS_SQL = _COMPLETE_RECORDS_SQL + """
+SELECT kind, id, b.org AS org, b.repo AS repo, TRY_CAST(json_extract(b.rec, '$.number') AS BIGINT) AS number,
+       json_extract_string(b.rec, '$.state') AS state, json_extract_string(b.rec, '$.updated_at') AS updated_at,
+       versions
+FROM latest
+"""
+
+PULL_REQUEST_MERGE_STATS_SQL = _COMPLETE_RECORDS_SQL + """
+, prs AS (
+  SELECT b.org AS org, b.repo AS repo, json_extract_string(b.rec, '$.merged_at') AS merged_at,
+         (epoch_us(TRY_CAST(json_extract_string(b.rec, '$.merged_at') AS TIMESTAMPTZ))
+          - epoch_us(TRY_CAST(json_extract_string(b.rec, '$.created_at') AS TIMESTAMPTZ))) / 3600000000.0 AS hours
+  FROM latest WHERE kind = 'pull_requests'
+)
+SELECT org, repo, count(*) AS opened, count(merged_at) AS merged, count(merged_at) / count(*) AS merge_share,
+       avg(hours) FILTER (WHERE merged_at IS NOT NULL) AS mean_hours_to_merge
+FROM prs GROUP BY org, repo
+"""
+
+ISSUE_RESOLUTION_TIMES_SQL = _COMPLETE_RECORDS_SQL + """
+, issues AS (
+  SELECT b.org AS org, b.repo AS repo, json_extract_string(b.rec, '$.state') AS state,
+         TRY_CAST(json_extract_string(b.rec, '$.closed_at') AS TIMESTAMPTZ) AS closed_at,
+         TRY_CAST(json_extract_string(b.rec, '$.created_at') AS TIMESTAMPTZ) AS created_at
+  FROM latest WHERE kind = 'issues'
+)
+SELECT org, repo, count(*) AS issues,
+       count(*) FILTER (WHERE state = 'closed' AND closed_at IS NOT NULL) AS closed,
+       median((epoch_us(closed_at) - epoch_us(created_at)) / 3600000000.0)
+         FILTER (WHERE state = 'closed' AND closed_at IS NOT NULL) AS median_hours
+FROM issues GROUP BY org, repo
+"""

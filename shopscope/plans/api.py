@@ -12,9 +12,16 @@ from shopscope.streaming import tables
 from shopscope.sources.files import text_sink
 from shopscope.sources.tables import read_table, tables_tag
 
-# Queries over API pages have no DuckDB reference SQL; they are checked against
-# hand-built pages in the tests.
-API_QUERIES_SQL: dict[str, str] = {}
+# DuckDB SQL for the API queries whose result it can state as text; the others
+# return JSON texts whose spelling differs between engines and are checked
+# against hand-built pages in the tests.
+API_QUERIES_SQL: dict[str, str] = {
+    "api_fetch_failures": api.API_FETCH_FAILURES_SQL,
+    "commits_per_author_month": api.COMMITS_PER_AUTHOR_MONTH_SQL,
+    "latest_api_records": api.LATEST_API_RECORDS_SQL,
+    "pull_request_merge_stats": api.PULL_REQUEST_MERGE_STATS_SQL,
+    "issue_resolution_times": api.ISSUE_RESOLUTION_TIMES_SQL,
+}
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,11 @@ import os
 import pytest
 
 import oracle
+from shopscope.operators import api as API
 from shopscope.operators import purchases as P
 from shopscope.operators import reviews as R
 from shopscope.plans import analytics as A
+from shopscope.plans import api as PLAN_API
 from shopscope.plans import files as FILES
 from shopscope.plans import jobs as J
 from shopscope.plans import streams as S
@@ -41,6 +43,11 @@ CASES = {
     "stream_daily_revenue": (S.stream_daily_revenue_dataset, P.DAILY_REVENUE_SQL),
     "stream_classify_reviews": (S.stream_classify_reviews_dataset, R.CLASSIFY_REVIEWS_SQL),
     "approx_top_products": (A.approx_top_products, P.TOP_PRODUCT_LINES_SQL),
+    "api_fetch_failures": (PLAN_API.api_fetch_failures_dataset, API.API_FETCH_FAILURES_SQL),
+    "commits_per_author_month": (PLAN_API.commits_per_author_month_dataset, API.COMMITS_PER_AUTHOR_MONTH_SQL),
+    "latest_api_records": (PLAN_API.latest_api_records_dataset, API.LATEST_API_RECORDS_SQL),
+    "pull_request_merge_stats": (PLAN_API.pull_request_merge_stats_dataset, API.PULL_REQUEST_MERGE_STATS_SQL),
+    "issue_resolution_times": (PLAN_API.issue_resolution_times_dataset, API.ISSUE_RESOLUTION_TIMES_SQL),
 }
 
 
