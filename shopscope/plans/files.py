@@ -49,6 +49,28 @@ def validate_sources(spark: SparkSession, paths: dict[str, str],
     )
 
 
+def _validate_sources_sql(expected: dict[str, list[str]]) -> str:
+    pairs = ", ".join(f"('{t}', '{c}')" for t, cols in expected.items() for c in cols)
+    counts = " UNION ALL ".join(f"SELECT '{t}' AS source, count(*) AS rows FROM {t}" for t in expected)
+    return f"""
+WITH expected(source, col) AS (VALUES {pairs}),
+actual AS (SELECT table_name AS source, column_name AS col FROM information_schema.columns),
+missing AS (
+  SELECT e.source, list_sort(list(e.col) FILTER (WHERE a.col IS NULL)) AS missing_columns
+  FROM expected e LEFT JOIN actual a ON a.source = e.source AND a.col = e.col
+  GROUP BY e.source
+), counts AS ({counts})
+SELECT c.source, true AS present, c.rows, coalesce(m.missing_columns, []) AS missing_columns,
+       c.rows > 0 AND len(coalesce(m.missing_columns, [])) = 0 AS ok
+FROM counts c LEFT JOIN missing m USING (source)
+"""
+
+
+# Reference SQL (DuckDB dialect, with each source registered as a view) stating what
+# ``validate_sources`` returns for sources that are present.
+VALIDATE_SOURCES_SQL = _validate_sources_sql(SOURCE_COLUMNS)
+
+
 def require_sources(checks: DataFrame) -> None:
     """Stop dependent loads when any source check failed."""
     bad = [r["source"] for r in checks.filter(~F.col("ok")).select("source").collect()]

@@ -43,6 +43,7 @@ CASES = {
     "stream_daily_revenue": (S.stream_daily_revenue_dataset, P.DAILY_REVENUE_SQL),
     "stream_classify_reviews": (S.stream_classify_reviews_dataset, R.CLASSIFY_REVIEWS_SQL),
     "approx_top_products": (A.approx_top_products, P.TOP_PRODUCT_LINES_SQL),
+    "validate_sources": (FILES.validate_sources_dataset, FILES.VALIDATE_SOURCES_SQL),
     "api_fetch_failures": (PLAN_API.api_fetch_failures_dataset, API.API_FETCH_FAILURES_SQL),
     "commits_per_author_month": (PLAN_API.commits_per_author_month_dataset, API.COMMITS_PER_AUTHOR_MONTH_SQL),
     "latest_api_records": (PLAN_API.latest_api_records_dataset, API.LATEST_API_RECORDS_SQL),
