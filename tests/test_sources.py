@@ -1,7 +1,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope.operators.api import scan_api_pages
