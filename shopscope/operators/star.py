@@ -119,10 +119,14 @@ def fact_movie_analytics(
 ) -> DataFrame:
     """The fact table: one row per customer and device/location/os/browser key."""
     entity = review_entities(reviews)
-    attrs = review_logs(reviews, parsed).select("id_review", "device", "location", "os")
+    # every review id is in the entities, so the chosen logs join them directly
+    logs = chosen_logs(parsed).select("id_review", "device", "location", "os")
+    attrs = entity.join(logs, "id_review", "left").select(
+        "customerid", "positive",
+        *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in ("device", "location", "os")],
+    )
     per_values = (
-        entity.join(attrs, "id_review", "left")
-        .groupBy("customerid", "device", "location", "os")
+        attrs.groupBy("customerid", "device", "location", "os")
         .agg(F.count(F.lit(1)).alias("review_count"), F.sum("positive").alias("review_score"))
         .withColumn("browser", F.lit(UNKNOWN))
     )
