@@ -70,3 +70,17 @@ def text_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
+
+
+def zip_csv_scan(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+    """Records of the single CSV inside each zip archive under ``paths``, as text.
+
+    Archives are listed with Spark's ``binaryFile`` source and unpacked on the
+    executors, one archive per task at a time; fields are named by each
+    member's header, missing names and empty fields are NULL. Archives with no
+    member, several members or unreadable content give no rows.
+    """
+    from shopscope.operators.archives import records_as_columns, unpack_archives
+
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    return records_as_columns(unpack_archives(archives), columns).select("path", "line", *columns)

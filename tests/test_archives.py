@@ -71,3 +71,37 @@ def test_scan_zip_purchases(spark):
     assert rows[0].detail == 'x "y", z'
     assert rows[1].detail == "two\nlines" and rows[1].customer_id is None and rows[1].country == " Spain "
     assert rows[2].detail == "  padded  "
+
+
+def test_zip_csv_scan_from_files(spark, scratch):
+    from shopscope.sources.files import zip_csv_scan
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "b1_user_purchase_20230102.zip"), "wb") as f:
+        f.write(_zip([("user_purchase.csv", _csv(LINES))]))
+    with open(os.path.join(folder, "b2_user_purchase_20230103.zip"), "wb") as f:
+        f.write(_zip([]))
+    rows = sorted(zip_csv_scan(spark, folder, HEADER).collect(), key=lambda r: r.line)
+    assert [r.invoice_number for r in rows] == ["1", "2", "3"]
+    assert rows[0].detail == 'x "y", z'
+
+
+def test_classify_and_parse_jobs_read_csv(spark, scratch):
+    from shopscope.plans.jobs import classify_reviews_job, parse_logs_job
+
+    reviews = os.path.join(scratch, "movie_review.csv")
+    with open(reviews, "w", newline="") as f:
+        w = csv.writer(f)
+        # made-up reviews, one with a quoted line break and comma
+        w.writerows([["cid", "id_review", "review_str"], ["1", "a", "good, really\nGOOD"], ["2", "b", "not bad"]])
+    out = classify_reviews_job(spark, reviews, os.path.join(scratch, "classified"))
+    assert sorted((r.id_review, r.positive_review) for r in out.collect()) == [("a", 1), ("b", 0)]
+    logs = os.path.join(scratch, "log_reviews.csv")
+    with open(logs, "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerows([["id_review", "log"], ["a", "<r><log><os>Linux</os><device>PC</device></log></r>"],
+                     ["b", "<r><log><os>cut"]])
+    parsed = parse_logs_job(spark, logs, os.path.join(scratch, "parsed"), os.path.join(scratch, "quarantine"))
+    assert [(r.id_review, r.os, r.device) for r in parsed.collect()] == [("a", "Linux", "PC")]
+    assert [r.id_review for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect()] == ["b"]
