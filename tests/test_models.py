@@ -27,7 +27,7 @@ def test_near_duplicates_match_brute_force(spark):
         "6": " ".join(reversed(base)), "7": "", "8": None,
     }
     df = spark.createDataFrame([("c", k, v) for k, v in texts.items()], "cid string, id_review string, review_str string")
-    got = {(r.id_review_a, r.id_review_b) for r in models.near_duplicate_reviews(df, 0.8, tables=16).collect()}
+    got = {(r.id_review_a, r.id_review_b) for r in models.near_duplicate_reviews(df, 0.8).collect()}
     sets = {k: {t for t in WS.split(v.lower()) if t} for k, v in texts.items() if v}
     sets = {k: s for k, s in sets.items() if s}
     reps = {}
