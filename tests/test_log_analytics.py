@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from shopscope.functions.xml import LOG_FIELDS, extract_fields
+from shopscope.operators.reviews import classify_reviews
 from shopscope.plans import analytics as A
 from shopscope.plans import streams as S
 
@@ -147,3 +148,54 @@ def test_profile_agrees_with_spend_and_totals(spark, frames):
         assert r.review_count == (t.review_count if t else 0)
         assert r.reviewer == (r.review_count > 0) and r.buyer == (r.invoices > 0)
         assert (r.main_device is None) == (t is None)
+
+
+def test_shared_contact_groups(spark, frames):
+    from shopscope.plans import models as M
+
+    root, reviews, good, chosen, per_review = frames
+    pairs = reviews[reviews.customerid.notna()][["id_review", "customerid"]].drop_duplicates()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    owners = {}
+    for r in pairs.itertuples():
+        if r.id_review not in chosen.index:
+            continue
+        c = int(r.customerid)
+        find(c)
+        log = chosen.loc[r.id_review]
+        for contact in (("p", log.phoneNumber), ("i", log.ipAddress)):
+            if contact[1] is not None:
+                owners.setdefault(contact, []).append(c)
+    for members in owners.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for c in parent:
+        groups.setdefault(find(c), set()).add(c)
+    want = {c: (min(g), len(g)) for g in groups.values() for c in g}
+    got = {r.customerid: (r.group_id, r.group_size) for r in M.shared_contact_groups_dataset(spark, root).collect()}
+    assert got == want
+
+
+def test_sample_is_repeatable_and_within_bounds(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    a = A.sampled_reviews(spark, root, fraction=0.05, seed=7)
+    b = A.sampled_reviews(spark, root, fraction=0.05, seed=7)
+    rows_a = sorted(map(tuple, a.collect()), key=str)
+    assert rows_a == sorted(map(tuple, b.collect()), key=str)
+    classified = classify_reviews(spark.read.parquet(os.path.join(root, "movie_review.parquet")))
+    totals = {r.positive_review: r["count"] for r in
+              classified.filter("positive_review IS NOT NULL").groupBy("positive_review").count().collect()}
+    kept = {}
+    for r in rows_a:
+        kept[r[2]] = kept.get(r[2], 0) + 1
+    for flag, n in totals.items():
+        assert abs(kept.get(flag, 0) - n * 0.05) <= 4 * (n * 0.05) ** 0.5
