@@ -9,6 +9,7 @@ from shopscope.functions.conform import PURCHASE_COLUMNS
 from shopscope.operators import archives as arc
 from shopscope.operators import purchases as purchase_ops
 from shopscope.session import checkpointed, work_path
+from shopscope.sources import deliveries
 from shopscope.sources.files import CSV_WRITE_OPTIONS
 from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path, tables_tag
 
@@ -135,54 +136,43 @@ def scan_zip_purchases_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 # upsert_purchase_files
 
-def _file_fingerprints(raw: DataFrame) -> DataFrame:
-    cols = purchase_ops.RAW_COLUMNS
-    return raw.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string").alias("fingerprint"),
-    )
-
-
 def upsert_purchase_files(spark: SparkSession, raw: DataFrame, table_root: str) -> DataFrame:
     """Merge daily purchase files into a typed table partitioned by ``file_name``.
 
     Applying a file replaces the table's rows of that file with its accepted
-    lines (dynamic partition overwrite touches only the partitions of the files
-    being applied) and its rejected lines replace that file's quarantine. An
-    applied-files log records each file with a content fingerprint; a restarted
-    run skips files already applied with the same content, and a file delivered
-    again with new content replaces its earlier lines. (A re-delivered file whose
-    lines are all rejected writes no partition, so its earlier accepted lines stay
-    until a delivery with accepted lines replaces them.)
+    lines and its quarantine with its rejected lines (dynamic partition
+    overwrite touches only the partitions of the files being applied). A log
+    records the current delivery (content fingerprint) of every file: a
+    restarted run skips files whose current delivery has the same content, and
+    a file delivered again with new content supersedes its earlier lines, also
+    where the new delivery has none for a table.
     """
-    table = f"{table_root}/table"
-    quarantine = f"{table_root}/quarantine"
-    log_path = f"{table_root}/applied"
-    prints = _file_fingerprints(raw)
-    try:
-        applied = spark.read.parquet(log_path).select("file_name", "fingerprint")
-        pending = prints.join(applied, ["file_name", "fingerprint"], "left_anti")
-    except Exception:
-        pending = prints
-    pending = checkpointed(pending)
+    table, quarantine, log_path = (f"{table_root}/{x}" for x in ("table", "quarantine", "applied"))
+    pending = checkpointed(
+        deliveries.pending_deliveries(spark, deliveries.file_fingerprints(raw, purchase_ops.RAW_COLUMNS), log_path)
+    )
     if not pending.isEmpty():
-        todo = raw.join(pending.select("file_name"), "file_name", "left_semi")
-        conformed = checkpointed(purchase_ops.conform_purchases(todo))
+        tagged = raw.join(pending.select("file_name", F.col("fingerprint").alias("delivery")), "file_name")
+        conformed = checkpointed(purchase_ops.conform_purchases(tagged))
         accepted = conformed.filter(F.col("reason").isNull()).select(
-            *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name"
+            *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name", "delivery"
         )
-        rejected = conformed.filter(F.col("reason").isNotNull()).select(*purchase_ops.RAW_COLUMNS, "reason")
-        (accepted.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(table))
-        (rejected.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(quarantine))
-        (pending.withColumn("applied_at", F.current_timestamp())
-         .write.mode("append").parquet(log_path))
-    accepted_schema = purchase_ops.accepted_purchases(raw, with_file_name=True).schema
-    out = spark.read.schema(accepted_schema).parquet(table)
+        rejected = conformed.filter(F.col("reason").isNotNull()).select(
+            *purchase_ops.RAW_COLUMNS, "reason", "delivery"
+        )
+        deliveries.write_delivery(accepted, table)
+        deliveries.write_delivery(rejected, quarantine)
+        deliveries.record_deliveries(pending, log_path)
+    schema = purchase_ops.accepted_purchases(raw, with_file_name=True).schema.add("delivery", "string")
+    out = deliveries.read_current(spark, table, log_path, schema)
     return out.select("file_name", *PURCHASE_COLUMNS)
 
 
+def upsert_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
+    """Rejected lines of the current deliveries, with their reason."""
+    return deliveries.read_current(spark, f"{table_root}/quarantine", f"{table_root}/applied")
+
+
 def upsert_purchase_files_dataset(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "purchase_files", tables_tag(spark, root, "user_purchase"))
     return upsert_purchase_files(spark, read_table(spark, root, "user_purchase"), base)

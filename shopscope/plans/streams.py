@@ -15,6 +15,7 @@ from shopscope.functions.conform import PURCHASE_COLUMNS
 from shopscope.functions.xml import LOG_FIELDS
 from shopscope.operators import purchases as purchase_ops
 from shopscope.session import work_path
+from shopscope.sources import deliveries
 from shopscope.sources.tables import read_table, table_path, tables_tag
 from shopscope.streaming import jobs
 
@@ -61,8 +62,11 @@ def _ingest(spark: SparkSession, root: str) -> str:
 
 def stream_ingest_purchase_files_dataset(spark: SparkSession, root: str) -> DataFrame:
     base = _ingest(spark, root)
-    schema = purchase_ops.accepted_purchases(read_table(spark, root, "user_purchase"), with_file_name=True).schema
-    return spark.read.schema(schema).parquet(base + "/table").select("file_name", *PURCHASE_COLUMNS)
+    schema = purchase_ops.accepted_purchases(
+        read_table(spark, root, "user_purchase"), with_file_name=True
+    ).schema.add("delivery", "string")
+    current = deliveries.read_current(spark, base + "/table", base + "/table_applied", schema)
+    return current.select("file_name", *PURCHASE_COLUMNS)
 
 
 def stream_daily_revenue_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ from shopscope.operators import logs as log_ops
 from shopscope.operators import purchases as purchase_ops
 from shopscope.operators import reviews as review_ops
 from shopscope.session import checkpointed
+from shopscope.sources import deliveries
 from shopscope.streaming.tables import keep_first_by_key, read_or_none, replace_by_key
 
 UNKNOWN = "unknown"
@@ -127,38 +128,44 @@ def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_
     """Load purchase files as they arrive into a table partitioned by ``file_name``.
 
     Each batch replaces the partitions of the files it holds (dynamic partition
-    overwrite), so a replayed batch or a file delivered again adds no row
-    twice. With ``revenue_path``, daily revenue per country is recomputed from
-    the table for every day the batch touched (old and new lines) and replaces
-    the stored rows of those days, so late lines update their day.
+    overwrite) and records their deliveries (content fingerprints), so a
+    replayed batch or a file delivered again adds no row twice, and readers
+    (``deliveries.read_current``) see only each file's current delivery. With
+    ``revenue_path``, daily revenue per country is recomputed from the current
+    rows for every day the batch touched (old and new lines) and replaces the
+    stored rows of those days, so late lines update their day.
     """
+    log_path = f"{table_path}_applied"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        conformed = purchase_ops.conform_purchases(batch).cache()
+        prints = checkpointed(deliveries.file_fingerprints(batch, purchase_ops.RAW_COLUMNS))
+        tagged = batch.join(prints.select("file_name", F.col("fingerprint").alias("delivery")), "file_name")
+        conformed = purchase_ops.conform_purchases(tagged).cache()
         try:
-            files = conformed.select("file_name").distinct()
             old = read_or_none(spark, table_path)
-            # days of the lines about to be replaced, materialised before the overwrite
+            # days of the lines about to be superseded, materialised before the overwrite
             old_days = (
-                checkpointed(old.join(files, "file_name", "left_semi")
+                checkpointed(deliveries.read_current(spark, table_path, log_path)
+                             .join(prints.select("file_name"), "file_name", "left_semi")
                              .select(F.to_date("invoice_date").alias("day")).distinct())
                 if old is not None else None
             )
             accepted = conformed.filter(F.col("reason").isNull()).select(
-                *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name"
+                *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name", "delivery"
             )
-            (accepted.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_name").parquet(table_path))
-            rejected = conformed.filter(F.col("reason").isNotNull()).select(*purchase_ops.RAW_COLUMNS, "reason")
-            (rejected.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_name").parquet(quarantine_path))
+            rejected = conformed.filter(F.col("reason").isNotNull()).select(
+                *purchase_ops.RAW_COLUMNS, "reason", "delivery"
+            )
+            deliveries.write_delivery(accepted, table_path)
+            deliveries.write_delivery(rejected, quarantine_path)
+            deliveries.record_deliveries(prints, log_path)
             if revenue_path is not None:
                 days = accepted.select(F.to_date("invoice_date").alias("day")).distinct()
                 if old_days is not None:
                     days = days.unionByName(old_days).distinct()
                 days = checkpointed(days)
-                table = spark.read.parquet(table_path)
+                table = deliveries.read_current(spark, table_path, log_path)
                 lines = table.join(days, F.to_date(table["invoice_date"]) == days["day"], "left_semi")
                 replace_by_key(spark, purchase_ops.daily_revenue(lines), revenue_path, ["day", "country"],
                                touched=days, bucket_keys=["day"])

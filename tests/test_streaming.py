@@ -44,7 +44,9 @@ def test_ingest_stream_keeps_one_copy_of_redelivered_file(spark, scratch):
     # the same file delivered again under another path
     df.coalesce(1).write.parquet(os.path.join(src, "d2"))
     run()
-    assert spark.read.parquet(table).count() == 2
+    from shopscope.sources.deliveries import read_current
+
+    assert read_current(spark, table, table + "_applied").count() == 2
     rev = spark.read.parquet(revenue).collect()
     assert len(rev) == 1 and rev[0].lines == 2 and float(rev[0].revenue) == 6.0
-    assert spark.read.parquet(table).filter(F.col("customer_id") == 7).count() == 2
+    assert read_current(spark, table, table + "_applied").filter(F.col("customer_id") == 7).count() == 2
