@@ -120,7 +120,7 @@ def land_raw_files(spark: SparkSession, archives: DataFrame, out_root: str) -> D
 
 def land_raw_files_dataset(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "landed", tables_tag(spark, root, "archives"))
-    return land_raw_files(spark, read_table(spark, root, "archives"), out)
+    return land_raw_files(spark, read_table(spark, root, "archives", spread=False), out)
 
 
 def scan_zip_purchases(archives: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def scan_zip_purchases(archives: DataFrame) -> DataFrame:
 
 
 def scan_zip_purchases_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return scan_zip_purchases(read_table(spark, root, "archives"))
+    return scan_zip_purchases(read_table(spark, root, "archives", spread=False))
 
 
 # upsert_purchase_files
