@@ -205,8 +205,9 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     ).withColumn("retention", F.col("active") / F.col("cohort_size"))
 
 
-def basket_pair_counts(purchases: DataFrame, min_support: int = 20) -> DataFrame:
-    """Product pairs bought together on at least ``min_support`` invoices, with lift.
+def _frequent_pairs(purchases: DataFrame, min_support: int) -> tuple[DataFrame, Column]:
+    """Product pairs bought together on at least ``min_support`` invoices, with the
+    supports of both products, and the number of baskets as a scalar column.
 
     A pair can only reach the threshold if both products do, so baskets are first
     cut down to frequent products (Apriori pruning) and only those pairs are
@@ -243,15 +244,48 @@ def basket_pair_counts(purchases: DataFrame, min_support: int = 20) -> DataFrame
     )
     sa = frequent.select(F.col("pid").alias("a"), F.col("stock_code").alias("product_a"), F.col("support").alias("support_a"))
     sb = frequent.select(F.col("pid").alias("b"), F.col("stock_code").alias("product_b"), F.col("support").alias("support_b"))
-    return (
-        pairs.join(sa, "a").join(sb, "b")
-        .select(
-            "product_a", "product_b", "invoices", "support_a", "support_b",
-            (F.col("invoices") * n_baskets / (F.col("support_a") * F.col("support_b"))).cast("double").alias("lift"),
-        )
+    named = pairs.join(sa, "a").join(sb, "b").select("product_a", "product_b", "invoices", "support_a", "support_b")
+    return named, n_baskets
+
+
+def basket_pair_counts(purchases: DataFrame, min_support: int = 20) -> DataFrame:
+    """Product pairs bought together on at least ``min_support`` invoices, with lift."""
+    pairs, n_baskets = _frequent_pairs(purchases, min_support)
+    return pairs.withColumn(
+        "lift", (F.col("invoices") * n_baskets / (F.col("support_a") * F.col("support_b"))).cast("double")
+    )
+
+
+def basket_pair_rules(pair_counts: DataFrame, n_baskets: Column | int) -> DataFrame:
+    """Association rules from pair counts: both directions of every frequent pair.
+
+    ``confidence`` is the share of baskets holding the antecedent that also hold
+    the consequent; ``lift`` compares the pair's support with independence.
+    """
+    ab = pair_counts.select(
+        F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "invoices",
+        F.col("support_a").alias("antecedent_support"), F.col("support_b").alias("consequent_support"),
+    )
+    ba = pair_counts.select(
+        F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "invoices",
+        F.col("support_b").alias("antecedent_support"), F.col("support_a").alias("consequent_support"),
+    )
+    rules = ab.unionByName(ba)
+    n = n_baskets if isinstance(n_baskets, Column) else F.lit(n_baskets)
+    return rules.select(
+        "antecedent", "consequent", "invoices",
+        (F.col("invoices") / F.col("antecedent_support")).cast("double").alias("confidence"),
+        (F.col("invoices") * n / (F.col("antecedent_support") * F.col("consequent_support")))
+        .cast("double").alias("lift"),
     )
 
 
+def basket_rules(purchases: DataFrame, min_support: int = 20) -> DataFrame:
+    """Association rules (both directions) over the frequent pairs of ``basket_pair_counts``."""
+    pairs, n_baskets = _frequent_pairs(purchases, min_support)
+    return basket_pair_rules(pairs, n_baskets)
+
+
 def customer_main_country(purchases: DataFrame) -> DataFrame:
     """Each customer's country with most lines (ties by smallest text)."""
     counts = (
@@ -495,7 +529,7 @@ SELECT a.cohort, a.months_since, a.active, s.cohort_size, a.active / s.cohort_si
 FROM active a JOIN sizes s USING (cohort)
 """
 
-BASKET_PAIR_COUNTS_SQL = _ACCEPTED + """
+_BASKET_PAIRS_CTE = _ACCEPTED + """
 , baskets AS (
   SELECT DISTINCT invoice_number, stock_code FROM accepted
   WHERE quantity > 0 AND NOT cancelled AND stock_code IS NOT NULL AND invoice_number IS NOT NULL
@@ -505,11 +539,28 @@ BASKET_PAIR_COUNTS_SQL = _ACCEPTED + """
   SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS invoices
   FROM baskets a JOIN baskets b ON a.invoice_number = b.invoice_number AND a.stock_code < b.stock_code
   GROUP BY 1, 2 HAVING count(*) >= 20
+), counted AS (
+  SELECT p.product_a, p.product_b, p.invoices, sa.support AS support_a, sb.support AS support_b,
+         (SELECT count(DISTINCT invoice_number) FROM baskets) AS n
+  FROM pairs p JOIN support sa ON sa.stock_code = p.product_a JOIN support sb ON sb.stock_code = p.product_b
 )
-SELECT p.product_a, p.product_b, p.invoices, sa.support AS support_a, sb.support AS support_b,
-       CAST(p.invoices * (SELECT count(DISTINCT invoice_number) FROM baskets) AS DOUBLE)
-         / (sa.support * sb.support) AS lift
-FROM pairs p JOIN support sa ON sa.stock_code = p.product_a JOIN support sb ON sb.stock_code = p.product_b
+"""
+
+BASKET_PAIR_COUNTS_SQL = _BASKET_PAIRS_CTE + """
+SELECT product_a, product_b, invoices, support_a, support_b,
+       CAST(invoices * n AS DOUBLE) / (support_a * support_b) AS lift
+FROM counted
+"""
+
+BASKET_RULES_SQL = _BASKET_PAIRS_CTE + """
+SELECT product_a AS antecedent, product_b AS consequent, invoices,
+       CAST(invoices AS DOUBLE) / support_a AS confidence,
+       CAST(invoices * n AS DOUBLE) / (support_a * support_b) AS lift
+FROM counted
+UNION ALL
+SELECT product_b, product_a, invoices, CAST(invoices AS DOUBLE) / support_b,
+       CAST(invoices * n AS DOUBLE) / (support_a * support_b)
+FROM counted
 """
 
 CUSTOMER_SPEND_RANK_SQL = _ACCEPTED + """
@@ -605,3 +656,4 @@ def daily_revenue(purchases: DataFrame) -> DataFrame:
         .groupBy(F.to_date("invoice_date").alias("day"), "country")
         .agg(F.sum(_line_value()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
+

@@ -176,6 +176,10 @@ def basket_pair_counts(spark: SparkSession, root: str, min_support: int = 20) ->
     return purchases.basket_pair_counts(_purchases(spark, root), min_support)
 
 
+def basket_rules(spark: SparkSession, root: str, min_support: int = 20) -> DataFrame:
+    return purchases.basket_rules(_purchases(spark, root), min_support)
+
+
 def customer_spend_rank(spark: SparkSession, root: str) -> DataFrame:
     return purchases.customer_spend_rank(_purchases(spark, root))
 

@@ -44,11 +44,16 @@ def stream_daily_device_activity_dataset(spark: SparkSession, root: str) -> Data
     return spark.read.parquet(base + "/table").filter(~F.col("late")).select("log_date", "device", "logs")
 
 
-def late_device_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Late rows dropped by the daily device counts, per log date (after the stream ran)."""
+def stream_late_device_logs_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Logs dropped as late by the daily device counts, per log date.
+
+    Runs (or resumes) the streaming device job, whose state keeps late rows
+    apart from counted ones, and totals the late rows of each log date.
+    """
     base = work_path(spark, "stream_device_days", tables_tag(spark, root, "log_reviews"))
+    jobs.run_available(jobs.daily_device_activity_stream(_stream(spark, root, "log_reviews"), base + "/table", base + "/cp"))
     late = spark.read.parquet(base + "/table").filter("late")
-    return late.groupBy("log_date").agg(F.sum("logs").alias("late_logs"))
+    return late.groupBy("log_date").agg(F.sum("logs").cast("bigint").alias("late_logs"))
 
 
 def _ingest(spark: SparkSession, root: str) -> str:

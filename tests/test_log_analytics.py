@@ -199,3 +199,14 @@ def test_sample_is_repeatable_and_within_bounds(spark, data_dir):
         kept[r[2]] = kept.get(r[2], 0) + 1
     for flag, n in totals.items():
         assert abs(kept.get(flag, 0) - n * 0.05) <= 4 * (n * 0.05) ** 0.5
+
+
+def test_stream_late_device_logs(spark, frames):
+    root, reviews, good, chosen, per_review = frames
+    want = {}
+    for r in good.itertuples():
+        d = _date(r.logDate)
+        if d is not None and r.received_at >= pd.Timestamp(d) + pd.Timedelta(days=3):
+            want[d] = want.get(d, 0) + 1
+    got = {r.log_date: r.late_logs for r in S.stream_late_device_logs_dataset(spark, root).collect()}
+    assert got == want

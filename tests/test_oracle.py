@@ -37,6 +37,7 @@ CASES = {
     "customer_rfm": (A.customer_rfm, P.CUSTOMER_RFM_SQL),
     "cohort_retention": (A.cohort_retention, P.COHORT_RETENTION_SQL),
     "basket_pair_counts": (A.basket_pair_counts, P.BASKET_PAIR_COUNTS_SQL),
+    "basket_rules": (A.basket_rules, P.BASKET_RULES_SQL),
     "customer_spend_rank": (A.customer_spend_rank, P.CUSTOMER_SPEND_RANK_SQL),
     "upsert_purchase_files": (FILES.upsert_purchase_files_dataset, P.UPSERTED_PURCHASES_SQL),
     "stream_ingest_purchase_files": (S.stream_ingest_purchase_files_dataset, P.UPSERTED_PURCHASES_SQL),
