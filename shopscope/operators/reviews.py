@@ -132,9 +132,13 @@ _WS = r"[ \t\n\x0B\f\r]"
 _STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 _LEXICON_LIST = "[" + ", ".join(f"'{w}'" for w in POSITIVE_LEXICON) + "]"
 
+# Spark lower-cases like Java (and Python): capital I with dot above becomes "i" plus a
+# combining dot, where DuckDB gives a bare "i"; the SQL spells that out.
+_LOWER = "lower(replace(review_str, '\u0130', 'i\u0307'))"
+
 REVIEW_TOKENS_SQL = f"""
 WITH base AS (
-  SELECT *, lower(review_str) AS low, regexp_replace(lower(review_str), '{_WS}+$', '') AS stripped
+  SELECT *, {_LOWER} AS low, regexp_replace({_LOWER}, '{_WS}+$', '') AS stripped
   FROM movie_review
 ), tokens AS (
   SELECT *, CASE WHEN low IS NULL THEN NULL
