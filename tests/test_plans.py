@@ -28,3 +28,14 @@ def test_word_counts_use_hash_set_for_stop_words(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     df = reviews.review_word_counts(read_table(spark, root, "movie_review"))
     assert "INSET" in df._jdf.queryExecution().optimizedPlan().toString().upper()
+
+
+def test_spread_only_coarse_inputs(spark, scratch):
+    from shopscope.sources.tables import spread_rows
+
+    fine = spark.range(0, 1000, numPartitions=16)
+    assert spread_rows(fine, min_partitions=8) is fine
+    coarse = spark.range(0, 1000, numPartitions=1)
+    spread = spread_rows(coarse, min_partitions=8)
+    assert spread.rdd.getNumPartitions() == 8
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
