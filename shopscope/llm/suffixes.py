@@ -23,20 +23,22 @@ A null text has no bytes. Rows with the same id and text are different documents
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shopscope.llm.words import text_slices, word_hashes
-from shopscope.session import checkpointed
+from shopscope.session import checkpointed, work_path
 from shopscope.sources.tables import table_path
 
 LENGTH = 200
-GRAM = 16
+GRAM = 64  # eight times a power of two; long ones seldom occur again by chance
 SORTED_BYTES = 256 << 10  # text sorted together, on average
 MOST_SEGMENTS = 500  # different segments of an anchor that are sorted in one task
 
@@ -91,9 +93,11 @@ def anchored_segments(data: np.ndarray, bounds: np.ndarray, length: int) -> tupl
         return none, none, none, none, none
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
-    grams = (eight[: len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)) ^ eight[8: len(data) - GRAM + 9]
-    grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
+    grams, width = eight[: len(data) - 7], 8
+    while width < GRAM:  # the hash of a gram from those of its halves
+        grams = (grams[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ grams[width:]
+        grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+        grams, width = grams ^ (grams >> np.uint64(32)), 2 * width
     # the smallest hash of each window, and among equal ones the first, by doubling the window
     least, width = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64), 1
     while 2 * width <= window:
@@ -111,6 +115,34 @@ def anchored_segments(data: np.ndarray, bounds: np.ndarray, length: int) -> tupl
     return text[first], first - bounds[text[first]], end - first, grams[anchor[first]].view(np.int64), digest
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as Parquet in the shared folder: a checkpoint of a third of the size."""
+    path = work_path(rows.sparkSession, "repeats", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with its ``text`` as compressed bytes, for the way to other tasks."""
+    schema = StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in docs.schema.fields])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = [None if t is None else compress(t.encode()) for t in batch.column(at).to_pylist()]
+            yield batch.set_column(at, "text", pa.array(texts, pa.binary()))
+
+    return docs.mapInArrow(pack, schema)
+
+
+def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    at = batch.schema.get_field_index("text")
+    expand = zstandard.ZstdDecompressor().decompress
+    texts = pa.array([None if t is None else expand(t) for t in batch.column(at).to_pylist()], pa.binary())
+    return batch.set_column(at, "text", texts.cast(pa.string()))
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, text_hash, start, n`` runs of strings that start elsewhere too; ``docs`` has ``doc_id, text_hash, text``."""
 
@@ -124,10 +156,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     place = "doc_id long, text_hash long, start long, n long"
     segments = docs.mapInArrow(cut, f"{place}, anchor long, digest long")
     again = checkpointed(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor"))
-    segments = checkpointed(segments.join(again, "anchor"))
+    segments = stored(segments.join(again, "anchor"))
 
     # equal segments are one, with a count; the first stands for all
-    kinds = checkpointed(segments.groupBy("anchor", "digest").agg(
+    kinds = stored(segments.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "text_hash", "start", "n")).alias("at")))
     equal = segments.join(checkpointed(kinds.filter("times > 1").select("anchor", "digest")), ["anchor", "digest"])
     anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("times").alias("least"), F.sum(F.col("at.n") + length).alias("bytes"))
@@ -137,8 +169,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            expand = zstandard.ZstdDecompressor().decompress
             for text, rows in zip(batch.column("text"), batch.column("wanted")):
-                raw, rows = text.as_py().encode(), rows.as_py()
+                raw, rows = expand(text.as_py()), rows.as_py()
                 for r in rows:
                     r["content"] = raw[r["start"]: r["start"] + r["n"] + length - 1]
                 yield pa.RecordBatch.from_pylist(rows, schema)
@@ -148,8 +181,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = kinds.join(anchors.select("anchor", "kinds"), "anchor").select("at.*", "anchor", "times", "kinds")
     wanted = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("*")).alias("wanted"))
     wanted = wanted.toDF("_id", "_hash", "wanted")
-    found = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("text", "wanted")
-    found = checkpointed(found.mapInArrow(contents, f"{place}, anchor long, times long, kinds long, content binary"))
+    found = packed(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("text", "wanted")
+    found = stored(found.mapInArrow(contents, f"{place}, anchor long, times long, kinds long, content binary"))
 
     def sort(shard: pa.Table) -> pa.Table:
         starts = repeated_starts(shard["content"].to_pylist(), length)
@@ -180,11 +213,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = docs.withColumn("text_hash", F.xxhash64("text"))
     repeats = find_repeats(keyed.select(F.col("doc_id").cast("long"), "text_hash", "text"), length)
     repeats = repeats.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
-    keyed = keyed.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    keyed = packed(keyed).join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     schema = StructType([*docs.schema.fields, *results.fields])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(unpacked, batches):
             runs = batch.column("_runs")
             at, first, n = runs.offsets.to_numpy(), runs.values.field("start").to_numpy(), runs.values.field("n").to_numpy()
             done = 0
