@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,7 @@ LENGTH = 200
 GRAM = 64  # eight times a power of two; long ones seldom occur again by chance
 SORTED_BYTES = 256 << 10  # text sorted together, on average
 MOST_SEGMENTS = 500  # different segments of an anchor that are sorted in one task
+PIECE = 8  # strings at neighbouring distances from a very frequent anchor that are counted together
 
 
 def suffix_array(text: bytes, depth: int) -> np.ndarray:
@@ -85,12 +88,9 @@ def repeated_starts(segments: list[bytes], length: int = LENGTH) -> list[np.ndar
     return [found[a:b] - s for a, b, s in zip(at[:-1], at[1:], bounds[:-1])]
 
 
-def anchored_segments(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, first string, number of strings, anchor and digest of every segment."""
-    window, n = length - GRAM + 1, len(data) - length + 1
-    none = np.empty(0, np.int64)
-    if n <= 0:
-        return none, none, none, none, none
+def anchors_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all grams, and for each string of ``length`` bytes where its anchor starts."""
+    window = length - GRAM + 1
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
     grams, width = eight[: len(data) - 7], 8
@@ -104,7 +104,15 @@ def anchored_segments(data: np.ndarray, bounds: np.ndarray, length: int) -> tupl
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = window - width
     least = np.minimum(least[: len(least) - rest], least[rest:])
-    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return grams, (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def anchored_segments(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Text, first string, number of strings, anchor and digest of every segment."""
+    n = len(data) - length + 1
+    if n <= 0:
+        return (np.empty(0, np.int64),) * 5
+    grams, anchor = anchors_of(data, length)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:n]
     whole = np.arange(n) + length <= bounds[text + 1]
     change = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))
@@ -174,7 +182,15 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 raw, rows = expand(text.as_py()), rows.as_py()
                 for r in rows:
                     r["content"] = raw[r["start"]: r["start"] + r["n"] + length - 1]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                yield pa.RecordBatch.from_pylist([x for r in rows for x in (pieces(r) if r["kinds"] > MOST_SEGMENTS else [r])], schema)
+
+    def pieces(row: dict) -> Iterator[dict]:
+        """Cuts at fixed distances from the anchor; what all strings of a piece share becomes its anchor."""
+        _, anchor = anchors_of(np.frombuffer(row["content"], np.uint8), length)
+        for first in range(int(anchor[0]) % PIECE + 1 - PIECE, row["n"], PIECE):
+            a, b = max(first, 0), min(first + PIECE, row["n"])
+            core = xxhash.xxh64_intdigest(row["content"][first + PIECE - 1: first + length]) - 2**63
+            yield {**row, "start": row["start"] + a, "n": b - a, "content": row["content"][a: b + length - 1], "anchor": core}
 
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64()), ("n", pa.int64()),
                         ("anchor", pa.int64()), ("times", pa.int64()), ("kinds", pa.int64()), ("content", pa.binary())])
@@ -195,12 +211,18 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     few = found.filter(F.col("kinds") <= MOST_SEGMENTS).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     edges = few.groupBy("shard").applyInArrow(sort, place)
-    # strings of anchors with many segments, one by one
-    single = found.filter(F.col("kinds") > MOST_SEGMENTS).withColumn("i", F.explode(F.expr("sequence(0L, n - 1)")))
-    single = single.withColumn("string", F.sha2(F.expr(f"substring(content, int(i) + 1, {length})"), 256))
-    often = checkpointed(single.groupBy("string").agg(F.sum("times").alias("all")).filter("`all` > 1").select("string"))
-    hot = single.filter("times = 1").join(often, "string").select("doc_id", "text_hash", (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("n"))
-    return equal.select("doc_id", "text_hash", "start", "n").unionByName(edges).unionByName(hot)
+    # of anchors with many segments: equal pieces, then the strings of pieces that differ but share an anchor
+    pieces_of = found.filter(F.col("kinds") > MOST_SEGMENTS).withColumn("digest", F.xxhash64("content"))
+    counted = stored(pieces_of.groupBy("anchor", "digest").agg(
+        F.sum("times").alias("total"), F.min(F.struct("doc_id", "text_hash", "start", "n", "content")).alias("at")))
+    whole = pieces_of.filter("times = 1").join(checkpointed(counted.filter("total > 1").select("anchor", "digest")), ["anchor", "digest"])
+    mixed = checkpointed(counted.groupBy("anchor").agg(F.count(F.lit(1)).alias("pieces")).filter("pieces > 1").select("anchor"))
+    single = counted.join(mixed, "anchor").select("total", "at.*").withColumn("i", F.explode(F.expr("sequence(0L, n - 1)")))
+    single = single.withColumn("string", F.unhex(F.sha2(F.expr(f"substring(content, int(i) + 1, {length})"), 256)))
+    often = checkpointed(single.groupBy("string").agg(F.sum("total").alias("total")).filter("total > 1").select("string"))
+    strings = single.filter("total = 1").join(often, "string").select("doc_id", "text_hash", (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("n"))
+    runs = [x.select("doc_id", "text_hash", "start", "n") for x in (equal, edges, whole, strings)]
+    return reduce(DataFrame.unionByName, runs)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
