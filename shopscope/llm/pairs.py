@@ -36,15 +36,15 @@ def deal_cells(rows: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFra
     rows = rows.join(small_side(blocks.filter("members > 0")), "shard")
     spot = F.xxhash64(F.lit(3), key)
 
-    def dealt(own: str, other: str, as_member: bool) -> DataFrame:
-        mine = F.pmod(spot, F.col(own))
-        others = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-        pair = ("_mine", "_other") if as_member else ("_other", "_mine")
-        part = rows.filter("member") if as_member else rows
-        return part.withColumn("_mine", mine).withColumn("_other", others).withColumn(
-            "cell", F.struct("shard", *pair)).withColumn("as_member", F.lit(as_member)).drop("_mine", "_other", "shard", "member", "members", "queries")
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Rows to their own block on one side of the grid, and to every block on the other."""
+        part = rows.withColumn(f"of_{own}", F.pmod(spot, F.col(own))).withColumn(
+            f"of_{other}", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        cell = F.struct("shard", "of_members", "of_queries")
+        return part.withColumn("cell", cell).drop("shard", "member", "members", "queries", "of_members", "of_queries")
 
-    return dealt("members", "queries", True).unionByName(dealt("queries", "members", False))
+    members = dealt(rows.filter("member"), "members", "queries").withColumn("as_member", F.lit(True))
+    return members.unionByName(dealt(rows, "queries", "members").withColumn("as_member", F.lit(False)))
 
 
 def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
