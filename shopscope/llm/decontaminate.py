@@ -33,7 +33,7 @@ from shopscope.sources.tables import table_path
 
 MAX_WINDOWS = 200_000  # benchmark windows held by a task at a time
 _LETTERS = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
-_RESULTS = StructType.fromDDL("n_words long, n_hit long, items array<string>, hit_spans array<struct<start:int,end:int>>")
+_RESULTS = "n_words long, n_hit long, items array<string>, hit_spans array<struct<start:int,end:int>>"
 
 
 def _window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -91,8 +91,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, n: int = 13) -> DataFra
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null").distinct()
     # an item has fewer windows than bytes
     n_parts = 1 + int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (4 * MAX_WINDOWS))
-    out = docs.drop(*_RESULTS.names)
-    schema, width = StructType([*out.schema.fields, *_RESULTS.fields]), len(out.columns)
+    results = StructType.fromDDL(_RESULTS)
+    out = docs.drop(*results.names)
+    schema, width = StructType([*out.schema.fields, *results.fields]), len(out.columns)
     table = word_table(_LETTERS)
 
     for part in range(n_parts):
