@@ -45,12 +45,12 @@ PURCHASE_SCHEMA = T.StructType([
 
 MAX_LENGTH = {"invoice_number": 10, "stock_code": 20, "detail": 1000, "country": 20}
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # a plain decimal whose digits fit decimal(18,10) exactly: the fast, long-backed path
-_SHORT_DECIMAL = r"^[+-]?[0-9]{0,8}(\.[0-9]{0,10})?$"
-_ZERO_FRACTION = r"^[+-]?([0-9]+(\.0*)?|\.0+)$"
-_INVOICE_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+_SHORT_DECIMAL = r"^[+-]?[0-9]{0,8}(\.[0-9]{0,10})?\z"
+_ZERO_FRACTION = r"^[+-]?([0-9]+(\.0*)?|\.0+)\z"
+_INVOICE_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def clean_text(c: Column | str) -> Column:

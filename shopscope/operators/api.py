@@ -146,7 +146,7 @@ def record_versions(pages: DataFrame) -> DataFrame:
     recs = scan_api_pages(pages).filter(F.col("kind").isin("issues", "pull_requests"))
     return recs.select(
         "kind", "org", "repo", "fetch_time", "record",
-        F.get_json_object("record", "$.id").cast("bigint").alias("id"),
+        F.get_json_object("record", "$.id").try_cast("bigint").alias("id"),
         F.coalesce(_ts("$.updated_at"), _ts("$.created_at")).alias("changed_at"),
     ).filter(F.col("id").isNotNull())
 
@@ -159,7 +159,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
     return best.select(
         "kind", "id", F.col("b.org").alias("org"), F.col("b.repo").alias("repo"),
-        F.get_json_object("b.record", "$.number").cast("bigint").alias("number"),
+        F.get_json_object("b.record", "$.number").try_cast("bigint").alias("number"),
         F.get_json_object("b.record", "$.state").alias("state"),
         F.get_json_object("b.record", "$.updated_at").alias("updated_at"),
         "versions", F.col("b.record").alias("record"),
@@ -176,7 +176,7 @@ def commits_per_author_month(pages: DataFrame) -> DataFrame:
     rows = recs.select(
         "org", "repo",
         F.get_json_object("record", "$.sha").alias("sha"),
-        F.get_json_object("record", "$.author.id").cast("bigint").alias("author_id"),
+        F.get_json_object("record", "$.author.id").try_cast("bigint").alias("author_id"),
         F.trunc(F.to_date(_ts("$.commit.author.date")), "month").alias("month"),
     )
     return rows.groupBy("org", "repo", "author_id", "month").agg(F.count_distinct("sha").alias("commits"))

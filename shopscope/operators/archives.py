@@ -48,6 +48,7 @@ def _open_member(content: bytes):
 
 def _unpack(batches):
     cols = [f.name for f in ARCHIVE_RECORD_SCHEMA.fields]
+    csv.field_size_limit(2**62)  # a long field is no reason to reject an archive
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             status, member, data = _open_member(bytes(content) if content is not None else b"")

@@ -315,8 +315,8 @@ def customer_spend_rank(purchases: DataFrame) -> DataFrame:
     base = checkpointed(base)
     order = [F.col("spend").desc_nulls_last(), F.col("customer_id").asc()]
     ranked = rank_within_groups(base, ["country"], order, value_col="spend", running_col="running")
-    totals = base.groupBy("country").agg(F.sum("spend").alias("_total"))
-    out = ranked.join(totals, ["country"], "left")
+    totals = base.groupBy(F.col("country").alias("_country")).agg(F.sum("spend").alias("_total"))
+    out = ranked.join(totals, F.col("country").eqNullSafe(F.col("_country")), "left")
     share = F.when(F.col("_total") != 0, F.col("running") / F.col("_total").cast("double"))
     return out.select("country", "customer_id", F.col("rank").cast("int"), "spend", share.alias("cumulative_share"))
 
@@ -324,7 +324,7 @@ def customer_spend_rank(purchases: DataFrame) -> DataFrame:
 def purchase_file_report(raw: DataFrame) -> DataFrame:
     """Per delivery file: lines, exact repeats, rejects, late lines and invoice span."""
     c = conform_purchases(raw)
-    file_date = F.to_date(F.regexp_extract("file_name", r"([0-9]{8})", 1), "yyyyMMdd")
+    file_date = F.try_to_timestamp(F.regexp_extract("file_name", r"([0-9]{8})", 1), F.lit("yyyyMMdd")).cast("date")
     accepted = F.col("reason").isNull()
     late = accepted & (F.datediff(file_date, F.to_date("t_invoice_date")) > 7)
     return c.groupBy("file_name").agg(
@@ -337,8 +337,8 @@ def purchase_file_report(raw: DataFrame) -> DataFrame:
     )
 
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_purchase_types(raw: DataFrame) -> DataFrame:

@@ -102,6 +102,12 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, in any storage; an error while looking is raised."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     """A path below the shared folder for one job's written state."""
     return "/".join([shared_root(spark), "shopscope", f"layout{STATE_LAYOUT}", job, *parts])

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.session import path_exists
+
 
 def file_fingerprints(raw: DataFrame, columns: list[str]) -> DataFrame:
     """``file_name, lines, fingerprint``: an order-independent content hash per file."""
@@ -25,10 +27,9 @@ def file_fingerprints(raw: DataFrame, columns: list[str]) -> DataFrame:
 
 def current_deliveries(spark: SparkSession, log_path: str) -> DataFrame | None:
     """The latest applied delivery of every file, or None before the first run."""
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
+    if not path_exists(spark, log_path):
         return None
+    log = spark.read.parquet(log_path)
     return log.groupBy("file_name").agg(F.max_by("fingerprint", "applied_at").alias("fingerprint"))
 
 

@@ -50,7 +50,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet dataset at ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -58,7 +58,7 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def jsonl_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace ``path`` with JSON lines; NULL fields are written, not dropped."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -66,7 +66,7 @@ def jsonl_sink(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def text_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace ``path`` with one text line per row of the single string column."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

@@ -62,6 +62,8 @@ def fetch_page(base_url: str, endpoint: str, page: int, per_page: int, params: s
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
+    except OSError as err:  # no connection: this resource fails, not the job
+        return 0, str(err)
 
 
 def fetch_resource(kind, org, repo, base_url, per_page, params="", token=None):

@@ -16,16 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.session import checkpointed
+from shopscope.session import checkpointed, path_exists
 
 BUCKETS = 64
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    """The table at ``path``, or None before its first write; a failed read raises."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
