@@ -83,13 +83,18 @@ def api_fetch_failures(pages: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per array element of every status-200 page: resource, page, fetched_at,
-    index in page and the element as JSON text."""
+    index in page and the element (an object, in this API) as JSON text.
+
+    Elements are taken as text, so a record with a repeated key or a very long
+    integer passes unchanged and costs no other record of its page.
+    """
     ok = pages.filter(F.col("status") == 200)
     exploded = ok.select(
         *RESOURCE, "page", "fetched_at",
-        F.posexplode(F.from_json("body", "array<variant>")).alias("index", "v"),
+        F.posexplode(F.from_json("body", "array<string>")).alias("index", "element"),
     )
-    return exploded.select(*RESOURCE, "page", "fetched_at", "index", F.to_json("v").alias("record"))
+    return exploded.select(*RESOURCE, "page", "fetched_at", "index",
+                           F.coalesce("element", F.lit("null")).alias("record"))
 
 
 def _records_of(pages: DataFrame, fetch_pages: DataFrame, chosen_fetches: DataFrame) -> DataFrame:

@@ -649,11 +649,11 @@ FROM counts QUALIFY rank <= 50
 """
 
 
-def daily_revenue(purchases: DataFrame) -> DataFrame:
-    """Net revenue and line count per invoice day and country."""
+def daily_revenue(purchases: DataFrame, *by: str) -> DataFrame:
+    """Net revenue and line count per invoice day and country (and per ``by``, if given)."""
     return (
         purchases.filter(F.col("invoice_date").isNotNull())
-        .groupBy(F.to_date("invoice_date").alias("day"), "country")
+        .groupBy(*by, F.to_date("invoice_date").alias("day"), "country")
         .agg(F.sum(_line_value()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
 

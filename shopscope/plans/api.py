@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.operators import api
-from shopscope.session import checkpointed, work_path
+from shopscope.session import checkpointed, path_exists, work_path
 from shopscope.sources import paged_api
-from shopscope.streaming import tables
 from shopscope.sources.files import text_sink
 from shopscope.sources.tables import read_table, tables_tag
 
@@ -62,30 +61,20 @@ def export_api_records_job(spark: SparkSession, pages: DataFrame, out_root: str)
 
 
 def merge_latest_records(spark: SparkSession, pages: DataFrame, table_root: str) -> DataFrame:
-    """Merge the newest issue and pull-request versions into a stored table keyed by kind and id.
+    """Add the pages' issue and pull-request versions to a stored table; return the newest of each.
 
-    Both stored tables are partitioned by a hash bucket of (kind, id). A run
-    adds its versions to the buckets it touches (keeping distinct record texts),
-    recomputes the newest version of every key in those buckets only, and
-    rewrites just those buckets; running again with the same pages changes
-    nothing.
+    Only versions not stored before are appended, so running again with the same
+    pages changes nothing, and a version stored twice after a failed run is
+    counted once.
     """
+    path = f"{table_root}/versions"
     versions = api.record_versions(pages).select("kind", "id", "org", "repo", "fetch_time", "record", "changed_at")
-    versions = versions.withColumn("_bucket", tables.bucket_of(["kind", "id"]))
-    state_path, latest_path = f"{table_root}/versions", f"{table_root}/latest"
-    buckets = sorted(r["_bucket"] for r in versions.select("_bucket").distinct().collect())
-    old = tables.read_or_none(spark, state_path)
-    merged = versions if old is None else old.filter(F.col("_bucket").isin(buckets)).unionByName(versions)
-    merged = checkpointed(merged.distinct())
-    _write_buckets(merged, state_path)
-    latest = api.latest_versions(merged.drop("_bucket")).withColumn("_bucket", tables.bucket_of(["kind", "id"]))
-    _write_buckets(latest, latest_path)
-    return tables.read_table(spark, latest_path)
-
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
+    text = F.to_json(F.struct(*versions.columns), {"ignoreNullFields": "false"})
+    versions = versions.withColumn("digest", F.sha2(text, 256)).dropDuplicates(["digest"])
+    if path_exists(spark, path):
+        versions = versions.join(spark.read.parquet(path).select("digest"), "digest", "left_anti")
+    versions.write.mode("append").parquet(path)
+    return api.latest_versions(spark.read.parquet(path).drop("digest"))
 
 
 def scan_api_pages_dataset(spark: SparkSession, root: str) -> DataFrame:

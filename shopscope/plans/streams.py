@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.conform import PURCHASE_COLUMNS
 from shopscope.functions.xml import LOG_FIELDS
-from shopscope.operators import purchases as purchase_ops
 from shopscope.session import work_path
-from shopscope.sources import deliveries
 from shopscope.sources.tables import read_table, table_path, tables_tag
 from shopscope.streaming import jobs
 
@@ -35,24 +33,24 @@ def stream_parse_logs_dedup_dataset(spark: SparkSession, root: str) -> DataFrame
     jobs.run_available(jobs.parse_logs_dedup_stream(
         _stream(spark, root, "log_reviews"), base + "/table", base + "/quarantine", base + "/cp"
     ))
-    return spark.read.parquet(base + "/table").select("id_review", *LOG_FIELDS, "received_at")
+    return jobs.first_logs(spark, base + "/table").select("id_review", *LOG_FIELDS, "received_at")
 
 
 def stream_daily_device_activity_dataset(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "stream_device_days", tables_tag(spark, root, "log_reviews"))
     jobs.run_available(jobs.daily_device_activity_stream(_stream(spark, root, "log_reviews"), base + "/table", base + "/cp"))
-    return spark.read.parquet(base + "/table").filter(~F.col("late")).select("log_date", "device", "logs")
+    return jobs.device_activity(spark, base + "/table").filter(~F.col("late")).select("log_date", "device", "logs")
 
 
 def stream_late_device_logs_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Logs dropped as late by the daily device counts, per log date.
 
-    Runs (or resumes) the streaming device job, whose state keeps late rows
-    apart from counted ones, and totals the late rows of each log date.
+    Runs (or resumes) the streaming device job, which counts late rows apart,
+    and totals the late rows of each log date.
     """
     base = work_path(spark, "stream_device_days", tables_tag(spark, root, "log_reviews"))
     jobs.run_available(jobs.daily_device_activity_stream(_stream(spark, root, "log_reviews"), base + "/table", base + "/cp"))
-    late = spark.read.parquet(base + "/table").filter("late")
+    late = jobs.device_activity(spark, base + "/table").filter("late")
     return late.groupBy("log_date").agg(F.sum("logs").cast("bigint").alias("late_logs"))
 
 
@@ -67,13 +65,9 @@ def _ingest(spark: SparkSession, root: str) -> str:
 
 def stream_ingest_purchase_files_dataset(spark: SparkSession, root: str) -> DataFrame:
     base = _ingest(spark, root)
-    schema = purchase_ops.accepted_purchases(
-        read_table(spark, root, "user_purchase"), with_file_name=True
-    ).schema.add("delivery", "string")
-    current = deliveries.read_current(spark, base + "/table", base + "/table_applied", schema)
-    return current.select("file_name", *PURCHASE_COLUMNS)
+    return jobs.current_lines(spark, base + "/table", base + "/table").select("file_name", *PURCHASE_COLUMNS)
 
 
 def stream_daily_revenue_dataset(spark: SparkSession, root: str) -> DataFrame:
     base = _ingest(spark, root)
-    return spark.read.parquet(base + "/daily_revenue").select("day", "country", "revenue", "lines")
+    return jobs.daily_revenue(spark, base + "/daily_revenue", base + "/table")

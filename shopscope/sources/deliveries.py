@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from shopscope.session import path_exists
 
 
+def semi_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``left`` whose ``cols`` occur in ``right``; NULL equals NULL."""
+    keys = right.select([F.col(c).alias(f"_r_{c}") for c in cols])
+    return left.join(keys, [left[c].eqNullSafe(keys[f"_r_{c}"]) for c in cols], "left_semi")
+
+
 def file_fingerprints(raw: DataFrame, columns: list[str]) -> DataFrame:
     """``file_name, lines, fingerprint``: an order-independent content hash per file."""
     return raw.groupBy("file_name").agg(
@@ -40,8 +46,11 @@ def pending_deliveries(spark: SparkSession, prints: DataFrame, log_path: str) ->
 
 
 def write_delivery(rows: DataFrame, path: str) -> None:
-    """Replace the partitions of the files in ``rows`` (which carry ``delivery``)."""
-    (rows.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of the files in ``rows`` (which carry ``delivery``).
+
+    Rows are gathered by file, and a large file is split over several tasks.
+    """
+    (rows.hint("rebalance", F.col("file_name")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(path))
 
 
@@ -57,4 +66,4 @@ def read_current(spark: SparkSession, path: str, log_path: str, schema=None) ->
     if current is None:
         return rows.drop("delivery")
     keep = current.select("file_name", F.col("fingerprint").alias("delivery"))
-    return rows.join(keep, ["file_name", "delivery"], "left_semi").drop("delivery")
+    return semi_join(rows, keep, ["file_name", "delivery"]).drop("delivery")

@@ -3,8 +3,8 @@
 Sources are file streams (new files under a folder, or a Parquet dataset read
 as a stream); every query keeps its progress in a checkpoint folder, so a
 restart resumes where it stopped. Exactly-once output comes from Spark's file
-sink (for append-only results) or from idempotent merges in ``foreachBatch``
-(for keyed results), which a replayed batch cannot apply twice.
+sink (for append-only results) or from ``foreachBatch`` writes that replace the
+batch's own folder (for combined results), which a replay cannot apply twice.
 
 ``run_available`` processes what is present now and stops (``availableNow``);
 a long-running deployment starts the same query with a processing-time trigger.
@@ -22,9 +22,8 @@ from shopscope.functions.xml import LOG_FIELDS
 from shopscope.operators import logs as log_ops
 from shopscope.operators import purchases as purchase_ops
 from shopscope.operators import reviews as review_ops
-from shopscope.session import checkpointed
-from shopscope.sources import deliveries
-from shopscope.streaming.tables import keep_first_by_key, read_or_none, replace_by_key
+from shopscope.sources.deliveries import semi_join
+from shopscope.streaming.tables import first_by_key, read_batches, write_batch
 
 UNKNOWN = "unknown"
 
@@ -36,12 +35,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_trigger: int = 1000) -> DataFrame:
     """A file stream of Parquet data with the schema of ``like``.
 
     ``path`` is a folder that receives new files, or a single file; the stream
     source only takes folders and patterns, so a file is given as a pattern that
-    matches just itself.
+    matches just itself. ``files_per_trigger`` bounds the size of a micro-batch,
+    not what is read: results do not depend on how files fall into batches.
     """
     if _is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
@@ -72,104 +72,111 @@ def parse_logs_dedup_stream(stream: DataFrame, table_path: str, quarantine_path:
                             checkpoint: str) -> DataStreamWriter:
     """Keep the first-received parseable log per review; quarantine unparseable rows.
 
-    Each batch keeps its earliest row per id (ties by smallest log text) and
-    merges it into the stored table keeping the earlier of stored and new, so
-    a replayed batch changes nothing. Quarantine rows are written per batch id.
+    Each batch stores its earliest row per id (ties by smallest log text);
+    ``first_logs`` picks the earliest over all batches.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = log_ops.parsed_logs(batch).cache()
         try:
             bad = parsed.filter(~F.col("well_formed")).select("id_review", "log", "received_at")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            write_batch(bad, quarantine_path, batch_id)
             good = parsed.filter("well_formed").select("id_review", "received_at", "log", *LOG_FIELDS)
-            keep_first_by_key(spark, good, table_path, ["id_review"], ["received_at", "log"])
+            write_batch(first_by_key(good, ["id_review"], ["received_at", "log"]), table_path, batch_id)
         finally:
             parsed.unpersist()
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
+def first_logs(spark: SparkSession, table_path: str) -> DataFrame:
+    """The first-received parseable log of every review, over all batches."""
+    return first_by_key(read_batches(spark, table_path), ["id_review"], ["received_at", "log"])
+
+
 def daily_device_activity_stream(stream: DataFrame, table_path: str, checkpoint: str,
                                  allowed_days: int = 3) -> DataStreamWriter:
-    """Running log counts per log date and device, with late rows counted apart.
+    """Log counts per log date and device, with late rows counted apart.
 
-    A row is on time when it lands less than ``allowed_days`` after the start
-    of its log date. Counts are kept in Spark's state store (a stateful
-    aggregation, so replays are exact) and each batch's updated counts replace
-    the stored ones. The watermark lets state of dates far in the past go.
+    A row is on time when it lands less than ``allowed_days`` after the start of
+    its log date, whatever else has been seen before it. Each batch stores its
+    own counts and ``device_activity`` adds them up, so files may come in any
+    order, and a log date far in the future affects no other date.
     """
-    parsed = log_ops.parsed_logs(stream).filter("well_formed")
-    rows = parsed.select(
-        strict_iso_date("logDate").alias("log_date"),
-        F.coalesce("device", F.lit(UNKNOWN)).alias("device"),
-        "received_at",
-    ).filter(F.col("log_date").isNotNull())
     start = F.to_timestamp(F.col("log_date"))
-    marked = rows.select(
-        "log_date", "device", start.alias("day_start"),
-        (F.col("received_at") >= start + F.expr(f"INTERVAL {allowed_days} DAYS")).alias("late"),
-    )
-    counts = (
-        marked.withWatermark("day_start", f"{allowed_days + 60} days")
-        .groupBy("log_date", "device", "day_start", "late")
-        .agg(F.count(F.lit(1)).alias("logs"))
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(batch.sparkSession, batch.drop("day_start"), table_path, ["log_date", "device", "late"])
+        rows = log_ops.parsed_logs(batch).filter("well_formed").select(
+            strict_iso_date("logDate").alias("log_date"),
+            F.coalesce("device", F.lit(UNKNOWN)).alias("device"),
+            "received_at",
+        ).filter(F.col("log_date").isNotNull())
+        late = F.coalesce(F.col("received_at") >= start + F.expr(f"INTERVAL {allowed_days} DAYS"), F.lit(False))
+        counts = rows.groupBy("log_date", "device", late.alias("late")).agg(F.count(F.lit(1)).alias("logs"))
+        write_batch(counts, table_path, batch_id)
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
-    return counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+
+def device_activity(spark: SparkSession, table_path: str) -> DataFrame:
+    """``log_date, device, late, logs`` over all batches."""
+    counts = read_batches(spark, table_path)
+    return counts.groupBy("log_date", "device", "late").agg(F.sum("logs").alias("logs"))
 
 
 def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_path: str,
                                  checkpoint: str, revenue_path: str | None = None) -> DataStreamWriter:
-    """Load purchase files as they arrive into a table partitioned by ``file_name``.
-
-    Each batch replaces the partitions of the files it holds (dynamic partition
-    overwrite) and records their deliveries (content fingerprints), so a
-    replayed batch or a file delivered again adds no row twice, and readers
-    (``deliveries.read_current``) see only each file's current delivery. With
-    ``revenue_path``, daily revenue per country is recomputed from the current
-    rows for every day the batch touched (old and new lines) and replaces the
-    stored rows of those days, so late lines update their day.
+    """Load purchase files as they arrive, and keep daily revenue per country.
+
+    A daily file (``file_name``) may come in several part files. Parts in one
+    folder belong to one delivery and add up; the same daily file in another
+    folder is a new delivery, which replaces the earlier one. Each batch stores
+    its accepted lines, rejected lines and revenue sums with their delivery, and
+    notes in ``<table_path>_deliveries`` when each delivery's parts were written.
+    ``current_lines`` and ``daily_revenue`` read the newest delivery of each file.
+
+    ``stream`` must come straight from a file source, which knows where each row lies.
     """
-    log_path = f"{table_path}_applied"
+    source = stream.select(
+        "*",
+        F.regexp_replace("_metadata.file_path", "[^/]*$", "").alias("delivery"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prints = checkpointed(deliveries.file_fingerprints(batch, purchase_ops.RAW_COLUMNS))
-        tagged = batch.join(prints.select("file_name", F.col("fingerprint").alias("delivery")), "file_name")
-        conformed = purchase_ops.conform_purchases(tagged).cache()
+        parts = batch.groupBy("file_name", "delivery").agg(F.min("written_at").alias("written_at"))
+        write_batch(parts, f"{table_path}_deliveries", batch_id)
+        conformed = purchase_ops.conform_purchases(batch).cache()
         try:
-            old = read_or_none(spark, table_path)
-            # days of the lines about to be superseded, materialised before the overwrite
-            old_days = (
-                checkpointed(deliveries.read_current(spark, table_path, log_path)
-                             .join(prints.select("file_name"), "file_name", "left_semi")
-                             .select(F.to_date("invoice_date").alias("day")).distinct())
-                if old is not None else None
-            )
             accepted = conformed.filter(F.col("reason").isNull()).select(
-                *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name", "delivery"
+                "file_name", *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "delivery"
             )
-            rejected = conformed.filter(F.col("reason").isNotNull()).select(
+            write_batch(accepted, table_path, batch_id)
+            write_batch(conformed.filter(F.col("reason").isNotNull()).select(
                 *purchase_ops.RAW_COLUMNS, "reason", "delivery"
-            )
-            deliveries.write_delivery(accepted, table_path)
-            deliveries.write_delivery(rejected, quarantine_path)
-            deliveries.record_deliveries(prints, log_path)
+            ), quarantine_path, batch_id)
             if revenue_path is not None:
-                days = accepted.select(F.to_date("invoice_date").alias("day")).distinct()
-                if old_days is not None:
-                    days = days.unionByName(old_days).distinct()
-                days = checkpointed(days)
-                table = deliveries.read_current(spark, table_path, log_path)
-                lines = table.join(days, F.to_date(table["invoice_date"]) == days["day"], "left_semi")
-                replace_by_key(spark, purchase_ops.daily_revenue(lines), revenue_path, ["day", "country"],
-                               touched=days, bucket_keys=["day"])
+                write_batch(purchase_ops.daily_revenue(accepted, "file_name", "delivery"), revenue_path, batch_id)
         finally:
             conformed.unpersist()
 
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+
+
+def current_lines(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Rows of ``path`` (lines, rejects or revenue sums) that belong to the newest delivery of their file.
+
+    The newest delivery is the one whose first part was written last.
+    """
+    begun = read_batches(spark, f"{table_path}_deliveries").groupBy("file_name", "delivery").agg(
+        F.min("written_at").alias("written_at")
+    )
+    newest = begun.groupBy("file_name").agg(F.max_by("delivery", F.struct("written_at", "delivery")).alias("delivery"))
+    return semi_join(read_batches(spark, path), newest, ["file_name", "delivery"]).drop("delivery")
+
+
+def daily_revenue(spark: SparkSession, revenue_path: str, table_path: str) -> DataFrame:
+    """``day, country, revenue, lines`` over the newest delivery of every file."""
+    return current_lines(spark, revenue_path, table_path).groupBy("day", "country").agg(
+        F.sum("revenue").cast("decimal(29,3)").alias("revenue"), F.sum("lines").alias("lines")
+    )

@@ -1,95 +1,31 @@
-"""Keyed Parquet tables that streaming micro-batches merge into.
-
-A micro-batch may be replayed after a failure, so every merge here is
-idempotent: rows with the batch's keys *replace* the stored rows with those
-keys (or keep the smaller of the two versions), never add to them.
-
-Tables are partitioned by a hash bucket of the key (``_bucket``). A merge reads
-only the buckets its batch touches (partition pruning), merges them, cuts the
-lineage with a checkpoint (Spark cannot overwrite files it is still reading)
-and writes them back with dynamic partition overwrite, so a small batch
-rewrites a few buckets, not the whole table.
+"""Parquet tables that streaming micro-batches write and readers sum up.
+
+A micro-batch may be replayed after a failure, and a replay holds the same rows
+under the same batch id. Every batch therefore owns one folder, ``batch=<id>``,
+and writing it again replaces just that folder. No batch reads what earlier
+batches wrote, so a batch costs the same however long the history is; readers
+combine the batches (sum partial counts, keep the first row of a key, leave out
+superseded deliveries) with ordinary aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.session import checkpointed, path_exists
-
-BUCKETS = 64
-
-
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None before its first write; a failed read raises."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A merged table without its bucket column."""
-    return spark.read.parquet(path).drop("_bucket")
-
-
-def bucket_of(keys: list[str], buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select([F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")
-
-
-def _write_buckets(merged: DataFrame, path: str) -> None:
-    (checkpointed(merged).repartition("_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
-
-
-def _touched(spark: SparkSession, path: str, updates: DataFrame) -> tuple[DataFrame | None, list[int]]:
-    buckets = sorted(r["_bucket"] for r in updates.select("_bucket").distinct().collect())
-    current = read_or_none(spark, path)
-    if current is None:
-        return None, buckets
-    return current.filter(F.col("_bucket").isin(buckets)), buckets
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch, replacing those of an earlier attempt at it."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def replace_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                   touched: DataFrame | None = None, bucket_keys: list[str] | None = None) -> None:
-    """Stored rows whose key appears in ``updates`` are replaced by the update rows.
 
-    With ``touched``, every stored row matching a row of ``touched`` (on its
-    columns, which must include ``bucket_keys``) is removed first, so keys that
-    no longer have rows disappear. ``bucket_keys`` (default ``keys``) choose the
-    bucket; they must be a subset of the key.
-    """
-    bkeys = bucket_keys or keys
-    updates = updates.withColumn("_bucket", bucket_of(bkeys))
-    marks = updates.select("_bucket")
-    if touched is not None:
-        touched = touched.withColumn("_bucket", bucket_of(bkeys))
-        marks = marks.unionByName(touched.select("_bucket"))
-    buckets = sorted(r["_bucket"] for r in marks.distinct().collect())
-    current = read_or_none(spark, path)
-    if current is None:
-        merged = updates
-    else:
-        kept = _null_safe_anti(current.filter(F.col("_bucket").isin(buckets)), updates, keys)
-        if touched is not None:
-            kept = _null_safe_anti(kept, touched.drop("_bucket"), [c for c in touched.columns if c != "_bucket"])
-        merged = kept.unionByName(updates)
-    _write_buckets(merged, path)
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all micro-batches."""
+    return spark.read.parquet(path).drop("batch")
 
 
-def keep_first_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
-    """Per key keep the row that is smallest in ``order`` among stored and update rows."""
-    updates = updates.withColumn("_bucket", bucket_of(keys))
-    current, _ = _touched(spark, path, updates)
-    both = updates if current is None else current.unionByName(updates)
-    rest = [c for c in both.columns if c not in keys and c not in order]
-    best = both.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_b"))
-    merged = best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order + rest])
-    _write_buckets(merged.select(*both.columns), path)
+def first_by_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key the row that is smallest in ``order``, ties by the remaining columns."""
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    best = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_b"))
+    return best.select([F.col(c) if c in keys else F.col(f"_b.{c}").alias(c) for c in rows.columns])

@@ -75,3 +75,12 @@ def test_latest_versions(spark):
     latest = api.latest_api_records(rows)
     assert latest.filter("id < 3").count() == 3
     assert latest.agg({"versions": "max"}).first()[0] >= 1
+
+
+def test_odd_records_cost_no_page(spark):
+    big = "1" * 45
+    body = '[{"id":1,"id":2},{"id":3,"n":' + big + '},{"id":4}]'
+    pages = spark.createDataFrame([("issues", "org", "r", 1, 100, dt.datetime(2023, 1, 1), 200, body)], SCHEMA)
+    records = [json.loads(r.record) for r in api.scan_api_pages(pages).orderBy("position").collect()]
+    assert records == [{"id": 2}, {"id": 3, "n": int(big)}, {"id": 4}]
+    assert api.flatten_api_records(pages).count() == 3

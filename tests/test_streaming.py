@@ -40,13 +40,40 @@ def test_ingest_stream_keeps_one_copy_of_redelivered_file(spark, scratch):
         jobs.run_available(jobs.ingest_purchase_files_stream(
             jobs.read_stream(spark, src + "/*", df), table, quarantine, cp, revenue))
 
+    def lines():
+        return jobs.current_lines(spark, table, table)
+
     run()
-    # the same file delivered again under another path
+    # the same file delivered again in another folder
     df.coalesce(1).write.parquet(os.path.join(src, "d2"))
     run()
-    from shopscope.sources.deliveries import read_current
-
-    assert read_current(spark, table, table + "_applied").count() == 2
-    rev = spark.read.parquet(revenue).collect()
+    assert lines().count() == 2
+    rev = jobs.daily_revenue(spark, revenue, table).collect()
     assert len(rev) == 1 and rev[0].lines == 2 and float(rev[0].revenue) == 6.0
-    assert read_current(spark, table, table + "_applied").filter(F.col("customer_id") == 7).count() == 2
+    # a further part of that delivery adds to it, also after a restart
+    df.limit(1).coalesce(1).write.mode("append").parquet(os.path.join(src, "d2"))
+    run()
+    assert lines().count() == 3
+    # a delivery whose only line is rejected leaves none
+    bad = df.limit(1).withColumn("quantity", F.lit("two"))
+    bad.coalesce(1).write.parquet(os.path.join(src, "d3"))
+    run()
+    assert lines().count() == 0 and jobs.daily_revenue(spark, revenue, table).count() == 0
+    assert jobs.current_lines(spark, quarantine, table).count() == 1
+
+
+def test_device_counts_do_not_depend_on_order_or_future_dates(spark, scratch):
+    def log(day):  # a made-up log
+        return f"<r><log><logDate>{day}</logDate><device>PC</device></log></r>"
+
+    src, table, cp = (os.path.join(scratch, x) for x in ("in", "t", "cp"))
+    days = [("2999-01-01", "2023-01-01 00:00:00"), ("2023-01-05", "2023-01-05 10:00:00"),
+            ("2021-03-01", "2021-03-03 23:59:59"), ("2021-03-01", "2021-03-04 00:00:00")]
+    for i, (day, received) in enumerate(days):
+        df = spark.createDataFrame([("a", log(day), received)], "id_review string, log string, received_at string")
+        df = df.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+        df.coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
+    jobs.run_available(jobs.daily_device_activity_stream(
+        jobs.read_stream(spark, src + "/*", df, files_per_trigger=1), table, cp))
+    got = {(str(r.log_date), r.late): r.logs for r in jobs.device_activity(spark, table).collect()}
+    assert got == {("2999-01-01", False): 1, ("2023-01-05", False): 1, ("2021-03-01", False): 1, ("2021-03-01", True): 1}
