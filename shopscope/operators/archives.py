@@ -3,19 +3,23 @@
 A good archive holds one CSV member ``<dataset>.csv`` with a header. Archives
 are independent, so each one is unpacked inside one task (an archive is read
 whole, as Spark's ``binaryFile`` source gives it, which caps an archive at 2 GB;
-work scales with the number of archives). The CSV is parsed with Python's csv
-module, which keeps quoted commas, doubled quotes, line breaks and outer spaces,
-and the records leave the task in bounded Arrow batches.
+work scales with the number of archives). The member is unpacked as a stream and
+parsed with Python's csv module, which keeps quoted commas, doubled quotes, line
+breaks and outer spaces; records leave the task in bounded Arrow batches. Text
+that is not UTF-8 is read as Latin-1, which gives every byte a character.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import itertools
 import zipfile
+import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,18 +36,35 @@ ARCHIVE_RECORD_SCHEMA = T.StructType([
 ])
 
 
-def _open_member(content: bytes):
-    """(status, member name, member bytes)."""
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError)
+
+
+def _encoding(archive: zipfile.ZipFile, name: str) -> str:
+    """The member's encoding; reading it to its end also checks its checksum."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    utf8 = True
+    with archive.open(name) as member:
+        while True:
+            chunk = member.read(1 << 20)
+            if utf8:
+                try:
+                    decoder.decode(chunk, final=not chunk)
+                except UnicodeDecodeError:
+                    utf8 = False
+            if not chunk:
+                return "utf-8-sig" if utf8 else "latin-1"
+
+
+def _single_member(content: bytes):
+    """(status, archive, member name, encoding); the last three only when it can be landed."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            names = [i.filename for i in zf.infolist() if not i.is_dir()]
-            if not names:
-                return "no_member", None, None
-            if len(names) > 1:
-                return "several_members", None, None
-            return "landed", names[0], zf.read(names[0])
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError, RuntimeError, NotImplementedError):
-        return "unreadable", None, None
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        names = [i.filename for i in archive.infolist() if not i.is_dir()]
+        if len(names) != 1:
+            return "several_members" if names else "no_member", None, None, None
+        return "landed", archive, names[0], _encoding(archive, names[0])
+    except UNREADABLE:
+        return "unreadable", None, None, None
 
 
 def _unpack(batches):
@@ -51,26 +72,22 @@ def _unpack(batches):
     csv.field_size_limit(2**62)  # a long field is no reason to reject an archive
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            status, member, data = _open_member(bytes(content) if content is not None else b"")
-            records = None
-            header = None
-            if status == "landed":
-                try:
-                    text = data.decode("utf-8-sig")
-                    reader = csv.reader(io.StringIO(text, newline=""))
-                    header = next(reader, [])
-                    parsed = [r for r in reader if r]
-                except (UnicodeDecodeError, csv.Error):
-                    status, member, parsed = "unreadable", None, []
-                records = len(parsed) if status == "landed" else None
-            dataset = member.rsplit("/", 1)[-1][:-4] if member and member.lower().endswith(".csv") else member
-            yield pd.DataFrame([[path, dataset, status, records, header, None, None]], columns=cols)
+            status, archive, member, encoding = _single_member(bytes(content) if content is not None else b"")
             if status != "landed":
+                yield pd.DataFrame([[path, None, status, None, None, None, None]], columns=cols)
                 continue
-            for start in range(0, len(parsed), BATCH_ROWS):
-                chunk = parsed[start:start + BATCH_ROWS]
-                rows = [[path, dataset, None, None, None, start + i + 1, r] for i, r in enumerate(chunk)]
-                yield pd.DataFrame(rows, columns=cols)
+            dataset = member.rsplit("/", 1)[-1]
+            dataset = dataset[:-4] if dataset.lower().endswith(".csv") else dataset
+            with archive, io.TextIOWrapper(archive.open(member), encoding=encoding, newline="") as text:
+                reader = csv.reader(text)
+                header = next(reader, [])
+                records = (r for r in reader if r)
+                count = 0
+                while chunk := list(itertools.islice(records, BATCH_ROWS)):
+                    rows = [[path, dataset, None, None, None, count + i, r] for i, r in enumerate(chunk, 1)]
+                    yield pd.DataFrame(rows, columns=cols)
+                    count += len(chunk)
+            yield pd.DataFrame([[path, dataset, status, count, header, None, None]], columns=cols)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -88,6 +105,12 @@ def land_report(unpacked: DataFrame) -> DataFrame:
     return unpacked.filter(F.col("line").isNull()).select("path", "dataset", "status", "records")
 
 
+def csv_line(fields: str | Column) -> Column:
+    """An array of field texts as one CSV record, every field quoted."""
+    quoted = F.transform(fields, lambda f: F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.array_join(quoted, ",")
+
+
 def archive_batch(path_col: str = "path"):
     """The batch name of an archive file: its file name without ``.zip``."""
     return F.regexp_extract(F.col(path_col), r"([^/]+?)(\.zip)?$", 1)

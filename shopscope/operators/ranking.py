@@ -6,30 +6,24 @@ then within the group over at most ``k * salts`` survivors. The result is exact,
 because the k best of a group are among the k best of its sub-groups.
 
 ``rank_within_groups`` numbers *every* row of its group and keeps a running
-total, as a window over the whole group would, but through a global range
-sort: the sorted data is split into ranges by Spark's range partitioner (on the
-full sort key, so a hot group spans many partitions), each partition computes
-local positions and sums, and a small table of per-partition totals (one row per
-partition and group present in it) supplies the offsets.
+total, as a window over the whole group would, but in ranges: Spark's range
+partitioner cuts the data on the full sort key, so a hot group spans many ranges,
+a window numbers the rows of each group within one range, and what earlier ranges
+hold of the same group is added. Only the first group of a range can have begun
+before it, so there are at most as many such offsets as ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopscope.session import checkpointed
 
 DEFAULT_SALTS = 64
 
-# Largest group (in rows) that a plain window may rank in a single task; larger
-# groups take the distributed path. The check is one counting aggregation.
-WINDOW_LIMIT = 2_000_000
-
 
 def top_k_per_group(
     df: DataFrame,
@@ -61,62 +55,6 @@ def top_k_per_group(
     )
 
 
-_LOCAL_FIELDS = [
-    T.StructField("_pid", T.IntegerType()),
-    T.StructField("_local_rank", T.LongType()),
-    T.StructField("_local_sum", T.DoubleType()),
-]
-
-
-def _local_positions(group_cols: list[str], value_col: str | None, fill_col: str | None = None):
-    """Per partition of a range-sorted frame: position and running sum within each
-    group, and (with ``fill_col``) the last non-NULL ``fill_col`` seen so far in the group."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_key = None
-        count = 0
-        total = 0.0
-        carried = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), None)
-            key_tuples = list(keys.itertuples(index=False, name=None))
-            prev = [last_key] + key_tuples[:-1]
-            new_group = pd.Series([a != b for a, b in zip(key_tuples, prev)])
-            block = new_group.cumsum()
-            ones = pd.Series(1, index=range(len(pdf)))
-            rank = ones.groupby(block).cumsum().astype("int64")
-            if value_col:
-                vals = pdf[value_col].fillna(0.0).astype("float64").reset_index(drop=True)
-            else:
-                vals = pd.Series(0.0, index=range(len(pdf)))
-            run_sum = vals.groupby(block).cumsum()
-            first_block = block == 0
-            rank = rank.where(~first_block, rank + count)
-            run_sum = run_sum.where(~first_block, run_sum + total)
-            out = pdf.reset_index(drop=True).copy()
-            out["_pid"] = pid
-            out["_local_rank"] = rank.values
-            out["_local_sum"] = run_sum.values
-            if fill_col:
-                filled = out[fill_col].groupby(block.values).ffill()
-                if carried is not None:
-                    filled = filled.where(~(first_block.values & filled.isna().values), carried)
-                out["_local_fill"] = filled.values
-                last = filled.iloc[-1]
-                carried = None if pd.isna(last) else last
-            last_key = key_tuples[-1]
-            count = int(rank.iloc[-1])
-            total = float(run_sum.iloc[-1])
-            yield out
-
-    return run
-
-
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -127,68 +65,44 @@ def rank_within_groups(
     partitions: int | None = None,
     fill_col: str | None = None,
     filled_col: str = "filled",
-    window_limit: int | None = WINDOW_LIMIT,
 ) -> DataFrame:
     """Gap-free rank 1, 2, ... within each group in ``order`` (which must break all
-    ties), plus the running total of ``value_col`` (as double) up to each row, and
-    with ``fill_col`` the last non-NULL value of that column up to each row
-    (a timestamp, date or string column: values pass through pandas unchanged).
-
-    The largest group is measured first: when it holds at most ``window_limit``
-    rows, a window per group does the work (each group fits one task); beyond
-    that, the range-partitioned path spreads every group over many tasks.
+    ties), plus the running total of ``value_col`` (NULL counts as 0, decimals stay
+    exact) up to each row, and with ``fill_col`` the last non-NULL value of that
+    column up to each row. ``partitions`` is the number of ranges.
     """
     group_cols = list(group_cols)
-    if window_limit is not None:
-        biggest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-        if biggest is None or biggest <= window_limit:
-            return _rank_by_window(df, group_cols, order, value_col, rank_col, running_col, fill_col, filled_col)
-    if value_col:
-        df = df.withColumn("_v", F.col(value_col).cast("double"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order).sortWithinPartitions(
-        *[F.col(c) for c in group_cols], *order
-    )
-    extra = [T.StructField("_local_fill", df.schema[fill_col].dataType)] if fill_col else []
-    schema = T.StructType(list(df.schema.fields) + _LOCAL_FIELDS + extra)
-    local = ordered.mapInPandas(_local_positions(group_cols, "_v" if value_col else None, fill_col), schema)
-    # Positions are read twice below; a reliable checkpoint keeps both reads identical.
-    local = checkpointed(local)
-    # per partition and group: the local maxima; ranks and sums are cumulative within
-    # a partition, so the group's contribution is the row with the largest local rank
-    per_part = local.groupBy("_pid", *group_cols).agg(
-        F.max_by(F.struct("_local_rank", "_local_sum", *(["_local_fill"] if fill_col else [])),
-                 F.col("_local_rank")).alias("_m")
-    ).select("_pid", *group_cols, "_m._local_rank", "_m._local_sum",
-             *(["_m._local_fill"] if fill_col else []))
-    w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_pid", *group_cols,
-        F.coalesce(F.sum("_local_rank").over(w), F.lit(0)).alias("_rank_offset"),
-        F.coalesce(F.sum("_local_sum").over(w), F.lit(0.0)).alias("_sum_offset"),
-        *([F.last("_local_fill", ignorenulls=True).over(w).alias("_fill_offset")] if fill_col else []),
-    )
-    offsets = offsets.select([F.col(c).alias("_o" + c) if c in group_cols else F.col(c) for c in offsets.columns])
-    cond = [local["_pid"] == offsets["_pid"]] + [local[c].eqNullSafe(offsets["_o" + c]) for c in group_cols]
-    joined = local.join(offsets, cond, "left").drop(offsets["_pid"]).drop(*["_o" + c for c in group_cols])
-    out = joined.withColumn(rank_col, (F.col("_local_rank") + F.col("_rank_offset")).cast("int"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+    # ranges are read twice below; a reliable checkpoint keeps both reads identical
+    ranged = checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
+
+    within = Window.partitionBy("_range", *group_cols).orderBy(*order)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = {"_rank": F.row_number().over(within).cast("bigint")}
     if value_col:
-        out = out.withColumn(running_col, F.col("_local_sum") + F.col("_sum_offset"))
+        parts["_sum"] = F.sum(F.coalesce(F.col(value_col), F.lit(0))).over(upto)
     if fill_col:
-        out = out.withColumn(filled_col, F.coalesce("_local_fill", "_fill_offset"))
-    return out.drop("_pid", "_local_rank", "_local_sum", "_rank_offset", "_sum_offset", "_v",
-                    "_local_fill", "_fill_offset")
-
-
-def _rank_by_window(df, group_cols, order, value_col, rank_col, running_col, fill_col, filled_col):
-    w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+        parts["_fill"] = F.last(fill_col, ignorenulls=True).over(upto)
+    local = ranged.withColumns(parts)
+
+    ends = local.groupBy("_range", *group_cols).agg(F.max_by(F.struct(*parts), "_rank").alias("_end"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(
+        F.col("_range").alias("_in"), *[F.col(c).alias(f"_in_{c}") for c in group_cols],
+        F.sum("_end._rank").over(earlier).alias("_rank_before"),
+        *([F.sum("_end._sum").over(earlier).alias("_sum_before")] if value_col else []),
+        *([F.last("_end._fill", ignorenulls=True).over(earlier).alias("_fill_before")] if fill_col else []),
+    ).filter(F.col("_rank_before").isNotNull())
+    same = [local["_range"] == before["_in"]] + [local[c].eqNullSafe(before[f"_in_{c}"]) for c in group_cols]
+    out = local.join(F.broadcast(before), same, "left")  # at most one row per range
+
+    results = {rank_col: (F.col("_rank") + F.coalesce("_rank_before", F.lit(0))).cast("int")}
     if value_col:
-        out = out.withColumn(running_col, F.sum(F.coalesce(F.col(value_col).cast("double"), F.lit(0.0))).over(upto))
+        results[running_col] = F.col("_sum") + F.coalesce("_sum_before", F.lit(0))
     if fill_col:
-        out = out.withColumn(filled_col, F.last(fill_col, ignorenulls=True).over(upto))
-    return out
+        results[filled_col] = F.coalesce("_fill", "_fill_before")
+    return out.select(*df.columns, *[value.alias(name) for name, value in results.items()])
 
 
 def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index", start: int = 1,

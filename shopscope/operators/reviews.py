@@ -96,12 +96,19 @@ def review_word_counts(reviews: DataFrame, k: int = 50) -> DataFrame:
 
 
 def sample_reviews_by_sentiment(
-    reviews: DataFrame, fraction: float = 0.01, seed: int = 42, fractions: dict | None = None
+    reviews: DataFrame, row_key: list[str], fraction: float = 0.01, seed: int = 42, fractions: dict | None = None
 ) -> DataFrame:
-    """A repeatable Bernoulli sample of classified reviews, per positive flag."""
-    classified = classify_reviews(reviews).filter(F.col("positive_review").isNotNull())
-    strata = fractions or {0: fraction, 1: fraction}
-    return classified.sampleBy("positive_review", strata, seed)
+    """A repeatable Bernoulli sample of classified reviews, per positive flag.
+
+    ``row_key`` names columns that tell each row from all others, such as its file
+    and its place there. Rows are drawn by a hash of seed and key, so the same
+    seed and input give the same rows on any cluster.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chance = F.lit(None).cast("double")
+    for flag, share in (fractions or {0: fraction, 1: fraction}).items():
+        chance = F.when(keyword_flag("review_str") == flag, F.lit(float(share))).otherwise(chance)
+    return classify_reviews(reviews.filter(draw < chance))
 
 
 def review_entities(reviews: DataFrame) -> DataFrame:

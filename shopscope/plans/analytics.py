@@ -7,10 +7,11 @@ returns the result DataFrame; nothing is written except lineage checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopscope.operators import approx, logs, purchases, reviews, star
 from shopscope.session import checkpointed
-from shopscope.sources.tables import read_table
+from shopscope.sources.tables import read_table, spread_rows
 
 
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +54,10 @@ def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_reviews(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return reviews.sample_reviews_by_sentiment(_reviews(spark, root), fraction, seed)
+    rows = read_table(spark, root, "movie_review", spread=False).select(
+        "*", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.row_index").alias("row_index")
+    )
+    return reviews.sample_reviews_by_sentiment(spread_rows(rows), ["file_name", "row_index"], fraction, seed)
 
 
 def review_totals(spark: SparkSession, root: str) -> DataFrame:

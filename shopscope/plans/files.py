@@ -10,7 +10,6 @@ from shopscope.operators import archives as arc
 from shopscope.operators import purchases as purchase_ops
 from shopscope.session import checkpointed, work_path
 from shopscope.sources import deliveries
-from shopscope.sources.files import CSV_WRITE_OPTIONS
 from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path, tables_tag
 
 
@@ -86,36 +85,22 @@ def validate_sources_dataset(spark: SparkSession, root: str) -> DataFrame:
 # land_raw_files
 
 def land_raw_files(spark: SparkSession, archives: DataFrame, out_root: str) -> DataFrame:
-    """Unpack each archive and land its single CSV member under ``<out_root>/<dataset>/``.
+    """Unpack each archive and land its single CSV member below ``out_root``.
 
-    Each archive lands in its own ``batch=<archive name>`` folder, written with
-    dynamic partition overwrite, so rerunning replaces exactly the files of the
-    archives being landed. Returns the per-archive report (status and record
-    count); archives that cannot be landed appear there with their status.
+    A member lands unchanged, header first, in ``dataset=<name>/batch=<archive
+    name>``; all archives are written in one job. Rerunning replaces exactly the
+    files of the archives being landed. Returns the per-archive report (status and
+    record count); archives that cannot be landed appear there with their status.
     """
     unpacked = checkpointed(arc.unpack_archives(archives))
-    report = arc.land_report(unpacked)
-    landed = report.filter(F.col("status") == "landed")
-    # one row per (dataset, header) variant: metadata, bounded by the number of archives
-    variants = (
-        unpacked.filter(F.col("line").isNull() & (F.col("status") == "landed"))
-        .select("dataset", "header").distinct().collect()
+    lines = unpacked.filter(F.col("line").isNotNull() | (F.col("status") == "landed")).select(
+        "dataset", arc.archive_batch().alias("batch"), F.coalesce("line", F.lit(0)).alias("line"),
+        arc.csv_line(F.coalesce("fields", "header")).alias("value"),
     )
-    for v in variants:
-        header = list(v["header"])
-        paths = landed.filter(F.col("dataset") == v["dataset"]).select("path")
-        rows = (
-            unpacked.filter(F.col("line").isNotNull() & (F.col("dataset") == v["dataset"]))
-            .join(unpacked.filter(F.col("line").isNull() & (F.col("header") == F.lit(header))).select("path"), "path")
-            .join(paths, "path")
-            .select(
-                arc.archive_batch().alias("batch"),
-                *[F.try_element_at("fields", F.lit(i + 1)).alias(h) for i, h in enumerate(header)],
-            )
-        )
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .options(**CSV_WRITE_OPTIONS).partitionBy("batch").csv(f"{out_root}/{v['dataset']}"))
-    return report
+    # an archive lies in one partition, so its lines end up in one file, in order
+    (lines.sortWithinPartitions("dataset", "batch", "line").drop("line").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "batch").text(out_root))
+    return arc.land_report(unpacked)
 
 
 def land_raw_files_dataset(spark: SparkSession, root: str) -> DataFrame:

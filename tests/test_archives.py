@@ -56,13 +56,32 @@ def test_land_report_and_round_trip(spark, scratch):
     }
     back = (spark.read.options(header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false",
                                ignoreTrailingWhiteSpace="false")
-            .csv(os.path.join(scratch, "user_purchase")))
+            .csv(os.path.join(scratch, "dataset=user_purchase")))
     got = sorted(tuple("" if r[c] is None else r[c] for c in HEADER) for r in back.collect())
     assert got == sorted(tuple(x) for x in LINES)
     # landing again replaces, not duplicates
     land_raw_files(spark, _archives(spark), scratch)
     assert spark.read.options(header="true", multiLine="true", escape='"').csv(
-        os.path.join(scratch, "user_purchase")).count() == 3
+        os.path.join(scratch, "dataset=user_purchase")).count() == 3
+
+
+def test_odd_members_land_unchanged(spark, scratch):
+    # made-up members: one very long field, Latin-1 text, a header only, more fields than the header names
+    members = {"long": ("a,b\n" + "x" * 200_000 + ",1\n").encode(), "latin": "a,b\ncaf\u00e9,2\n".encode("latin-1"),
+               "empty": b"a,b\n", "wide": b"a,b\n1,2,3\n"}
+    rows = [(f"file:/land/x/{n}.zip", bytearray(_zip([("x.csv", text)]))) for n, text in members.items()]
+    report = land_raw_files(spark, spark.createDataFrame(rows, "path string, content binary"), scratch)
+    assert {(r.path.split("/")[-1], r.status, r.records) for r in report.collect()} == {
+        ("long.zip", "landed", 1), ("latin.zip", "landed", 1), ("empty.zip", "landed", 0), ("wide.zip", "landed", 1)}
+    csv.field_size_limit(2**62)
+    landed = {}
+    for name in members:
+        folder = os.path.join(scratch, "dataset=x", f"batch={name}")
+        [part] = [f for f in os.listdir(folder) if f.startswith("part-")]
+        with open(os.path.join(folder, part), encoding="utf-8", newline="") as f:
+            landed[name] = list(csv.reader(f))
+    assert landed == {"long": [["a", "b"], ["x" * 200_000, "1"]], "latin": [["a", "b"], ["caf\u00e9", "2"]],
+                      "empty": [["a", "b"]], "wide": [["a", "b"], ["1", "2", "3"]]}
 
 
 def test_scan_zip_purchases(spark):

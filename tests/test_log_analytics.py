@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from shopscope.functions.xml import LOG_FIELDS, extract_fields
-from shopscope.operators.reviews import classify_reviews
+from shopscope.operators.reviews import classify_reviews, sample_reviews_by_sentiment
 from shopscope.plans import analytics as A
 from shopscope.plans import streams as S
 
@@ -201,6 +201,14 @@ def test_sample_is_repeatable_and_within_bounds(spark, data_dir):
         assert abs(kept.get(flag, 0) - n * 0.05) <= 4 * (n * 0.05) ** 0.5
 
 
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.createDataFrame([("1", "a", "good" if i % 3 else "bad", i) for i in range(3000)],
+                                 "cid string, id_review string, review_str string, row_index int")
+    kept = [sorted(map(tuple, sample_reviews_by_sentiment(rows.repartition(n), ["row_index"], 0.1).collect()))
+            for n in (2, 4)]
+    assert kept[0] == kept[1] and 200 < len(kept[0]) < 400
+
+
 def test_stream_late_device_logs(spark, frames):
     root, reviews, good, chosen, per_review = frames
     want = {}
