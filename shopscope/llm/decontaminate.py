@@ -18,7 +18,6 @@ and an item without an id marks words but is not listed.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
