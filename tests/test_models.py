@@ -90,6 +90,17 @@ def test_segments_and_recommendations_cover_customers(spark, data_dir):
     assert max(r.rank for r in rows) <= 3
 
 
+def test_every_buyer_gets_as_many_recommendations_as_there_are_products(spark):
+    # made-up purchases: customer n buys the first n of 40 products
+    rows = [(n, f"p{i:02}", 1, f"{n}") for n in range(1, 41) for i in range(n)]
+    p = spark.createDataFrame(rows, "customer_id int, stock_code string, quantity int, invoice_number string")
+    got = {}
+    for r in models.product_recommendations(p, iterations=2).collect():
+        got.setdefault(r.customer_id, {})[r.rank] = r.stock_code
+    assert {n: len(set(x.values())) for n, x in got.items()} == {n: min(10, 40 - n) for n in range(1, 40)}
+    assert all(sorted(x) == list(range(1, len(x) + 1)) and min(x.values()) >= f"p{n:02}" for n, x in got.items())
+
+
 def test_topics_give_a_distribution_per_review(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     topics = models.review_topics(read_table(spark, root, "movie_review"), k=3, iterations=5, min_df=2.0)
