@@ -44,6 +44,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == want
 
 
+def test_every_text_of_a_review_id_counts(spark):
+    # made-up reviews on two subjects; "both" has a text on each, "sea" and "sky" one of them
+    sea, sky = [[f"{a}{b}" for b in "abcdefghijklmnopqrst"] for a in ("sea", "sky")]
+    rows = [(f"{i}", " ".join((sea, sky)[i % 2][k * i % 20] for k in range(1, 16))) for i in range(200)]
+    rows += [("both", " ".join(sea)), ("both", " ".join(sky)), ("sea", " ".join(sea)), ("sky", " ".join(sky[:-1]))]
+    df = spark.createDataFrame(rows, "id_review string, review_str string")
+    pairs = {(r.id_review_a, r.id_review_b): r.similarity for r in models.near_duplicate_reviews(df.filter("id_review > 'a'")).collect()}
+    assert pairs == {("both", "sea"): 1.0, ("both", "sky"): 0.95}
+    mix = {r.id_review: r.topic_mix for r in models.review_topics(df, k=2).collect()}
+    assert len(mix) == 203 and abs(mix["sea"][0] - mix["sky"][0]) > 0.5
+    assert abs(mix["both"][0] - (mix["sea"][0] + mix["sky"][0]) / 2) < 0.05
+
+
 def test_approx_distinct_within_bounds(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     p = accepted_purchases(read_table(spark, root, "user_purchase"))
