@@ -2,8 +2,10 @@
 
 import itertools
 import os
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators import approx, models
@@ -44,6 +46,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("block", [1024, 7])
+def test_no_near_duplicate_is_missed(spark, monkeypatch, block):
+    # made-up reviews: each text with up to five of its words left out, and few words in all
+    monkeypatch.setattr(models, "BLOCK_SETS", block)
+    chance = random.Random(5)
+    texts = []
+    for _ in range(30):
+        words = chance.sample([f"w{i}" for i in range(60)], chance.randint(1, 25))
+        texts += [words, *[chance.sample(words, max(1, len(words) - n)) for n in range(1, 6)]]
+    sets = {}
+    for i, words in enumerate(texts):
+        sets.setdefault(frozenset(words), f"{i:03}")
+    df = spark.createDataFrame([(i, " ".join(words)) for words, i in sets.items()], "id_review string, review_str string")
+    want = {(i, j): _jaccard(a, b) for (a, i), (b, j) in itertools.combinations(sets.items(), 2) if _jaccard(a, b) >= 0.8}
+    got = {(r.id_review_a, r.id_review_b): r.similarity for r in models.near_duplicate_reviews(df, 0.8).collect()}
+    assert len(want) > 100 and got == want
+
+
 def test_every_text_of_a_review_id_counts(spark):
     # made-up reviews on two subjects; "both" has a text on each, "sea" and "sky" one of them
     sea, sky = [[f"{a}{b}" for b in "abcdefghijklmnopqrst"] for a in ("sea", "sky")]
