@@ -136,12 +136,21 @@ def test_every_buyer_gets_as_many_recommendations_as_there_are_products(spark):
 
 def test_topics_give_a_distribution_per_review(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    topics = models.review_topics(read_table(spark, root, "movie_review"), k=3, iterations=5, min_df=2.0)
+    topics = models.review_topics(read_table(spark, root, "movie_review"), k=3, iterations=5)
     for r in topics.collect():
         assert len(r.topic_mix) == 3 and abs(sum(r.topic_mix) - 1.0) < 1e-6
         assert r.topic_mix[r.main_topic] == max(r.topic_mix)
 
 
+def test_rare_words_count_towards_topics(spark):
+    # made-up reviews: a common vocabulary, and one text whose words no other has
+    rows = [(f"{i}", " ".join(f"word{k * i % 20}" for k in range(1, 16))) for i in range(100)]
+    df = spark.createDataFrame([*rows, ("rare", "quagga okapi bongo")], "id_review string, review_str string")
+    found = {r.id_review: r for r in models.review_topics(df, k=2, top_terms=30).collect()}
+    assert len(found) == 101 and abs(sum(found["rare"].topic_mix) - 1) < 1e-6
+    assert set(found["rare"].topic_terms) == {"quagga", "okapi", "bongo", *(f"word{i}" for i in range(20))}
+
+
 def test_validate_sources_reports_missing(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     broken = os.path.join(scratch, "movie_review.parquet")
