@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_LABELS = 256
+from shopscope.llm.pairs import small_side
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -18,15 +18,15 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 def balanced_sample(labelled: DataFrame, label: str, most: int, by: str = "doc_id") -> DataFrame:
     """About ``most`` rows of ``labelled``, as many of each label as there are, by a hash of ``by``.
 
-    The bound holds for the fit only. Null labels are left out, and of more than
-    ``MOST_LABELS`` labels the rarest.
+    The bound holds for the fit only. Every label has at least one row, so with more
+    than ``most`` labels there are as many rows as labels. Null labels are left out.
     """
-    counts = labelled.groupBy(label).count().filter(F.col(label).isNotNull()).orderBy(F.desc("count"), label).limit(MOST_LABELS).collect()
-    chosen, spot = F.lit(False), F.xxhash64(F.lit(11), by)
-    for value, count in counts:
-        share = min(1.0, most / len(counts) / count)
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (spot <= min(2**63 - 1, int((share * 2 - 1) * 2**63))))
-    return labelled.filter(chosen)
+    spot = F.xxhash64(F.lit(11), by)
+    counts = small_side(labelled.filter(F.col(label).isNotNull()).groupBy(label).agg(
+        F.count(F.lit(1)).alias("_count"), F.min(spot).alias("_first")))
+    share = F.lit(most / max(1, counts.count())) / F.col("_count")
+    last = F.when(share >= 1, F.lit(2**63 - 1)).otherwise(((share * 2 - 1) * 2.0**63).cast("long"))
+    return labelled.join(counts, label).filter((spot <= last) | (spot == F.col("_first"))).select(*labelled.columns)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
