@@ -7,7 +7,8 @@ no payload. Archives are plain WARC/1.1 files.
 The reader checks each record's length and digest. Where a check fails, it looks
 for the next place with a valid record, or a valid gzip member that holds one,
 goes on from there, and reports the bytes between as a gap. One damaged record
-thus costs only itself.
+thus costs only itself. A gzip member may hold any number of records; each of them,
+and each gap between them, has the member's offset.
 
 A null page has an empty payload. Rows that repeat the smallest id of a payload are
 all responses; a null id counts as larger than others and comes back as null.
@@ -81,19 +82,22 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, date: str = "197
     keyed.mapInArrow(records, "value string").write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
 
 
+def _unpack(raw: bytes, at: int) -> tuple[bytes, int] | None:
+    """Content and end of the gzip member at ``at``, or nothing if it is damaged."""
+    member, fed, parts = zlib.decompressobj(31), at, []
+    try:
+        while not member.eof and fed < len(raw):
+            parts.append(member.decompress(raw[fed: fed + 65536]))
+            fed = min(fed + 65536, len(raw))
+    except zlib.error:
+        return None
+    return (b"".join(parts), fed - len(member.unused_data)) if member.eof else None
+
+
 def parse_record(raw: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
-    """Headers, block and end of the record at ``at``, or nothing if a check fails."""
+    """Headers, block and end of the plain record at ``at``, or nothing if a check fails."""
     if raw.startswith(_GZIP, at):
-        member, fed = zlib.decompressobj(31), at
-        parts = []
-        try:
-            while not member.eof and fed < len(raw):
-                parts.append(member.decompress(raw[fed: fed + 65536]))
-                fed = min(fed + 65536, len(raw))
-        except zlib.error:
-            return None
-        found = parse_record(b"".join(parts), 0) if member.eof and not parts[0].startswith(_GZIP) else None
-        return found and (found[0], found[1], fed - len(member.unused_data))
+        return None
     head = raw.find(b"\r\n\r\n", at)
     if head < 0 or not _NEXT.match(raw, at):
         return None
@@ -109,16 +113,29 @@ def parse_record(raw: bytes, at: int) -> tuple[dict[str, str], bytes, int] | Non
     return headers, block, end + 4 if raw.startswith(b"\r\n\r\n", end) else end
 
 
-def salvage(raw: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
-    """``(start, end, headers, block)`` of each valid record; gaps have no headers."""
+def salvage(raw: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
+    """``(start, end, headers, block)`` of each valid record; gaps have no headers.
+
+    What lies in a gzip member starts and ends with the member, but a gap in it ends
+    as many bytes after the member's start as it has when unpacked. Members are
+    looked for if ``packed``, and not within members.
+    """
     at = gap = 0
     while at < len(raw):
-        found = parse_record(raw, at)
+        found, end = [], at
+        if packed and raw.startswith(_GZIP, at):
+            content, end = _unpack(raw, at) or (b"", at)
+            found = [(at, end if headers else at + stop - start, headers, block)
+                     for start, stop, headers, block in salvage(content, packed=False)]
+            # a member without a valid record is no part of an archive
+            found = found if any(headers for _, _, headers, _ in found) else []
+        elif record := parse_record(raw, at):
+            headers, block, end = record
+            found = [(at, end, headers, block)]
         if found:
             if gap < at:
                 yield gap, at, None, b""
-            headers, block, end = found
-            yield at, end, headers, block
+            yield from found
             at = gap = end
         else:
             following = _NEXT.search(raw, at + 1)
