@@ -1,56 +1,82 @@
-"""Typing raw purchase text into the declared purchase-table types.
-
-Every raw value is trimmed of outer spaces and empty text becomes NULL. A line
-is accepted when each non-NULL value converts to its declared type:
-
-==============  ==================  ==============================================
-column          declared type       rule
-==============  ==================  ==============================================
-invoice_number  varchar(10)         at most 10 characters
-stock_code      varchar(20)         at most 20 characters
-detail          varchar(1000)       at most 1000 characters
-quantity        int                 optionally signed integer that fits int
-invoice_date    timestamp           ``M/D/YYYY H:MM`` (one or two digit month,
-                                    day and hour), a real calendar time
-unit_price      numeric(8,3)        plain decimal, rounded half up to 3 places,
-                                    absolute value below 100000
-customer_id     int                 decimal with zero fraction that fits int
-                                    (``1000019.0`` gives 1000019)
-country         varchar(20)         at most 20 characters
-==============  ==================  ==============================================
-
-Rejected lines carry the first failing column, in the column order above.
-All checks are built-in expressions, evaluated in one projection.
+"""Typing raw text columns by a declaration of names, types and formats.
+
+A table is declared as a list of ``Field``; ``conform`` turns raw rows into typed
+ones and names the first column that does not convert. Every raw value is trimmed
+of outer spaces and empty text becomes NULL, unless a field is ``verbatim``. A row
+is accepted when each non-NULL value converts:
+
+=================  ==============================================================
+type               accepted text
+=================  ==============================================================
+string             any
+varchar(n)         at most n characters
+int, bigint        a whole number in range: with a sign if ``signed``, with a
+                   fraction of zeros if ``zero_fraction`` (``1000019.0``)
+decimal(p,s)       a plain decimal, rounded half up once to s places, that fits
+date, timestamp    text in one of ``formats`` that is a real calendar day and
+                   time. ``M`` stands for one or two digits, ``MM`` for exactly
+                   two; a date takes only the day of a format with a time
+=================  ==============================================================
+
+All checks are built-in expressions, evaluated in one pass over the rows.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-PURCHASE_COLUMNS = ["invoice_number", "stock_code", "detail", "quantity", "invoice_date",
-                    "unit_price", "customer_id", "country"]
-
-PURCHASE_SCHEMA = T.StructType([
-    T.StructField("invoice_number", T.VarcharType(10)),
-    T.StructField("stock_code", T.VarcharType(20)),
-    T.StructField("detail", T.VarcharType(1000)),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("invoice_date", T.TimestampNTZType()),
-    T.StructField("unit_price", T.DecimalType(8, 3)),
-    T.StructField("customer_id", T.IntegerType()),
-    T.StructField("country", T.VarcharType(20)),
-])
 
-MAX_LENGTH = {"invoice_number": 10, "stock_code": 20, "detail": 1000, "country": 20}
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-# a plain decimal whose digits fit decimal(18,10) exactly: the fast, long-backed path
-_SHORT_DECIMAL = r"^[+-]?[0-9]{0,8}(\.[0-9]{0,10})?\z"
-_ZERO_FRACTION = r"^[+-]?([0-9]+(\.0*)?|\.0+)\z"
-_INVOICE_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+@dataclass(frozen=True)
+class Field:
+    """A typed column: its name, its SQL type, and how the raw text is written."""
+
+    name: str
+    type: str
+    source: str | None = None  # the raw column, if it has another name
+    formats: tuple[str, ...] = ()
+    signed: bool = True
+    zero_fraction: bool = False
+    verbatim: bool = False
+
+    @property
+    def raw(self) -> str:
+        return self.source or self.name
+
+
+PURCHASES = (
+    Field("invoice_number", "varchar(10)"),
+    Field("stock_code", "varchar(20)"),
+    Field("detail", "varchar(1000)"),
+    Field("quantity", "int"),
+    Field("invoice_date", "timestamp_ntz", formats=("M/d/yyyy H:mm",)),
+    Field("unit_price", "decimal(8,3)"),
+    Field("customer_id", "int", zero_fraction=True),
+    Field("country", "varchar(20)"),
+)
+
+REVIEWS = (
+    Field("customer_id", "int", source="cid", zero_fraction=True),
+    Field("id_review", "bigint", signed=False),
+    Field("review_str", "string", verbatim=True),
+)
+
+ACTIVITY_LOGS = (
+    Field("id_review", "bigint", signed=False),
+    Field("log_date", "date", source="logDate",
+          formats=("yyyy-MM-dd", "yyyy/MM/dd", "MM-dd-yyyy", "yyyy-MM-dd'T'HH:mm:ss")),
+    Field("device", "string"),
+    Field("location", "string"),
+    Field("os", "string"),
+    Field("ip_address", "string", source="ipAddress"),
+    Field("phone_number", "string", source="phoneNumber"),
+)
+
+PURCHASE_COLUMNS = [f.name for f in PURCHASES]
 
 
 def clean_text(c: Column | str) -> Column:
@@ -59,61 +85,77 @@ def clean_text(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
-def parse_quantity(s: Column) -> Column:
-    return F.when(s.rlike(_INTEGER), s.try_cast("int"))
+def parse_whole(s: Column, field: Field) -> Column:
+    sign = "[+-]?" if field.signed else ""
+    if not field.zero_fraction:
+        return F.when(s.rlike(rf"^{sign}[0-9]+\z"), s.try_cast(field.type))
+    whole = F.regexp_replace(s, r"\.0*$", "")
+    value = F.when(whole.isin("", "+", "-"), F.lit(0).cast(field.type)).otherwise(whole.try_cast(field.type))
+    return F.when(s.rlike(rf"^{sign}([0-9]+(\.0*)?|\.0+)\z"), value)
 
 
-def parse_invoice_date(s: Column) -> Column:
-    # try_to_timestamp checks form and calendar; the value itself is parsed as a
-    # time-zone-free timestamp, so it never depends on the session time zone.
-    fmt = "M/d/yyyy H:mm"
-    ok = s.rlike(_INVOICE_DATE) & F.try_to_timestamp(s, F.lit(fmt)).isNotNull()
-    return F.when(ok, F.to_timestamp_ntz(s, F.lit(fmt)))
+def parse_decimal(s: Column, field: Field) -> Column:
+    """Only the first digit that falls away decides how a number is rounded half up, so
+    the digits after it are cut, and the number is rounded once."""
+    precision, scale = map(int, re.findall(r"\d+", field.type))
+    short = rf"^[+-]?[0-9]{{0,{17 - scale}}}(\.[0-9]{{0,{scale + 1}}})?\z"  # fits a long
+    cut = F.regexp_replace(s, rf"(\.[0-9]{{{scale + 1}}})[0-9]+\z", "$1")
+    value = F.when(s.rlike(short), F.round(s.try_cast(f"decimal(18,{scale + 1})"), scale)).otherwise(
+        F.round(cut.try_cast(f"decimal(38,{scale + 1})"), scale))
+    plain = s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
+    return F.when(plain & (F.abs(value) < 10 ** (precision - scale)), value.cast(field.type))
 
 
-def parse_unit_price(s: Column) -> Column:
-    # Values that fit decimal(18,10) take the compact path; longer digit strings are
-    # typed exactly at decimal(38,20). Either way the rounding is half up to 3 places.
-    exact = F.when(s.rlike(_SHORT_DECIMAL), F.round(s.try_cast("decimal(18,10)"), 3)).otherwise(
-        F.round(s.try_cast("decimal(38,20)"), 3).cast("decimal(28,3)")
-    )
-    return F.when(s.rlike(_PLAIN_DECIMAL) & (F.abs(exact) < 100000), exact.cast("decimal(8,3)"))
+def format_pattern(layout: str) -> str:
+    """The texts that a date format stands for, by their digits: ``d/MM`` is ``[0-9]{1,2}/[0-9]{2}``."""
+    def digits(found: re.Match) -> str:
+        if found[1] is not None:
+            return re.escape(found[1])
+        return "[0-9]{1,2}" if len(found[0]) == 1 else f"[0-9]{{{len(found[0])}}}"
 
+    return "^" + re.sub(r"'([^']*)'|([A-Za-z])\2*", digits, layout) + r"\z"
 
-def parse_customer_id(s: Column) -> Column:
-    whole = F.regexp_replace(s, r"\.0*$", "")
-    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
-    return F.when(s.rlike(_ZERO_FRACTION), value)
 
+def parse_moment(s: Column, field: Field) -> Column:
+    """The time read by the first format that fits.
+
+    ``try_to_timestamp`` checks the calendar; the value itself is parsed as a
+    time-zone-free timestamp, so it never depends on the session time zone.
+    """
+    read = [F.when(s.rlike(format_pattern(layout)) & F.try_to_timestamp(s, F.lit(layout)).isNotNull(),
+                   F.to_timestamp_ntz(s, F.lit(layout))) for layout in field.formats]
+    return F.coalesce(*read).cast(field.type)
+
+
+def parse(s: Column, field: Field) -> Column:
+    if field.type in ("int", "bigint"):
+        return parse_whole(s, field)
+    if field.type.startswith("decimal"):
+        return parse_decimal(s, field)
+    if field.formats:
+        return parse_moment(s, field)
+    if field.type.startswith("varchar"):
+        return F.when(F.length(s) <= int(field.type[8:-1]), s)
+    return s
 
-def typed_purchase_columns(df: DataFrame) -> DataFrame:
-    """Add ``t_<column>`` typed values and ``reason`` (NULL when the line is accepted).
+
+def conform(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add ``t_<column>`` typed values and ``reason``: the first raw column that fails, NULL if the row is accepted.
 
     Three stacked projections: trimmed text, typed values, then the reason.
     Each level reads the level below as columns it references several times, so
     Catalyst keeps the levels apart and every trim and parse runs once per row.
     """
-    trimmed = df.withColumns({f"s_{n}": clean_text(n) for n in PURCHASE_COLUMNS})
-    s = {n: F.col(f"s_{n}") for n in PURCHASE_COLUMNS}
-    typed = trimmed.withColumns({
-        "t_invoice_number": s["invoice_number"],
-        "t_stock_code": s["stock_code"],
-        "t_detail": s["detail"],
-        "t_quantity": parse_quantity(s["quantity"]),
-        "t_invoice_date": parse_invoice_date(s["invoice_date"]),
-        "t_unit_price": parse_unit_price(s["unit_price"]),
-        "t_customer_id": parse_customer_id(s["customer_id"]),
-        "t_country": s["country"],
-    })
-    failures = []
-    for name in PURCHASE_COLUMNS:
-        if name in MAX_LENGTH:
-            bad = s[name].isNotNull() & (F.length(s[name]) > MAX_LENGTH[name])
-        else:
-            bad = s[name].isNotNull() & F.col(f"t_{name}").isNull()
-        failures.append(F.when(bad, F.lit(name)))
+    trimmed = raw.withColumns({f"s_{f.name}": F.col(f.raw) if f.verbatim else clean_text(f.raw) for f in fields})
+    typed = trimmed.withColumns({f"t_{f.name}": parse(F.col(f"s_{f.name}"), f) for f in fields})
+    failures = [F.when(F.col(f"s_{f.name}").isNotNull() & F.col(f"t_{f.name}").isNull(), F.lit(f.raw)) for f in fields]
     reason = F.get(F.array_compact(F.array(*failures)), 0)
-    return typed.withColumn("reason", reason).drop(*[f"s_{n}" for n in PURCHASE_COLUMNS])
+    return typed.withColumn("reason", reason).drop(*[f"s_{f.name}" for f in fields])
+
+
+def typed_columns(fields: Sequence[Field]) -> list[Column]:
+    """The typed values of a conformed row under their own names."""
+    return [F.col(f"t_{f.name}").alias(f.name) for f in fields]
 
 
 def keep_rows(condition: Column, columns: list[Column]) -> Column:

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopscope.functions.conform import PURCHASE_COLUMNS, keep_rows, typed_purchase_columns
+from shopscope.functions.conform import PURCHASE_COLUMNS, PURCHASES, conform, keep_rows, typed_columns
 from shopscope.operators.ranking import global_index, rank_within_groups, top_k_per_group
 from shopscope.session import checkpointed
 
@@ -33,7 +33,7 @@ def _cancelled() -> Column:
 
 def conform_purchases(raw: DataFrame) -> DataFrame:
     """Raw lines with typed values ``t_*`` and a rejection ``reason`` (NULL if accepted)."""
-    return typed_purchase_columns(raw)
+    return conform(raw, PURCHASES)
 
 
 def accepted_purchases(raw: DataFrame, with_file_name: bool = False) -> DataFrame:
@@ -42,7 +42,7 @@ def accepted_purchases(raw: DataFrame, with_file_name: bool = False) -> DataFram
 
 
 def accepted_lines(conformed: DataFrame, with_file_name: bool = False) -> DataFrame:
-    cols = [F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS]
+    cols = typed_columns(PURCHASES)
     if with_file_name:
         cols = [F.col("file_name")] + cols
     return conformed.select(keep_rows(F.col("reason").isNull(), cols))

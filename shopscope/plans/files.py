@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.functions.conform import PURCHASE_COLUMNS
+from shopscope.functions.conform import PURCHASE_COLUMNS, PURCHASES, typed_columns
 from shopscope.operators import archives as arc
 from shopscope.operators import purchases as purchase_ops
 from shopscope.session import checkpointed, work_path
@@ -140,7 +140,7 @@ def upsert_purchase_files(spark: SparkSession, raw: DataFrame, table_root: str)
         tagged = raw.join(pending.select("file_name", F.col("fingerprint").alias("delivery")), "file_name")
         conformed = checkpointed(purchase_ops.conform_purchases(tagged))
         accepted = conformed.filter(F.col("reason").isNull()).select(
-            *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "file_name", "delivery"
+            *typed_columns(PURCHASES), "file_name", "delivery"
         )
         rejected = conformed.filter(F.col("reason").isNotNull()).select(
             *purchase_ops.RAW_COLUMNS, "reason", "delivery"

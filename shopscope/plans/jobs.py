@@ -12,18 +12,20 @@ return the written result read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.functions.conform import PURCHASE_COLUMNS, PURCHASE_SCHEMA
+from shopscope.functions.conform import ACTIVITY_LOGS, PURCHASES, REVIEWS, Field, conform, typed_columns
 from shopscope.functions.xml import LOG_FIELDS
 from shopscope.operators import logs as log_ops
 from shopscope.operators import purchases as purchase_ops
 from shopscope.operators import reviews as review_ops
 from shopscope.operators import star
 from shopscope.session import checkpointed, work_path
+from shopscope.sources.database import create_table, table_replace
 from shopscope.sources.files import csv_scan, parquet_sink
 from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path, tables_tag
 
@@ -103,7 +105,7 @@ def build_star_schema(
     return written
 
 
-# purchase load
+# typed loads
 
 def validate_source(df: DataFrame, name: str, columns: list[str] | None = None) -> None:
     """Raise before any write when a source is empty or lacks expected columns."""
@@ -115,41 +117,28 @@ def validate_source(df: DataFrame, name: str, columns: list[str] | None = None)
         raise SourceCheckError(f"{name} is empty")
 
 
-def create_purchase_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the typed purchases table unless it exists (Parquet, declared types)."""
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PURCHASE_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
-
-
-def ingest_purchases_job(
-    spark: SparkSession, raw: DataFrame, table: str, table_location: str, quarantine_path: str
+def load_table(
+    spark: SparkSession, raw: DataFrame, fields: Sequence[Field], table: str, table_location: str, quarantine_path: str
 ) -> DataFrame:
-    """Validate, type and load purchase lines into ``table``; quarantine the rest.
+    """Type the rows of any source by its declaration and load them into ``table``; quarantine the rest.
 
-    Steps: check the source (present, not empty, eight columns); create the
-    table if absent; replace its contents with the accepted lines; replace the
-    quarantine with rejected lines and their reason; verify that loaded plus
-    rejected equals the source count. The conformed lines are checkpointed once
-    so the source is typed a single time for both outputs and the counts.
+    Steps: check the source (not empty, all declared columns); create the table if
+    absent; replace its contents with the accepted rows; replace the quarantine with
+    the rejected rows, unchanged, and their first failing column; verify that loaded
+    plus rejected equals the source count. The source is typed once, into a
+    checkpoint that holds accepted rows typed and only rejected ones as they came.
     """
-    validate_source(raw, "user_purchase", PURCHASE_COLUMNS)
-    create_purchase_table(spark, table, table_location)
-    conformed = checkpointed(purchase_ops.conform_purchases(raw))
-    accepted = conformed.filter(F.col("reason").isNull()).select(
-        *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS]
-    )
-    accepted.write.insertInto(table, overwrite=True)
-    rejected = conformed.filter(F.col("reason").isNotNull()).select(*purchase_ops.RAW_COLUMNS, "reason")
-    parquet_sink(rejected, quarantine_path)
-    counts = conformed.agg(
-        F.count(F.lit(1)).alias("source"), F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted")
-    ).first()
-    loaded = spark.table(table).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
-    if loaded != counts["accepted"] or loaded + quarantined != counts["source"]:
-        raise RuntimeError(
-            f"load check failed: source {counts['source']}, loaded {loaded}, rejected {quarantined}"
-        )
+    validate_source(raw, table, [f.raw for f in fields])
+    create_table(spark, table, ", ".join(f"`{f.name}` {f.type}" for f in fields), table_location)
+    accepted = F.col("reason").isNull()
+    rows = checkpointed(conform(raw, fields).select(
+        F.when(accepted, F.struct(*typed_columns(fields))).alias("loaded"),
+        F.when(~accepted, F.struct(*raw.columns, "reason")).alias("rejected")))
+    table_replace(rows.filter("loaded IS NOT NULL").select("loaded.*"), table)
+    parquet_sink(rows.filter("rejected IS NOT NULL").select("rejected.*"), quarantine_path)
+    source, loaded, rejected = rows.count(), spark.table(table).count(), spark.read.parquet(quarantine_path).count()
+    if loaded + rejected != source:
+        raise RuntimeError(f"load check failed: source {source}, loaded {loaded}, rejected {rejected}")
     return spark.table(table)
 
 
@@ -181,22 +170,26 @@ def fact_movie_analytics_dataset(spark: SparkSession, root: str) -> DataFrame:
     return star_schema_dataset(spark, root)["fact_movie_analytics"]
 
 
-def ingest_purchases_dataset(spark: SparkSession, root: str) -> DataFrame:
+def _load_dataset(spark: SparkSession, root: str, source: str, name: str, fields: Sequence[Field], read) -> DataFrame:
     from shopscope.plans.files import require_sources, validate_sources
 
-    # no load starts unless the purchase source is present, filled and complete
-    require_sources(validate_sources(spark, {"user_purchase": table_path(root, "user_purchase")}))
-    tag = tables_tag(spark, root, "user_purchase")
-    base = work_path(spark, "purchases", tag)
-    table = f"purchases_{tag}"
-    return ingest_purchases_job(
-        spark, read_table(spark, root, "user_purchase"), table, base + "/table", base + "/quarantine"
-    )
+    # no load starts unless the source is present, filled and complete
+    require_sources(validate_sources(spark, {source: table_path(root, source)}))
+    tag = tables_tag(spark, root, source)
+    base = work_path(spark, name, tag)
+    return load_table(spark, read(read_table(spark, root, source)), fields, f"{name}_{tag}", base + "/table", base + "/quarantine")
+
+
+def ingest_purchases_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Typed purchase lines, in a table of their own."""
+    return _load_dataset(spark, root, "user_purchase", "purchases", PURCHASES, lambda raw: raw)
+
+
+def ingest_reviews_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Typed reviews, in a table of their own."""
+    return _load_dataset(spark, root, "movie_review", "reviews", REVIEWS, lambda raw: raw)
 
 
-def raw_table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    try:
-        spark.read.parquet(table_path(root, name)).schema
-        return True
-    except Exception:
-        return False
+def ingest_activity_logs_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Typed activity logs, in a table of their own; logs that cannot be parsed are set aside by the parse job."""
+    return _load_dataset(spark, root, "log_reviews", "activity_logs", ACTIVITY_LOGS, log_ops.parse_review_logs)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` a Parquet table with the declared column types.
+def create_table(spark: SparkSession, name: str, schema: T.StructType | str, location: str | None = None) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` a Parquet table with the declared column types
+    (a struct type, or column definitions as text).
 
     ``varchar(n)`` columns keep their length limit, which Spark enforces on insert.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    cols = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{where}")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopscope.functions.conform import PURCHASE_COLUMNS
+from shopscope.functions.conform import PURCHASES, typed_columns
 from shopscope.functions.dates import strict_iso_date
 from shopscope.functions.xml import LOG_FIELDS
 from shopscope.operators import logs as log_ops
@@ -149,7 +149,7 @@ def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_
         conformed = purchase_ops.conform_purchases(batch).cache()
         try:
             accepted = conformed.filter(F.col("reason").isNull()).select(
-                "file_name", *[F.col(f"t_{c}").alias(c) for c in PURCHASE_COLUMNS], "delivery"
+                "file_name", *typed_columns(PURCHASES), "delivery"
             )
             write_batch(accepted, table_path, batch_id)
             write_batch(conformed.filter(F.col("reason").isNotNull()).select(
