@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import approx, logs, purchases, reviews, star
+from shopscope.operators import approx, logs, purchases, returns, reviews, star
 from shopscope.session import checkpointed
 from shopscope.sources.tables import read_table, spread_rows
 
@@ -160,6 +160,10 @@ def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
     return purchases.product_return_rates(_purchases(spark, root))
 
 
+def matched_returns(spark: SparkSession, root: str) -> DataFrame:
+    return returns.match_returns(_purchases(spark, root))
+
+
 def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     return purchases.hourly_sales_profile(_purchases(spark, root))
 

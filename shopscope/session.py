@@ -73,7 +73,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 # Version of the layout of written state; part of every state path, so state
 # written by an older layout is never merged with a newer one.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def source_tag(*paths: str, spark: SparkSession | None = None) -> str:

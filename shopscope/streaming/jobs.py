@@ -129,34 +129,39 @@ def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_
     """Load purchase files as they arrive, and keep daily revenue per country.
 
     A daily file (``file_name``) may come in several part files. Parts in one
-    folder belong to one delivery and add up; the same daily file in another
-    folder is a new delivery, which replaces the earlier one. Each batch stores
-    its accepted lines, rejected lines and revenue sums with their delivery, and
-    notes in ``<table_path>_deliveries`` when each delivery's parts were written.
-    ``current_lines`` and ``daily_revenue`` read the newest delivery of each file.
+    folder belong to one delivery and add up, but a part that holds the very lines
+    of another one is that part delivered again and counts once; the same daily file
+    in another folder is a new delivery, which replaces the earlier one. Each batch
+    stores its accepted lines, rejected lines and revenue sums with their delivery
+    and part, and notes in ``<table_path>_deliveries`` when each part was written
+    and the sum of its lines' hashes. ``current_lines`` and ``daily_revenue`` read the
+    newest delivery of each file.
 
     ``stream`` must come straight from a file source, which knows where each row lies.
     """
     source = stream.select(
         "*",
         F.regexp_replace("_metadata.file_path", "[^/]*$", "").alias("delivery"),
+        F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_modification_time").alias("written_at"),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy("file_name", "delivery").agg(F.min("written_at").alias("written_at"))
+        parts = batch.groupBy("file_name", "delivery", "part").agg(
+            F.min("written_at").alias("written_at"), F.count(F.lit(1)).alias("lines"),
+            F.sum(F.xxhash64(*purchase_ops.RAW_COLUMNS).cast("decimal(38,0)")).alias("hashes"))
         write_batch(parts, f"{table_path}_deliveries", batch_id)
         conformed = purchase_ops.conform_purchases(batch).cache()
         try:
             accepted = conformed.filter(F.col("reason").isNull()).select(
-                "file_name", *typed_columns(PURCHASES), "delivery"
+                "file_name", *typed_columns(PURCHASES), "delivery", "part"
             )
             write_batch(accepted, table_path, batch_id)
             write_batch(conformed.filter(F.col("reason").isNotNull()).select(
-                *purchase_ops.RAW_COLUMNS, "reason", "delivery"
+                *purchase_ops.RAW_COLUMNS, "reason", "delivery", "part"
             ), quarantine_path, batch_id)
             if revenue_path is not None:
-                write_batch(purchase_ops.daily_revenue(accepted, "file_name", "delivery"), revenue_path, batch_id)
+                write_batch(purchase_ops.daily_revenue(accepted, "file_name", "delivery", "part"), revenue_path, batch_id)
         finally:
             conformed.unpersist()
 
@@ -166,13 +171,16 @@ def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_
 def current_lines(spark: SparkSession, path: str, table_path: str) -> DataFrame:
     """Rows of ``path`` (lines, rejects or revenue sums) that belong to the newest delivery of their file.
 
-    The newest delivery is the one whose first part was written last.
+    The newest delivery is the one whose first part was written last. Of its parts
+    with the same lines, one counts.
     """
-    begun = read_batches(spark, f"{table_path}_deliveries").groupBy("file_name", "delivery").agg(
-        F.min("written_at").alias("written_at")
-    )
+    parts = read_batches(spark, f"{table_path}_deliveries")
+    begun = parts.groupBy("file_name", "delivery").agg(F.min("written_at").alias("written_at"))
     newest = begun.groupBy("file_name").agg(F.max_by("delivery", F.struct("written_at", "delivery")).alias("delivery"))
-    return semi_join(read_batches(spark, path), newest, ["file_name", "delivery"]).drop("delivery")
+    whole = parts.groupBy("delivery", "part").agg(F.sum("lines").alias("lines"), F.sum("hashes").alias("hashes"))
+    different = whole.groupBy("delivery", "lines", "hashes").agg(F.min("part").alias("part"))
+    rows = semi_join(read_batches(spark, path), newest, ["file_name", "delivery"])
+    return semi_join(rows, different, ["part"]).drop("delivery", "part")
 
 
 def daily_revenue(spark: SparkSession, revenue_path: str, table_path: str) -> DataFrame:

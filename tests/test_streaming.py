@@ -54,6 +54,10 @@ def test_ingest_stream_keeps_one_copy_of_redelivered_file(spark, scratch):
     df.limit(1).coalesce(1).write.mode("append").parquet(os.path.join(src, "d2"))
     run()
     assert lines().count() == 3
+    # a part delivered again into the same folder changes nothing
+    df.coalesce(1).write.mode("append").parquet(os.path.join(src, "d2"))
+    run()
+    assert lines().count() == 3 and jobs.daily_revenue(spark, revenue, table).collect()[0].lines == 3
     # a delivery whose only line is rejected leaves none
     bad = df.limit(1).withColumn("quantity", F.lit("two"))
     bad.coalesce(1).write.parquet(os.path.join(src, "d3"))
