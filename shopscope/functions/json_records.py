@@ -10,6 +10,7 @@ Spark does the reading, grouping and writing.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -54,46 +55,109 @@ def flatten_record(record: dict, sep: str = "_") -> dict:
     ``KeyCollision`` when two paths give the same key.
     """
     flat: dict = {}
-
-    def walk(value, prefix):
-        if isinstance(value, dict) and value:
-            for k, v in value.items():
-                walk(v, f"{prefix}{sep}{k}" if prefix is not None else str(k))
-        elif isinstance(value, list) and value:
-            for i, v in enumerate(value):
-                walk(v, f"{prefix}{sep}{i}" if prefix is not None else str(i))
+    left = list(record.items())[::-1]  # a list instead of recursion: records may be nested deeply
+    while left:
+        path, value = left.pop()
+        if value and isinstance(value, (dict, list)):
+            inner = value.items() if isinstance(value, dict) else enumerate(value)
+            left += [(f"{path}{sep}{k}", v) for k, v in inner][::-1]
+        elif path in flat:
+            raise KeyCollision(path)
         else:
-            if prefix in flat:
-                raise KeyCollision(prefix)
-            flat[prefix] = value
-
-    for key, value in record.items():
-        walk(value, key)
+            flat[path] = value
     return flat
 
 
-def _dumps(obj) -> str:
-    return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
+class Written(str):
+    """JSON text that is kept as it was written, such as a number of any length."""
 
 
-def transform_record(text: str | None, kind: str | None, prune: bool, flatten: bool) -> str | None:
-    """JSON text in, JSON text out; NULL for text that is not an object or that collides."""
-    if text is None:
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _decoder() -> json.JSONDecoder:
+    """Made where it is needed: it cannot be sent to executors."""
+    return json.JSONDecoder(parse_int=Written, parse_float=Written, parse_constant=_no_constant)
+
+
+SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def json_parts(text: str) -> list[tuple[str | None, Written]] | None:
+    """Elements of a JSON array, or members of an object with their keys, as they are written.
+
+    None for any other text, and for text nested more than some ten thousand deep.
+    """
+    skip, read = lambda at: SPACE.match(text, at).end(), _decoder().raw_decode
+    at = skip(0)
+    close = {"[": "]", "{": "}"}.get(text[at: at + 1])
+    if close is None:
         return None
+    parts, at = [], skip(at + 1)
+    more = text[at: at + 1] != close
     try:
-        obj = json.loads(text)
-    except ValueError:
+        while more:
+            key = None
+            if close == "}":
+                key, at = read(text, at)
+                at = skip(at)
+                if not isinstance(key, str) or isinstance(key, Written) or text[at: at + 1] != ":":
+                    return None
+                at = skip(at + 1)
+            _, end = read(text, at)
+            parts.append((key, Written(text[at:end])))
+            at = skip(end)
+            more = text[at: at + 1] == ","
+            at = skip(at + 1) if more else at
+    except (ValueError, RecursionError):
         return None
-    if not isinstance(obj, dict):
+    return parts if text[at: at + 1] == close and skip(at + 1) == len(text) else None
+
+
+def _members(text: str) -> dict | None:
+    parts = json_parts(text) if text.lstrip(" \t\n\r").startswith("{") else None
+    return None if parts is None else {k: None if v == "null" else v for k, v in parts}
+
+
+def _to_text(record: dict) -> str:
+    return "{" + ",".join(f"{json.dumps(k)}:{v if isinstance(v, Written) else json.dumps(v)}" for k, v in record.items()) + "}"
+
+
+def transform_record(text: str | None, kind: str | None, prune: bool, flatten: bool) -> str | None:
+    """JSON text in, JSON text out; NULL for text that is not an object or that collides.
+
+    Numbers keep their spelling, and text outside ASCII is written as escapes, so
+    that half of a surrogate pair passes unharmed.
+    """
+    record = None if text is None else _members(text)
+    if record is None:
         return None
+    if flatten:
+        record = _decoder().decode(text)
+    elif prune:
+        for parent in PRUNE_RULES.get(kind or "", {}):
+            if record.get(parent) is not None:
+                record[parent] = _members(record[parent]) or record[parent]
     if prune:
-        obj = prune_record(obj, kind or "")
+        record = prune_record(record, kind or "")
     if flatten:
         try:
-            obj = flatten_record(obj)
+            record = flatten_record(record)
         except KeyCollision:
             return None
-    return _dumps(obj)
+    return _to_text(record)
+
+
+def array_elements(body: Column | str) -> Column:
+    """The elements of a JSON array as texts, unchanged; NULL for text that is no array."""
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def elements(texts: pd.Series) -> pd.Series:
+        arrays = [json_parts(t) if t is not None and t.lstrip(" \t\n\r").startswith("[") else None for t in texts]
+        return pd.Series([None if a is None else [e for _, e in a] for a in arrays], dtype=object)
+
+    return elements(body)
 
 
 def reshape_records(record: Column | str, kind: Column | str, prune: bool, flatten: bool) -> Column:

@@ -8,7 +8,7 @@ has status 200 and the last page holds fewer records than were asked for.
 Fetch boundaries are found on a light projection of the pages (no bodies), so
 the window that walks a resource's requests in time order carries a few
 columns per page; bodies are joined back only for the pages that are kept and
-exploded into records with Spark's JSON reader.
+cut into records.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopscope.functions.json_records import reshape_records
+from shopscope.functions.json_records import array_elements, reshape_records
 from shopscope.operators.ranking import rank_within_groups
 
 RESOURCE = ["kind", "org", "repo"]
@@ -45,7 +45,7 @@ def page_fetches(pages: DataFrame) -> DataFrame:
     """
     meta = pages.select(
         *RESOURCE, "page", "per_page", "fetched_at", "status",
-        F.when(F.col("status") == 200, F.json_array_length("body")).alias("n_records"),
+        F.when(F.col("status") == 200, F.size(array_elements("body"))).alias("n_records"),
         F.when(F.col("page") == 1, F.col("fetched_at")).alias("_start"),
     )
     filled = rank_within_groups(
@@ -85,16 +85,11 @@ def page_records(pages: DataFrame) -> DataFrame:
     """One row per array element of every status-200 page: resource, page, fetched_at,
     index in page and the element (an object, in this API) as JSON text.
 
-    Elements are taken as text, so a record with a repeated key or a very long
-    integer passes unchanged and costs no other record of its page.
+    Elements are cut out of the page as they are written, so a record with a repeated
+    key, a very long number or deep nesting passes unchanged and costs no other one.
     """
     ok = pages.filter(F.col("status") == 200)
-    exploded = ok.select(
-        *RESOURCE, "page", "fetched_at",
-        F.posexplode(F.from_json("body", "array<string>")).alias("index", "element"),
-    )
-    return exploded.select(*RESOURCE, "page", "fetched_at", "index",
-                           F.coalesce("element", F.lit("null")).alias("record"))
+    return ok.select(*RESOURCE, "page", "fetched_at", F.posexplode(array_elements("body")).alias("index", "record"))
 
 
 def _records_of(pages: DataFrame, fetch_pages: DataFrame, chosen_fetches: DataFrame) -> DataFrame:

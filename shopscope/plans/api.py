@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import api
+from shopscope.operators import api, crawl
 from shopscope.session import checkpointed, path_exists, work_path
 from shopscope.sources import paged_api
-from shopscope.sources.files import text_sink
+from shopscope.sources.files import parquet_sink, text_sink
 from shopscope.sources.tables import read_table, tables_tag
 
 # DuckDB SQL for the API queries whose result it can state as text; the others
@@ -60,6 +60,18 @@ def export_api_records_job(spark: SparkSession, pages: DataFrame, out_root: str)
     return records
 
 
+def crawl_repositories_job(spark: SparkSession, pages: DataFrame, out_root: str) -> DataFrame:
+    """Write the records of all completely read resources and a report on every resource; return the report.
+
+    Records lie in ``<out_root>/records`` as one flat JSON object per line, by kind;
+    the report in ``<out_root>/resources`` names the cause for each one dropped.
+    """
+    report, records = crawl.crawl_repositories(pages)
+    text_sink(records.select("kind", F.col("record").alias("value")), f"{out_root}/records", ["kind"])
+    parquet_sink(report, f"{out_root}/resources")
+    return spark.read.parquet(f"{out_root}/resources")
+
+
 def merge_latest_records(spark: SparkSession, pages: DataFrame, table_root: str) -> DataFrame:
     """Add the pages' issue and pull-request versions to a stored table; return the newest of each.
 
@@ -98,6 +110,11 @@ def export_api_records_dataset(spark: SparkSession, root: str) -> DataFrame:
     return export_api_records_job(spark, _pages(spark, root), out)
 
 
+def crawl_repositories_dataset(spark: SparkSession, root: str) -> DataFrame:
+    out = work_path(spark, "repository_crawl", tables_tag(spark, root, "api_pages"))
+    return crawl_repositories_job(spark, _pages(spark, root), out)
+
+
 def latest_api_records_dataset(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "api_latest", tables_tag(spark, root, "api_pages"))
     return merge_latest_records(spark, _pages(spark, root), out).drop("record")

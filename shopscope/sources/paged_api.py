@@ -7,6 +7,9 @@ asked for, or a request fails, which ends that resource. Repositories are
 independent, so each becomes its own input partition and is fetched by its own
 task; nothing passes through the driver except the list of repositories.
 
+A list of repositories that breaks off is not taken for the whole: its pages are
+returned, as kind ``repositories``, and none of its repositories is read.
+
 Options: ``kind`` (one of ``ENDPOINTS``), ``org``, ``repos`` (comma-separated, or
 ``all`` to list the organization's repositories first), ``base_url``,
 ``per_page`` (default 100), ``params`` (extra query text) and ``token``. A
@@ -22,9 +25,12 @@ import os
 import urllib.error
 import urllib.parse
 import urllib.request
+from http.client import HTTPException
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from shopscope.functions.json_records import json_parts
+
 # Resource kinds and their endpoints.
 ENDPOINTS = {
     "commits": "repos/{org}/{repo}/commits",
@@ -62,8 +68,8 @@ def fetch_page(base_url: str, endpoint: str, page: int, per_page: int, params: s
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
-    except OSError as err:  # no connection: this resource fails, not the job
-        return 0, str(err)
+    except (OSError, HTTPException, ValueError) as err:  # no connection, or a body that is cut or no text:
+        return 0, str(err)  # this resource fails, not the job
 
 
 def fetch_resource(kind, org, repo, base_url, per_page, params="", token=None):
@@ -76,19 +82,18 @@ def fetch_resource(kind, org, repo, base_url, per_page, params="", token=None):
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body)
         if status != 200:
             return
-        try:
-            n = len(json.loads(body))
-        except ValueError:
-            return
-        if n < per_page:
+        records = json_parts(body)
+        if records is None or len(records) < per_page:
             return
         page += 1
 
 
 class ResourcePartition(InputPartition):
-    def __init__(self, repo: str | None):
+    """A repository to read, or the pages of a repository list that broke off."""
+
+    def __init__(self, repo: str | None, failed_list: list[tuple] | None = None):
         super().__init__(repo)
-        self.repo = repo
+        self.repo, self.failed_list = repo, failed_list
 
 
 class PagedApiReader(DataSourceReader):
@@ -103,22 +108,22 @@ class PagedApiReader(DataSourceReader):
         self.token = options.get("token")
         self.repos = options.get("repos", "")
 
-    def _repo_names(self) -> list[str]:
-        if self.repos.strip().lower() != "all":
-            return [r.strip() for r in self.repos.split(",") if r.strip()]
-        names = []
-        for row in fetch_resource("repositories", self.org, None, self.base_url, self.per_page, "", self.token):
-            if row[6] != 200:
-                break
-            names += [r["name"] for r in json.loads(row[7]) if isinstance(r, dict) and "name" in r]
-        return names
-
     def partitions(self):
         if self.kind in ORG_LEVEL:
             return [ResourcePartition(None)]
-        return [ResourcePartition(r) for r in self._repo_names()]
+        if self.repos.strip().lower() != "all":
+            return [ResourcePartition(r.strip()) for r in self.repos.split(",") if r.strip()]
+        pages = list(fetch_resource("repositories", self.org, None, self.base_url, self.per_page, "", self.token))
+        lists = [json_parts(body) if status == 200 else None for *_, status, body in pages]
+        if None in lists:
+            return [ResourcePartition(None, pages)]
+        records = [json.loads(record) for page in lists for _, record in page]
+        return [ResourcePartition(r["name"]) for r in records if isinstance(r, dict) and r.get("name")]
 
     def read(self, partition: ResourcePartition):
+        if partition.failed_list:
+            yield from partition.failed_list
+            return
         rows = list(fetch_resource(self.kind, self.org, partition.repo, self.base_url, self.per_page,
                                    self.params, self.token))
         yield from rows
