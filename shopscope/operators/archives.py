@@ -105,6 +105,12 @@ def land_report(unpacked: DataFrame) -> DataFrame:
     return unpacked.filter(F.col("line").isNull()).select("path", "dataset", "status", "records")
 
 
+def member_lines(unpacked: DataFrame) -> DataFrame:
+    """``path, dataset, line, value``: the members' records as CSV text, each header being line 0."""
+    return unpacked.filter(F.col("line").isNotNull() | (F.col("status") == "landed")).select(
+        "path", "dataset", F.coalesce("line", F.lit(0)).alias("line"), csv_line(F.coalesce("fields", "header")).alias("value"))
+
+
 def csv_line(fields: str | Column) -> Column:
     """An array of field texts as one CSV record, every field quoted."""
     quoted = F.transform(fields, lambda f: F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"')))
@@ -112,8 +118,9 @@ def csv_line(fields: str | Column) -> Column:
 
 
 def archive_batch(path_col: str = "path"):
-    """The batch name of an archive file: its file name without ``.zip``."""
-    return F.regexp_extract(F.col(path_col), r"([^/]+?)(\.zip)?$", 1)
+    """The batch name of an archive file: its file name without ``.zip``, and a hash of its
+    whole path, which tells archives of the same name in different folders apart."""
+    return F.concat_ws("-", F.regexp_extract(F.col(path_col), r"([^/]+?)(\.zip)?$", 1), F.substring(F.md5(path_col), 1, 16))
 
 
 def records_as_columns(unpacked: DataFrame, columns: list[str]) -> DataFrame:

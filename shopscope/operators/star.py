@@ -25,6 +25,7 @@ from shopscope.functions.dates import date_parts, season, strict_iso_date
 from shopscope.operators.logs import chosen_logs
 from shopscope.operators.ranking import rank_within_groups
 from shopscope.operators.reviews import review_entities
+from shopscope.session import checkpointed
 
 UNKNOWN = "unknown"
 
@@ -227,6 +228,28 @@ def reviews_by_location_month(reviews: DataFrame, parsed: DataFrame) -> DataFram
     )
 
 
+def publish_review_statistics(reviews: DataFrame, parsed: DataFrame, k: int = 5) -> DataFrame:
+    """Review counts by season and place in which no group has fewer than ``k`` customers.
+
+    A group that is too small gives up its location first: it joins the location
+    ``other`` of the same season, device and system. What is still too small then is
+    left out.
+    """
+    groups = ["year", "season", "device", "os", "location"]
+    plain = lambda c: F.lower(F.trim(c)).alias(c)
+    rows = review_entities(reviews).filter(F.col("customerid").isNotNull()).join(_reviews_with_dates(reviews, parsed), "id_review").select(
+        F.date_format("log_date", "yyyy").alias("year"), season(F.col("log_date")).alias("season"), plain("device"), plain("os"), plain("location"),
+        "customerid", "id_review", "positive")
+    rows = checkpointed(rows)
+    customers = F.count_distinct("customerid").alias("customers")
+    small = rows.groupBy(*groups).agg(customers).filter(F.col("customers") < k).select(*groups, F.lit("other").alias("instead"))
+    merged = rows.join(small, groups, "left").withColumn("location", F.coalesce("instead", "location"))
+    return merged.groupBy(*groups).agg(
+        customers, F.count_distinct("id_review").alias("reviews"),
+        F.count_distinct(F.when(F.col("positive") == 1, F.col("id_review"))).alias("positive"),
+    ).filter(F.col("customers") >= k)
+
+
 def device_switching_customers(reviews: DataFrame, parsed: DataFrame) -> DataFrame:
     """Customers whose reviews come from two or more devices (case and spaces folded)."""
     rows = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import approx, logs, purchases, returns, reviews, star
+from shopscope.operators import approx, customers, logs, purchases, returns, reviews, star
 from shopscope.session import checkpointed
 from shopscope.sources.tables import read_table, spread_rows
 
@@ -114,6 +114,10 @@ def reviews_by_location_month(spark: SparkSession, root: str) -> DataFrame:
     return star.reviews_by_location_month(_reviews(spark, root), _parsed(spark, root))
 
 
+def publish_review_statistics(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return star.publish_review_statistics(_reviews(spark, root), _parsed(spark, root), k)
+
+
 def device_switching_customers(spark: SparkSession, root: str) -> DataFrame:
     return star.device_switching_customers(_reviews(spark, root), _parsed(spark, root))
 
@@ -176,6 +180,18 @@ def customer_rfm(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> D
     return purchases.customer_rfm(_purchases(spark, root), as_of)
 
 
+def review_spend_windows(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+    return customers.review_spend_windows(_reviews(spark, root), _parsed(spark, root), _purchases(spark, root), n)
+
+
+def customer_churn_flags(spark: SparkSession, root: str, as_of: str = "2024-01-01", multiple: float = 3) -> DataFrame:
+    return customers.customer_churn_flags(_purchases(spark, root), as_of, multiple)
+
+
+def purchase_propensity(spark: SparkSession, root: str, as_of: str = "2023-07-01", n: int = 90) -> DataFrame:
+    return customers.purchase_propensity(_purchases(spark, root), as_of, n)
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return purchases.cohort_retention(_purchases(spark, root))
 

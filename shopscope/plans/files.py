@@ -88,21 +88,42 @@ def land_raw_files(spark: SparkSession, archives: DataFrame, out_root: str) -> D
     """Unpack each archive and land its single CSV member below ``out_root``.
 
     A member lands unchanged, header first, in ``dataset=<name>/batch=<archive
-    name>``; all archives are written in one job. Rerunning replaces exactly the
+    name>-<hash of its path>``; all archives are written in one job. Rerunning replaces exactly the
     files of the archives being landed. Returns the per-archive report (status and
     record count); archives that cannot be landed appear there with their status.
     """
     unpacked = checkpointed(arc.unpack_archives(archives))
-    lines = unpacked.filter(F.col("line").isNotNull() | (F.col("status") == "landed")).select(
-        "dataset", arc.archive_batch().alias("batch"), F.coalesce("line", F.lit(0)).alias("line"),
-        arc.csv_line(F.coalesce("fields", "header")).alias("value"),
-    )
+    lines = arc.member_lines(unpacked).select("dataset", arc.archive_batch().alias("batch"), "line", "value")
     # an archive lies in one partition, so its lines end up in one file, in order
     (lines.sortWithinPartitions("dataset", "batch", "line").drop("line").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "batch").text(out_root))
     return arc.land_report(unpacked)
 
 
+def land_manifest(spark: SparkSession, manifest: DataFrame, archives: DataFrame, out_root: str) -> DataFrame:
+    """Land the archives of a manifest under its target names: ``data/<name>`` below ``out_root``.
+
+    ``manifest`` has ``url, name, position`` and is taken in order of ``position``
+    (unique): of the entries for one name that can be landed, the last one stays. An
+    entry that cannot, or whose file is missing, changes nothing. Only contents that
+    stay are written, one write for each target name. Returns ``url, name, status,
+    records`` and ``current``: whether the file of that name holds this entry's content.
+    """
+    listed = archives.join(manifest.select(F.col("url").alias("path")).distinct(), "path", "left_semi")
+    unpacked = checkpointed(arc.unpack_archives(listed))
+    found = arc.land_report(unpacked).select(F.col("path").alias("url"), "status", "records")
+    entries = checkpointed(manifest.select("url", "name", "position").join(found, "url", "left"))
+    last = entries.filter("status = 'landed'").groupBy("name").agg(F.max(F.struct("position", "url")).alias("last"))
+    lines = arc.member_lines(unpacked)
+    for row in last.collect():  # target names, as many as there are files to land
+        # an archive lies in one partition, so its lines end up in one file, in order
+        (lines.filter(F.col("path") == row.last.url).sortWithinPartitions("line").select("value")
+         .write.mode("overwrite").text(f"{out_root}/data/{row.name}"))
+    current = F.coalesce(F.col("position") == F.col("last.position"), F.lit(False))
+    return entries.join(last, "name", "left").select(
+        "url", "name", F.coalesce("status", F.lit("not_found")).alias("status"), "records", current.alias("current"))
+
+
 def land_raw_files_dataset(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "landed", tables_tag(spark, root, "archives"))
     return land_raw_files(spark, read_table(spark, root, "archives", spread=False), out)

@@ -1,10 +1,11 @@
 import csv
 import datetime as dt
+import glob
 import io
 import os
 import zipfile
 
-from shopscope.plans.files import land_raw_files, scan_zip_purchases
+from shopscope.plans.files import land_manifest, land_raw_files, scan_zip_purchases
 
 HEADER = ["invoice_number", "stock_code", "detail", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
 # made-up purchase lines with quoting hazards: embedded commas, doubled quotes,
@@ -76,7 +77,7 @@ def test_odd_members_land_unchanged(spark, scratch):
     csv.field_size_limit(2**62)
     landed = {}
     for name in members:
-        folder = os.path.join(scratch, "dataset=x", f"batch={name}")
+        [folder] = glob.glob(os.path.join(scratch, "dataset=x", f"batch={name}-*"))
         [part] = [f for f in os.listdir(folder) if f.startswith("part-")]
         with open(os.path.join(folder, part), encoding="utf-8", newline="") as f:
             landed[name] = list(csv.reader(f))
@@ -84,6 +85,39 @@ def test_odd_members_land_unchanged(spark, scratch):
                       "empty": [["a", "b"]], "wide": [["a", "b"], ["1", "2", "3"]]}
 
 
+def test_archives_of_the_same_name_both_stay(spark, scratch):
+    rows = [(f"file:/land/{year}/jan.zip", bytearray(_zip([("x.csv", f"a\n{year}\n")]))) for year in (2022, 2023)]
+    archives = spark.createDataFrame(rows, "path string, content binary")
+    land_raw_files(spark, archives, scratch)
+    land_raw_files(spark, archives.filter("path LIKE '%2023%'"), scratch)
+    landed = spark.read.option("header", True).csv(os.path.join(scratch, "dataset=x"))
+    assert sorted(r.a for r in landed.select(landed.a.cast("int").alias("a")).collect()) == [2022, 2023]
+
+
+def test_the_last_entry_of_a_manifest_stays(spark, scratch):
+    good = {f"{i}.zip": _zip([("x.csv", f'a,b\n" {i} ","x\n""y"""\n')]) for i in range(4)}
+    bad = {"cut.zip": good["0.zip"][:40], "none.zip": _zip([]), "two.zip": _zip([("a", "1"), ("b", "2")])}
+    archives = spark.createDataFrame([(u, bytearray(c)) for u, c in {**good, **bad}.items()], "path string, content binary")
+
+    def land(*entries):
+        manifest = spark.createDataFrame([(u, n, i) for i, (u, n) in enumerate(entries)], "url string, name string, position int")
+        report = {(r.url, r.name): (r.status, r.records, r.current) for r in land_manifest(spark, manifest, archives, scratch).collect()}
+        return [report[e] for e in entries]
+
+    def content(name):
+        [part] = glob.glob(os.path.join(scratch, "data", name, "part-*"))
+        with open(part, newline="") as f:
+            return list(csv.reader(f))
+
+    assert land(("0.zip", "a.csv"), ("2.zip", "a.csv"), ("cut.zip", "a.csv"), ("1.zip", "b.csv"), ("gone.zip", "b.csv")) == [
+        ("landed", 1, False), ("landed", 1, True), ("unreadable", None, False), ("landed", 1, True), ("not_found", None, False)]
+    assert content("a.csv") == [["a", "b"], [" 2 ", 'x\n"y"']] and content("b.csv")[1][0] == " 1 "
+    # a later manifest replaces only what it lands
+    assert land(("3.zip", "b.csv"), ("none.zip", "a.csv"), ("two.zip", "a.csv"), ("3.zip", "c.csv")) == [
+        ("landed", 1, True), ("no_member", None, False), ("several_members", None, False), ("landed", 1, True)]
+    assert [content(n)[1][0] for n in ("a.csv", "b.csv", "c.csv")] == [" 2 ", " 3 ", " 3 "]
+
+
 def test_scan_zip_purchases(spark):
     rows = sorted(scan_zip_purchases(_archives(spark)).collect(), key=lambda r: r.line)
     assert [r.line for r in rows] == [1, 2, 3]
