@@ -97,10 +97,5 @@ def lexicon_flag(tokens: Column | str, words: Iterable[str] = POSITIVE_LEXICON)
     )
 
 
-def flag_to_int(flag: Column | str) -> Column:
-    """true/false/NULL to 1/0/NULL."""
-    return _col(flag).cast("int")
-
-
 def _regex_quote(word: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in word)

@@ -137,7 +137,8 @@ def export_api_records(pages: DataFrame) -> DataFrame:
     return out.filter(F.col("record").isNotNull())
 
 
-def _ts(path: str) -> Column:
+def record_time(path: str) -> Column:
+    """The time at ``path`` of the record, NULL if it is no real time."""
     return F.try_to_timestamp(F.get_json_object("record", path))
 
 
@@ -147,7 +148,7 @@ def record_versions(pages: DataFrame) -> DataFrame:
     return recs.select(
         "kind", "org", "repo", "fetch_time", "record",
         F.get_json_object("record", "$.id").try_cast("bigint").alias("id"),
-        F.coalesce(_ts("$.updated_at"), _ts("$.created_at")).alias("changed_at"),
+        F.coalesce(record_time("$.updated_at"), record_time("$.created_at")).alias("changed_at"),
     ).filter(F.col("id").isNotNull())
 
 
@@ -177,13 +178,13 @@ def commits_per_author_month(pages: DataFrame) -> DataFrame:
         "org", "repo",
         F.get_json_object("record", "$.sha").alias("sha"),
         F.get_json_object("record", "$.author.id").try_cast("bigint").alias("author_id"),
-        F.trunc(F.to_date(_ts("$.commit.author.date")), "month").alias("month"),
+        F.trunc(F.to_date(record_time("$.commit.author.date")), "month").alias("month"),
     )
     return rows.groupBy("org", "repo", "author_id", "month").agg(F.count_distinct("sha").alias("commits"))
 
 
 def _hours(later: str, earlier: str) -> Column:
-    return (F.unix_micros(_ts(later)) - F.unix_micros(_ts(earlier))) / F.lit(3_600_000_000.0)
+    return (F.unix_micros(record_time(later)) - F.unix_micros(record_time(earlier))) / F.lit(3_600_000_000.0)
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
@@ -202,13 +203,13 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
 def issue_resolution_times(latest: DataFrame) -> DataFrame:
     issues = latest.filter(F.col("kind") == "issues").select(
         "org", "repo", "state",
-        F.when((F.col("state") == "closed") & _ts("$.closed_at").isNotNull(),
+        F.when((F.col("state") == "closed") & record_time("$.closed_at").isNotNull(),
                _hours("$.closed_at", "$.created_at")).alias("hours"),
         F.col("record"),
     )
     counts = issues.groupBy("org", "repo").agg(
         F.count(F.lit(1)).alias("issues"),
-        F.count(F.when((F.col("state") == "closed") & _ts("$.closed_at").isNotNull(), 1)).alias("closed"),
+        F.count(F.when((F.col("state") == "closed") & record_time("$.closed_at").isNotNull(), 1)).alias("closed"),
     )
     med = exact_median(issues, ["org", "repo"], "hours")
     return join_on(counts, med, ["org", "repo"], "left").select(
@@ -219,7 +220,7 @@ def issue_resolution_times(latest: DataFrame) -> DataFrame:
 def pull_request_merge_stats(latest: DataFrame) -> DataFrame:
     prs = latest.filter(F.col("kind") == "pull_requests").select(
         "org", "repo", F.get_json_object("record", "$.merged_at").alias("merged_at"),
-        F.when(_ts("$.merged_at").isNotNull(), _hours("$.merged_at", "$.created_at")).alias("hours"),
+        F.when(record_time("$.merged_at").isNotNull(), _hours("$.merged_at", "$.created_at")).alias("hours"),
     )
     agg = prs.groupBy("org", "repo").agg(
         F.count(F.lit(1)).alias("opened"),

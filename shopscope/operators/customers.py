@@ -80,13 +80,13 @@ def _habits(days: DataFrame, cut: Column, n: int) -> DataFrame:
     return known.withColumns({"rate": F.log1p(rate * n), "absence": F.log1p(F.col("away") * rate), "away": F.log1p("away"), "known_for": F.log1p("known_for")})
 
 
-def purchase_propensity(purchases: DataFrame, as_of: date | str = "2023-07-01", n: int = 90, periods: int = 3) -> DataFrame:
+def purchase_propensity(purchases: DataFrame, as_of: date | str = "2023-07-01", n: int = 90, periods: int = 1) -> DataFrame:
     """``customer_id, score``: the chance that a customer buys on the ``n`` dates from ``as_of`` on.
 
-    A logistic regression learns from ``periods`` earlier cuts, ``n`` days apart: each
-    takes habits before the cut and whether the customer bought in the ``n`` days after
-    it, all before ``as_of``. Where the history is too short for one cut, every score is
-    0.5.
+    A logistic regression learns from earlier cuts, ``n`` days apart: each takes habits
+    before the cut and whether the customer bought in the ``n`` days after it, all before
+    ``as_of``. One cut follows the latest level of sales most closely; more ``periods``
+    give more examples. Where the history is too short for one cut, every score is 0.5.
     """
     today = F.to_date(F.lit(str(as_of)))
     days = checkpointed(purchase_days(purchases, today))

@@ -16,6 +16,7 @@ small aggregated frame, not the reviews.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ DIMENSIONS = {
 }
 
 
-def _attribute_values(parsed: DataFrame, browser: Column | None) -> DataFrame:
+def _attribute_values(parsed: DataFrame, browser: Column | None, attrs: list[str]) -> DataFrame:
     ok = parsed.filter("well_formed")
     b = browser if browser is not None else F.lit(None).cast("string")
     values = ok.select(
@@ -50,23 +51,23 @@ def _attribute_values(parsed: DataFrame, browser: Column | None) -> DataFrame:
     stacked = values.select(
         F.explode(F.array(*[
             F.struct(F.lit(attr).alias("attr"), F.col(attr).alias("value"))
-            for _, attr in DIMENSIONS.values()
+            for attr in attrs
         ])).alias("kv")
     ).select("kv.attr", "kv.value")
     # every dimension always holds 'unknown', even when every value is known
     unknowns = parsed.sparkSession.createDataFrame(
-        [(attr, UNKNOWN) for _, attr in DIMENSIONS.values()], "attr string, value string"
+        [(attr, UNKNOWN) for attr in attrs], "attr string, value string"
     )
     return stacked.unionByName(unknowns).distinct()
 
 
-def all_dimensions(parsed: DataFrame, browser: Column | None = None) -> DataFrame:
-    """``attr, value, key`` for the device, location, OS and browser dimensions at once.
+def all_dimensions(parsed: DataFrame, browser: Column | None = None, names: Iterable[str] = DIMENSIONS) -> DataFrame:
+    """``attr, value, key`` for the device, location, OS and browser dimensions at once, or some of them.
 
     One distinct pass over the parsed logs, then keys by a distributed rank per
     attribute; no dimension is ever gathered into a single task.
     """
-    values = _attribute_values(parsed, browser)
+    values = _attribute_values(parsed, browser, [DIMENSIONS[name][1] for name in names])
     return rank_within_groups(values, ["attr"], [F.col("value").asc()], rank_col="key")
 
 

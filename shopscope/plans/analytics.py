@@ -83,7 +83,8 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return star.dimension(star.all_dimensions(_parsed(spark, root)), name)
+    parsed = logs.parsed_logs(read_table(spark, root, "log_reviews"))
+    return star.dimension(star.all_dimensions(parsed, names=[name]), name)
 
 
 def device_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import api, crawl
+from shopscope.operators import api, crawl, repositories
 from shopscope.session import checkpointed, path_exists, work_path
 from shopscope.sources import paged_api
-from shopscope.sources.files import parquet_sink, text_sink
+from shopscope.sources.files import jsonl_sink, parquet_sink, text_sink
 from shopscope.sources.tables import read_table, tables_tag
 
 # DuckDB SQL for the API queries whose result it can state as text; the others
@@ -64,12 +64,12 @@ def crawl_repositories_job(spark: SparkSession, pages: DataFrame, out_root: str)
     """Write the records of all completely read resources and a report on every resource; return the report.
 
     Records lie in ``<out_root>/records`` as one flat JSON object per line, by kind;
-    the report in ``<out_root>/resources`` names the cause for each one dropped.
+    the report in ``<out_root>/resources``, also JSON lines, names the cause for each one dropped.
     """
     report, records = crawl.crawl_repositories(pages)
     text_sink(records.select("kind", F.col("record").alias("value")), f"{out_root}/records", ["kind"])
-    parquet_sink(report, f"{out_root}/resources")
-    return spark.read.parquet(f"{out_root}/resources")
+    jsonl_sink(report, f"{out_root}/resources")
+    return spark.read.schema(report.schema).json(f"{out_root}/resources")
 
 
 def merge_latest_records(spark: SparkSession, pages: DataFrame, table_root: str) -> DataFrame:
@@ -115,6 +115,28 @@ def crawl_repositories_dataset(spark: SparkSession, root: str) -> DataFrame:
     return crawl_repositories_job(spark, _pages(spark, root), out)
 
 
+def issue_labels_job(spark: SparkSession, pages: DataFrame, out_path: str) -> DataFrame:
+    """Replace the table that links issues to their labels; it joins to exported issues by issue id."""
+    parquet_sink(repositories.issue_labels(api.latest_versions(api.record_versions(pages))), out_path)
+    return spark.read.parquet(out_path)
+
+
+def issue_labels_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return issue_labels_job(spark, _pages(spark, root), work_path(spark, "issue_labels", tables_tag(spark, root, "api_pages")))
+
+
+def member_contributions_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return repositories.member_contributions(_pages(spark, root))
+
+
+def open_issue_backlog_dataset(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> DataFrame:
+    return repositories.open_issue_backlog(read_table(spark, root, "org_pages"), as_of)
+
+
+def issue_response_times_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return repositories.issue_response_times(read_table(spark, root, "org_pages"))
+
+
 def latest_api_records_dataset(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "api_latest", tables_tag(spark, root, "api_pages"))
     return merge_latest_records(spark, _pages(spark, root), out).drop("record")

@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 from shopscope.operators.logs import parsed_logs
 from shopscope.operators.ranking import rank_within_groups
 from shopscope.operators.star import UNKNOWN
-from shopscope.session import checkpointed, path_exists, work_path
+from shopscope.session import checkpointed, work_path
 from shopscope.sources.tables import read_table, tables_tag
+from shopscope.sources.versions import complete_version, new_version, versions
 
 ATTRIBUTES = ("device", "location", "os")
 
 
-def _complete_runs(spark: SparkSession, path: str) -> list[str]:
-    runs = []
-    while path_exists(spark, f"{path}/run={len(runs)}/_SUCCESS"):
-        runs.append(f"{path}/run={len(runs)}")
-    return runs
+def _add(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    version = new_version(spark, path)
+    rows.write.mode("overwrite").parquet(f"{version}/values")
+    complete_version(spark, version)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(*[f"{version}/values" for version in versions(spark, path)])
 
 
 def first_months(parsed: DataFrame) -> DataFrame:
@@ -43,20 +47,18 @@ def extend_dimensions(spark: SparkSession, parsed: DataFrame, path: str) -> Data
     of several months give the same keys at once as month by month. Logs that were
     applied before add nothing. NULL values belong to ``unknown``, which has key 1.
     """
-    if not _complete_runs(spark, path):
+    if not versions(spark, path):
         unknown = spark.createDataFrame([(a, UNKNOWN) for a in ATTRIBUTES], "dimension string, value string")
-        start = unknown.select("dimension", "value", F.lit(1).alias("key"), F.lit(None).cast("date").alias("first_month"))
-        start.write.mode("overwrite").parquet(f"{path}/run=0")
-    runs = _complete_runs(spark, path)
-    stored = spark.read.parquet(*runs)
+        _add(spark, unknown.select("dimension", "value", F.lit(1).alias("key"), F.lit(None).cast("date").alias("first_month")), path)
+    stored = _stored(spark, path)
     new = checkpointed(first_months(parsed).join(stored, ["dimension", "value"], "left_anti"))
     if new.isEmpty():
         return stored
     last = stored.groupBy("dimension").agg(F.max("key").alias("last"))
     ranked = rank_within_groups(new, ["dimension"], [F.col("first_month").asc(), F.col("value").asc()])
     keyed = ranked.join(last, "dimension").select("dimension", "value", (F.col("last") + F.col("rank")).alias("key"), "first_month")
-    keyed.write.mode("overwrite").parquet(f"{path}/run={len(runs)}")
-    return spark.read.parquet(*_complete_runs(spark, path))
+    _add(spark, keyed, path)
+    return _stored(spark, path)
 
 
 def extend_dimensions_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from shopscope.session import checkpointed, work_path
 from shopscope.sources.database import create_table, table_replace
 from shopscope.sources.files import csv_scan, parquet_sink
 from shopscope.sources.tables import SOURCE_COLUMNS, read_table, table_path, tables_tag
+from shopscope.sources.versions import complete_version, new_version, versions
 
 
 class SourceCheckError(RuntimeError):
@@ -78,13 +79,15 @@ def build_star_schema(
     out_root: str,
     insert_date: date | str,
 ) -> dict[str, DataFrame]:
-    """Write the fact and all five dimensions together, replacing earlier versions.
+    """Write the fact and all five dimensions as a new version below ``out_root``; return its tables.
 
     Keys are positions in sorted value order, so they shift when new values
-    appear; the fact is therefore always rebuilt with its dimensions. After
-    the write one join pass checks that every fact key resolves in its
-    dimension, and the job fails if one does not.
+    appear; the fact is therefore always rebuilt with its dimensions. One join pass
+    then checks that every fact key resolves in its dimension, and the job fails if
+    one does not. Only after that the version is marked as complete, so readers of
+    ``current_star_schema`` never see facts and dimensions of different runs.
     """
+    version = new_version(spark, out_root)
     parsed = checkpointed(log_ops.parsed_logs(logs))
     dims = checkpointed(star.all_dimensions(parsed))
     spend = purchase_ops.customer_spend(purchase_ops.accepted_purchases(purchases_raw))
@@ -92,8 +95,8 @@ def build_star_schema(
     tables["dim_date"] = star.dim_date(parsed)
     tables["fact_movie_analytics"] = star.fact_movie_analytics(reviews, parsed, spend, dims, insert_date)
     for name in STAR_TABLES:
-        parquet_sink(tables[name], f"{out_root}/{name}")
-    written = {name: spark.read.parquet(f"{out_root}/{name}") for name in STAR_TABLES}
+        parquet_sink(tables[name], f"{version}/{name}")
+    written = {name: spark.read.parquet(f"{version}/{name}") for name in STAR_TABLES}
     check = written["fact_movie_analytics"]
     for name, (key, _) in star.DIMENSIONS.items():
         check = check.join(written[name].select(key, F.lit(True).alias(f"_in_{name}")), key, "left")
@@ -102,9 +105,16 @@ def build_star_schema(
     ).limit(1).count()
     if unresolved:
         raise RuntimeError("a fact key does not resolve in its dimension")
+    complete_version(spark, version)
     return written
 
 
+def current_star_schema(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """The tables of the latest complete version."""
+    version = versions(spark, out_root)[-1]
+    return {name: spark.read.parquet(f"{version}/{name}") for name in STAR_TABLES}
+
+
 # typed loads
 
 def validate_source(df: DataFrame, name: str, columns: list[str] | None = None) -> None:

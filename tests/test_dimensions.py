@@ -43,6 +43,6 @@ def test_a_broken_run_is_written_anew(spark, scratch):
     logs = spark.createDataFrame([(True, "a", None, "b", dt.datetime(2023, 1, 1))], SCHEMA)
     extend_dimensions(spark, logs.limit(0), scratch)
     # what a run leaves that broke off before it was complete
-    spark.createDataFrame([("os", "lost", 2, None)], "dimension string, value string, key int, first_month date").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(scratch + "/run=1")
+    spark.createDataFrame([("os", "lost", 2, None)], "dimension string, value string, key int, first_month date").write.parquet(
+        scratch + "/version=1/values")
     assert _read(extend_dimensions(spark, logs, scratch)) == _keys([("x", "a", None, "b", dt.datetime(2023, 1, 1))])

@@ -86,3 +86,13 @@ def test_jdbc_table_replace_on_embedded_database(spark):
     table_replace(df, "PURCHASES_T", url, props)
     table_replace(df, "PURCHASES_T", url, props)
     assert table_count(spark, "PURCHASES_T", url, props) == 3
+
+
+def test_inferred_types_keep_dates_and_padding_as_text(spark, scratch):
+    from shopscope.sources.files import csv_infer_scan, csv_sink
+
+    rows = [("7", "3000000000", "1.5", "2023-01-02", " a,b "), ("", "1", "2", "2023-01-03", 'say "x"\nand go')]
+    csv_sink(spark.createDataFrame(rows, "n string, big string, price string, day string, note string"), scratch + "/csv")
+    read = csv_infer_scan(spark, scratch + "/csv")
+    assert read.dtypes == [("n", "int"), ("big", "bigint"), ("price", "double"), ("day", "string"), ("note", "string")]
+    assert sorted((r.n, r.note) for r in read.na.fill(0, ["n"]).collect()) == [(0, 'say "x"\nand go'), (7, " a,b ")]

@@ -11,6 +11,8 @@ from shopscope.functions.xml import LOG_FIELDS, extract_fields
 from shopscope.operators import logs as log_ops
 from shopscope.operators import purchases as P
 from shopscope.operators import star
+from shopscope.plans import jobs
+from shopscope.sources.files import parquet_sink
 from shopscope.sources.tables import read_table
 
 WS = re.compile(r"[ \t\n\x0b\f\r]")
@@ -83,3 +85,23 @@ def test_fact_matches_pandas(spark, data_dir, folder):
     spend_by_customer = {r.customer_id: r.amount_spent for r in spend.collect()}
     for r in fact:
         assert r.amount_spent == (spend_by_customer.get(r.customerid) or Decimal(0))
+
+
+def test_a_broken_build_leaves_the_current_schema(spark, data_dir, scratch, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    reviews, logs, purchases = (read_table(spark, root, t) for t in ("movie_review", "log_reviews", "user_purchase"))
+    jobs.build_star_schema(spark, reviews, logs, purchases, scratch, "2024-01-01")
+
+    def fails(df, path, **_):
+        if path.endswith("dim_os"):
+            raise OSError("disk full")
+        parquet_sink(df, path)
+
+    monkeypatch.setattr(jobs, "parquet_sink", fails)
+    with pytest.raises(OSError):
+        jobs.build_star_schema(spark, reviews, logs.limit(5), purchases, scratch, "2024-02-01")
+    current = jobs.current_star_schema(spark, scratch)
+    assert {str(r.insert_date) for r in current["fact_movie_analytics"].collect()} == {"2024-01-01"}
+    monkeypatch.undo()
+    jobs.build_star_schema(spark, reviews, logs, purchases, scratch, "2024-03-01")
+    assert {str(r.insert_date) for r in jobs.current_star_schema(spark, scratch)["fact_movie_analytics"].collect()} == {"2024-03-01"}
