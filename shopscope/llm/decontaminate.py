@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopscope.llm.columns import pass_through
 from shopscope.llm.words import text_slices, word_hashes, word_table, words
 from shopscope.session import checkpointed
 from shopscope.sources.tables import table_path
@@ -145,7 +146,7 @@ def contaminated(share: int = 20) -> F.Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents; the others stay as they are."""
-    return find_overlaps(docs, benchmark).filter(~contaminated()).select(*docs.columns)
+    return pass_through(docs, {"text"}, lambda rows: find_overlaps(rows, benchmark).filter(~contaminated()))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return texts.combine(spans, one)
 
-    return find_overlaps(docs, benchmark).withColumn("text", cut("text", "hit_spans")).select(*docs.columns)
+    return pass_through(docs, {"text"}, lambda rows: find_overlaps(rows, benchmark).withColumn("text", cut("text", "hit_spans")))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

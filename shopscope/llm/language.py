@@ -94,8 +94,11 @@ class LanguageModel:
         return chances.argmax(1), chances.max(1)
 
 
-def fit_languages(labelled: DataFrame, most: int = SAMPLE) -> LanguageModel:
-    """Fit on a sample of ``labelled`` (``doc_id, text, lang``), at most about ``most`` documents."""
+def fit_languages(labelled: DataFrame, most: int = SAMPLE) -> LanguageModel | None:
+    """Fit on a sample of ``labelled`` (``doc_id, text, lang``), at most about ``most`` documents.
+
+    None if no text with a letter has a language.
+    """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,14 +108,17 @@ def fit_languages(labelled: DataFrame, most: int = SAMPLE) -> LanguageModel:
 
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
     sample = balanced_sample(usable, "lang", most).mapInArrow(features, "lang string, features binary").collect()
-    if not sample:
-        raise ValueError("no labelled text to learn languages from")
-    return LanguageModel(np.stack([np.frombuffer(r.features, np.float32) for r in sample]), [r.lang for r in sample])
+    return None if not sample else LanguageModel(np.stack([np.frombuffer(r.features, np.float32) for r in sample]), [r.lang for r in sample])
+
 
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` and ``rejected``; columns of these names are replaced.
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``rejected``; columns of these names are replaced."""
+    Without a model no language is known, and every text is rejected.
+    """
     docs = docs.drop("lang_pred", "score", "rejected")
+    if model is None:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "rejected": F.lit(True)})
     schema = StructType([*docs.schema.fields, *StructType.fromDDL("lang_pred string, score double").fields])
     names = pa.array(model.languages)
 

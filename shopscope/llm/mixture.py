@@ -25,7 +25,10 @@ from shopscope.llm.pairs import small_side
 from shopscope.session import checkpointed
 from shopscope.sources.tables import table_path
 
-BLOCKS = 4096  # blocks in the whole corpus; a source has its share of them, one at least
+CELLS = 1 << 20  # cells of each source, from which its blocks are made
+LEAST_SHARDS = 64
+SHARD_WORDS = 1 << 25  # words in an output shard of a large corpus, about
+SHARD_BLOCKS = 64  # blocks for each shard, in the whole corpus; a source has its share of them, one at least
 
 
 def word_count(text: Column | str) -> Column:
@@ -93,29 +96,32 @@ def shard_quotas(counts: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, size: Column | None = None, repeats: int = 3,
-                shards: int = 64, seed: int = 17) -> DataFrame:
+                shards: int | None = None, seed: int = 17) -> DataFrame:
     """The rows of the mix: ``docs`` with ``mix_shard`` and ``mix_pass``, a repeated document once for each pass.
 
     ``docs`` needs ``doc_id`` and ``source``; ``size`` counts a document's words
     (those of ``text`` unless given). All of a source's blocks are taken once
     before any is taken again, and of its last block the documents that bring it
-    near its target. Rows lie in one partition for each shard, shuffled.
+    near its target. Rows lie in one partition for each shard, shuffled. The number of
+    shards, unless given, and of blocks grows with the corpus.
     """
     size = word_count("text") if size is None else size
     names = [c for c in docs.columns if c not in ("mix_shard", "mix_pass")]
     spot = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    keyed = docs.select(F.struct(*names).alias("_row"), "source", F.pmod(spot, F.lit(BLOCKS)).alias("cell"),
+    keyed = docs.select(F.struct(*names).alias("_row"), "source", F.pmod(spot, F.lit(CELLS)).alias("cell"),
                         F.xxhash64(F.lit(seed + 1), F.col("doc_id")).alias("spot"), size.alias("size"))
 
     cells = checkpointed(keyed.groupBy("source", "cell").agg(F.sum("size").alias("size")))
+    words = cells.agg(F.sum("size")).first()[0] or 0
+    shards = shards or max(LEAST_SHARDS, 1 + int(words) // SHARD_WORDS)
     of_all = F.col("size") / F.sum("size").over(Window.partitionBy())
     sources = small_side(source_targets(cells, weights, repeats).select(
         F.col("source").alias("_source"), F.col("size").alias("source_size"), "target",
         F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).alias("source_no"),
-        F.greatest(F.lit(1), F.round(of_all * BLOCKS)).cast("long").alias("blocks")))
+        F.greatest(F.lit(1), F.round(of_all * shards * SHARD_BLOCKS)).cast("long").alias("blocks")))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        block = F.floor(F.col("cell") * F.col("blocks") / BLOCKS).alias("block")
+        block = F.floor(F.col("cell") * F.col("blocks") / CELLS).alias("block")
         return rows.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select("*", block)
 
     # the permuted blocks of each source, end to end and once for each pass, up to its target
@@ -157,9 +163,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column | None = None,
     rows = in_blocks(keyed.select("_row", "source", "cell", "spot")).join(
         plan, (F.col("source_no") == F.col("_no")) & (F.col("block") == F.col("_block")) & (F.col("spot") <= F.col("last")))
     return (
-        rows.select("_row.*", "mix_shard", "mix_pass", "spot")
+        rows.select("_row", "mix_shard", "mix_pass", "spot")
         .repartitionById(shards, F.col("mix_shard"))
-        .sortWithinPartitions(F.xxhash64(F.lit(seed + 2), "spot", "mix_pass")).drop("spot")
+        .sortWithinPartitions(F.xxhash64(F.lit(seed + 2), "spot", "mix_pass")).select("_row.*", "mix_shard", "mix_pass")
     )
 
 

@@ -118,8 +118,8 @@ class QualityModel:
         return self._forward(rows, firsts)[-1]
 
 
-def fit_quality(labelled: DataFrame, most: int = SAMPLE) -> QualityModel:
-    """Fit on a sample of ``labelled`` (``doc_id, text, quality``), at most about ``most`` documents."""
+def fit_quality(labelled: DataFrame, most: int = SAMPLE) -> QualityModel | None:
+    """Fit on a sample of ``labelled`` (``doc_id, text, quality``), at most about ``most`` documents; None without any."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,14 +131,16 @@ def fit_quality(labelled: DataFrame, most: int = SAMPLE) -> QualityModel:
     sample = labelled.select("doc_id", "text", F.col("quality").cast("int"))
     sample = sample.mapInArrow(features, "quality int, features binary").collect()
     if not sample:
-        raise ValueError("no labelled text to learn quality from")
+        return None
     bags = [np.frombuffer(r.features, np.float32).reshape(-1, _KINDS**2 + 2).astype(np.float64) for r in sample]
     return QualityModel(bags, np.array([r.quality for r in sample], np.float64))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1; a column of that name is replaced."""
+def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """``docs`` with ``score``, from 0 to 1; a column of that name is replaced. Without a model every score is 0.5."""
     docs = docs.drop("score")
+    if model is None:
+        return docs.withColumn("score", F.lit(0.5))
     schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -232,10 +232,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     results = StructType.fromDDL("kept binary, n_removed long, n_spans long")
     docs = docs.drop(*results.names)
-    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
-    repeats = find_repeats(keyed.select(F.col("doc_id").cast("long"), "text_hash", "text"), length)
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    repeats = find_repeats(keyed.select(F.col("doc_id").cast("long"), F.col("_text_hash").alias("text_hash"), "text"), length)
     repeats = repeats.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
-    keyed = packed(keyed).join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    keyed = packed(keyed).join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
     schema = StructType([*docs.schema.fields, *results.fields])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,12 +15,12 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.llm.encoders import WordEncoder
@@ -32,8 +32,11 @@ END_ID = 2
 _STORED = "doc_id long, part int, start_in_part long, n_tokens long, tokens array<int>"
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Encode ``docs`` (``doc_id``, ``text``) with a tokenizer file and write the ids below ``path``."""
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, order: Sequence[Column] = ()) -> None:
+    """Encode ``docs`` (``doc_id``, ``text``) with a tokenizer file and write the ids below ``path``.
+
+    Documents lie in the given ``order``, or else by ascending id.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, written = WordEncoder.of(tokenizer), TaskContext.get().partitionId(), 0
@@ -49,10 +52,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 ], ["doc_id", "part", "start_in_part", "n_tokens", "tokens"])
                 written += len(ids)
 
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    keys = [key.alias(f"key_{i}") for i, key in enumerate(order or [F.col("doc_id").cast("long"), F.xxhash64("text")])]
+    place = [F.col(f"key_{i}").asc_nulls_first() for i in range(len(keys))]
     (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(*order).sortWithinPartitions(*order)
+        docs.select(F.col("doc_id").cast("long"), "text", *keys)
+        .repartitionByRange(*place).sortWithinPartitions(*place).select("doc_id", "text")
         .mapInArrow(encode, _STORED)
         .write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000").orc(path)
     )
@@ -89,10 +93,10 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
     return tokens.mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def store_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+def store_tokens(docs: DataFrame, tokenizer: str, order: Sequence[Column] = ()) -> DataFrame:
     """Write ``docs`` to a new set of token files in the shared folder and list it, with checksums."""
     path = work_path(docs.sparkSession, "token_files", uuid.uuid4().hex)
-    write_token_files(docs, path, tokenizer)
+    write_token_files(docs, path, tokenizer, order=order)
     return token_checksums(read_token_files(docs.sparkSession, path))
 
 
