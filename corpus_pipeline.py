@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopscope.llm.columns import pass_through, stored_order
 from shopscope.llm.decontaminate import remove_contaminated
 from shopscope.llm.language import fit_languages, identify_languages
 from shopscope.llm.mixture import cycling_weights, mix_sources
@@ -25,7 +26,7 @@ from shopscope.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language the identifier rejects."""
     model = fit_languages(docs.filter(~held_out()))
-    return identify_languages(docs, model).filter("not rejected").select(*docs.columns)
+    return pass_through(docs, {"text"}, lambda rows: identify_languages(rows, model).filter("not rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,12 +41,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draw the training mix; a document taken more than once stands there as often."""
-    return mix_sources(docs, cycling_weights(docs)).select(*docs.columns)
+    return pass_through(docs, {"doc_id", "text", "source"}, lambda rows: mix_sources(rows, cycling_weights(rows)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the token files and list them."""
-    return store_tokens(docs, word_tokenizer())
+    """Write the token files, in the order of the mix, and list them."""
+    return store_tokens(docs, word_tokenizer(), stored_order(docs))
 
 
 STAGES = [
