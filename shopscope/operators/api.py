@@ -37,7 +37,8 @@ def join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inne
 
 
 def page_fetches(pages: DataFrame) -> DataFrame:
-    """Pages (without bodies) with ``fetch_time`` (the page-1 time of their fetch) and record counts.
+    """Pages (without bodies) with ``fetch_time`` (the page-1 time of their fetch), record counts and
+    ``before``: the records of the resource on all pages requested earlier.
 
     The page-1 time is carried forward over each resource's requests in time
     order by a distributed forward fill, so a resource with a very long request
@@ -50,9 +51,10 @@ def page_fetches(pages: DataFrame) -> DataFrame:
     )
     filled = rank_within_groups(
         meta, RESOURCE, [F.col("fetched_at").asc(), F.col("page").asc()],
-        rank_col="_seq", fill_col="_start", filled_col="fetch_time",
+        value_col="n_records", rank_col="_seq", running_col="_through", fill_col="_start", filled_col="fetch_time",
     )
-    return filled.drop("_seq", "_start").filter(F.col("fetch_time").isNotNull())
+    before = (F.col("_through") - F.coalesce("n_records", F.lit(0))).cast("bigint")
+    return filled.withColumn("before", before).drop("_seq", "_start", "_through").filter(F.col("fetch_time").isNotNull())
 
 
 def fetch_summary(fetch_pages: DataFrame) -> DataFrame:
@@ -94,11 +96,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def _records_of(pages: DataFrame, fetch_pages: DataFrame, chosen_fetches: DataFrame) -> DataFrame:
     kept = join_on(fetch_pages, chosen_fetches.select(*RESOURCE, "fetch_time"), RESOURCE + ["fetch_time"], "left_semi")
-    # records before each page in its fetch: a distributed running sum in page order
-    kept = rank_within_groups(
-        kept, RESOURCE + ["fetch_time"], [F.col("page").asc(), F.col("fetched_at").asc()],
-        value_col="n_records", rank_col="_seq", running_col="_through",
-    ).withColumn("offset", (F.col("_through") - F.coalesce("n_records", F.lit(0))).cast("bigint"))
+    starts = kept.groupBy(*RESOURCE, "fetch_time").agg(F.min("before").alias("start"))
+    kept = join_on(kept, starts, RESOURCE + ["fetch_time"]).withColumn("offset", F.col("before") - F.col("start"))
     recs = page_records(pages)
     joined = join_on(recs, kept.select(*RESOURCE, "page", "fetched_at", "fetch_time", "offset"),
                      RESOURCE + ["page", "fetched_at"])

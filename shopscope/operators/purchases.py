@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.conform import PURCHASE_COLUMNS, PURCHASES, conform, keep_rows, typed_columns
-from shopscope.operators.ranking import global_index, rank_within_groups, top_k_per_group
+from shopscope.operators.ranking import rank_within_groups, top_k_per_group
 from shopscope.session import checkpointed
 
 RAW_COLUMNS = PURCHASE_COLUMNS + ["file_name"]
@@ -227,11 +227,9 @@ def _frequent_pairs(purchases: DataFrame, min_support: int) -> tuple[DataFrame,
     baskets = checkpointed(baskets)
     n_baskets = baskets.select(F.count_distinct("invoice_number")).scalar()
     support = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("support"))
-    # frequent products get dense integer ids, so pairs are formed and counted on
-    # two longs instead of two strings
-    frequent = checkpointed(global_index(
-        support.filter(F.col("support") >= min_support), [F.col("stock_code").asc()], "pid"
-    ))
+    # frequent products get a number each, so pairs are formed and counted on two longs
+    # instead of two strings; the checkpoint keeps the numbers as they are
+    frequent = checkpointed(support.filter(F.col("support") >= min_support).withColumn("pid", F.monotonically_increasing_id()))
     items = baskets.join(frequent.select("stock_code", "pid"), "stock_code").select("invoice_number", "pid")
     a = items.select("invoice_number", F.col("pid").alias("a"))
     b = items.select("invoice_number", F.col("pid").alias("b"))
@@ -242,9 +240,12 @@ def _frequent_pairs(purchases: DataFrame, min_support: int) -> tuple[DataFrame,
         .agg(F.count(F.lit(1)).alias("invoices"))
         .filter(F.col("invoices") >= min_support)
     )
-    sa = frequent.select(F.col("pid").alias("a"), F.col("stock_code").alias("product_a"), F.col("support").alias("support_a"))
-    sb = frequent.select(F.col("pid").alias("b"), F.col("stock_code").alias("product_b"), F.col("support").alias("support_b"))
-    named = pairs.join(sa, "a").join(sb, "b").select("product_a", "product_b", "invoices", "support_a", "support_b")
+    product = F.struct("stock_code", "support")
+    both = pairs.join(frequent.select(F.col("pid").alias("a"), product.alias("x")), "a").join(
+        frequent.select(F.col("pid").alias("b"), product.alias("y")), "b")
+    named = both.select("invoices", F.least("x", "y").alias("first"), F.greatest("x", "y").alias("second")).select(
+        F.col("first.stock_code").alias("product_a"), F.col("second.stock_code").alias("product_b"), "invoices",
+        F.col("first.support").alias("support_a"), F.col("second.support").alias("support_b"))
     return named, n_baskets
 
 
