@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import approx, customers, logs, purchases, returns, reviews, star
+from shopscope.operators import approx, bursts, customers, logs, profile, purchases, returns, reviews, star
 from shopscope.session import checkpointed
 from shopscope.sources.tables import read_table, spread_rows
 
@@ -78,6 +78,15 @@ def reviews_with_logs(spark: SparkSession, root: str) -> DataFrame:
     return star.join_review_logs(_reviews(spark, root), logs.parsed_logs(read_table(spark, root, "log_reviews")))
 
 
+def review_bursts(spark: SparkSession, root: str, gap_minutes: int = 30, k: int = 3) -> DataFrame:
+    return bursts.review_bursts(read_table(spark, root, "partner_logs"), gap_minutes, k)
+
+
+def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The text columns of the purchases, reviews and activity logs as delivered."""
+    return profile.profile_sources({t: read_table(spark, root, t) for t in ("user_purchase", "movie_review", "log_reviews")})
+
+
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     return star.dim_date(logs.parsed_logs(read_table(spark, root, "log_reviews")))
 
