@@ -148,7 +148,8 @@ def commits_per_author_month_dataset(spark: SparkSession, root: str) -> DataFram
 
 def issue_resolution_times_dataset(spark: SparkSession, root: str) -> DataFrame:
     latest = api.latest_versions(api.record_versions(_pages(spark, root)))
-    return api.issue_resolution_times(latest)
+    # counts and medians read the issues several times
+    return api.issue_resolution_times(checkpointed(latest.filter("kind = 'issues'")))
 
 
 def pull_request_merge_stats_dataset(spark: SparkSession, root: str) -> DataFrame:
