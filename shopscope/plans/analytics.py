@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators import approx, bursts, customers, logs, profile, purchases, returns, reviews, star
+from shopscope.operators import approx, bursts, customers, forecast, logs, profile, purchases, returns, reviews, star
 from shopscope.session import checkpointed
 from shopscope.sources.tables import read_table, spread_rows
 
@@ -202,6 +202,10 @@ def purchase_propensity(spark: SparkSession, root: str, as_of: str = "2023-07-01
     return customers.purchase_propensity(_purchases(spark, root), as_of, n)
 
 
+def forecast_product_sales(spark: SparkSession, root: str, as_of: str = "2023-10-01", n: int = 56) -> DataFrame:
+    return forecast.forecast_product_sales(_purchases(spark, root), as_of, n)
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return purchases.cohort_retention(_purchases(spark, root))
 
