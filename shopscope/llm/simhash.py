@@ -39,7 +39,7 @@ SHINGLE = 3
 DISTANCE = 3
 HALVES = 2
 LEAF_ROWS = 250  # distinct fingerprints for each leaf, before those that lie near a boundary join them
-MAX_LEAVES = 1 << 14  # in a tree; beyond, leaves grow and are compared in more cells
+SAMPLED_LEAVES = 1 << 14  # of a tree built from a sample; for more, these leaves are split further
 SAMPLE_PER_LEAF = 12  # fingerprints that the trees are built from
 
 
@@ -112,6 +112,24 @@ def leaves_of(own: np.ndarray, tree: list[tuple[int, int, int, int]], bound: int
     return np.concatenate(rows), np.concatenate(leaves)
 
 
+def split_leaves(own: np.ndarray, rows: np.ndarray, leaves: np.ndarray, times: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and leaves after every leaf has been halved ``times`` more.
+
+    A leaf's number draws its vantage point, half of whose bits an unrelated
+    fingerprint shares. No sample is needed, so the number of leaves can grow with the
+    data while the driver holds only the upper part of a tree.
+    """
+    width = 64 // HALVES
+    for _ in range(times):
+        point = leaves.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        point = (point ^ (point >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - width)
+        apart = np.bitwise_count(own[rows] ^ point).astype(np.int64)
+        inside, outside = apart <= width // 2, apart > width // 2 - bound
+        rows = np.concatenate([rows[inside], rows[outside]])
+        leaves = np.concatenate([2 * leaves[inside], 2 * leaves[outside] + 1])
+    return rows, leaves
+
+
 def link_fingerprints(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """``node, root`` links that join exactly the nodes whose ``bits`` are linked.
 
@@ -119,8 +137,10 @@ def link_fingerprints(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     read several times.
     """
     count = nodes.count()
-    n_leaves = min(MAX_LEAVES, 1 + count // LEAF_ROWS)
-    wanted = n_leaves * SAMPLE_PER_LEAF
+    n_leaves = 1 + count // LEAF_ROWS
+    sampled = min(SAMPLED_LEAVES, n_leaves)
+    halvings = (-(-n_leaves // sampled) - 1).bit_length()
+    wanted = sampled * SAMPLE_PER_LEAF
     share = min(1.0, wanted / max(count, 1))
     chosen = nodes.filter(F.xxhash64(F.lit(1), "bits") < int((share * 2 - 1) * 2**63) if share < 1 else F.lit(True))
     sample = np.array([r[0] for r in chosen.select("bits").limit(2 * wanted).collect()], np.int64).view(np.uint64)
@@ -135,7 +155,7 @@ def link_fingerprints(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
         for batch in batches:
             bits = batch.column("bits").to_numpy().view(np.uint64)
             for i, tree in enumerate(trees):
-                rows, leaves = leaves_of(half(bits, i), tree, bound)
+                rows, leaves = split_leaves(half(bits, i), *leaves_of(half(bits, i), tree, bound), halvings, bound)
                 found = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(leaves * HALVES + i), pa.array(np.ones(len(rows), bool)), *found.columns], ["shard", "member", *found.schema.names])

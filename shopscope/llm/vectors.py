@@ -20,6 +20,7 @@ is its own component. Vectors of different lengths are never compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ from shopscope.session import checkpointed
 from shopscope.sources.tables import table_path
 
 SAMPLE = 10_000  # vectors that the codebooks are fitted on
-LIST_ROWS = 500  # vectors in a list on average, up to MAX_LISTS lists
-MAX_LISTS = 1024
+LIST_ROWS = 500  # vectors in a list on average
+LEVEL_LISTS = 1024  # centres of a level of the coarse codebook; more lists take more levels
+PROBE_ROWS = 500  # vectors whose lists are looked up together
 SUBSPACES = 8
 CODEWORDS = 32
 
@@ -55,36 +57,64 @@ def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class Codebooks:
-    """Coarse centres, and the codewords of their residuals in each subspace, for vectors of one length."""
+    """Coarse centres, and the codewords of their residuals in each subspace, for vectors of one length.
+
+    The coarse centres have levels: each level divides every list of the one before by
+    the residuals to its centre. ``LEVEL_LISTS`` centres a level are enough for lists that
+    grow in number with the data.
+    """
 
     def __init__(self, sample: np.ndarray, lists: int) -> None:
-        self.centres = k_means(sample, lists)
-        rest = sample - self.centres[_nearest(sample, self.centres)]
+        self.levels, rest = [], sample
+        while lists > 1 or not self.levels:
+            self.levels.append(k_means(rest, min(lists, LEVEL_LISTS)))
+            rest = rest - self.levels[-1][_nearest(rest, self.levels[-1])]
+            lists = -(-lists // LEVEL_LISTS)
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.words = [k_means(rest[:, p], CODEWORDS) for p in self.parts]
 
+    def centres(self, lists: np.ndarray) -> np.ndarray:
+        """The centres of lists by their numbers."""
+        out = 0
+        for level in reversed(self.levels):
+            lists, own = np.divmod(lists, len(level))
+            out = out + level[own]
+        return out
+
     def encode(self, rows: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of ``rows`` and how far each decoded row lies from the true one."""
-        rest = rows - self.centres[lists]
+        rest = rows - self.centres(lists)
         codes = np.stack([_nearest(rest[:, p], w) for p, w in zip(self.parts, self.words)], axis=1)
         decoded = np.concatenate([w[codes[:, i]] for i, w in enumerate(self.words)], axis=1)
         return codes, np.sqrt(((rest - decoded) ** 2).sum(1))
 
-    def probes(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and the lists that can hold a vector within ``reach``.
+    @cached_property
+    def gaps(self) -> list[np.ndarray]:
+        """For each level, the distances between its centres."""
+        return [np.stack([np.sqrt(((level - centre) ** 2).sum(1)) for centre in level]) for level in self.levels]
+
+    def probes(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, the lists that can hold a vector within ``reach``, and whether a row belongs to the list itself.
 
         A vector belongs to a list if it lies on its side of the plane half way to
         any other centre; a query reaches it from at most ``reach`` beyond that plane.
+        Two vectors are as far apart when the same centre is taken from both, so this
+        holds for every level.
         """
-        squared = (self.centres**2).sum(1) - 2 * rows @ self.centres.T
-        home = squared.argmin(1)
-        gap = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(2), 0))
-        beyond = squared - squared[np.arange(len(rows)), home][:, None]
-        return np.nonzero(beyond <= 2 * reach * gap[home] + 1e-9)
+        at, lists, member, rest = np.arange(len(rows)), np.zeros(len(rows), np.int64), np.ones(len(rows), bool), rows
+        for level, gap in zip(self.levels, self.gaps):
+            squared = (level**2).sum(1) - 2 * rest @ level.T
+            home = squared.argmin(1)
+            beyond = squared - squared[np.arange(len(rest)), home][:, None]
+            found, to = np.nonzero(beyond <= 2 * reach * gap[home] + 1e-9)
+            at, lists, member = at[found], lists[found] * len(level) + to, member[found] & (home[found] == to)
+            if level is not self.levels[-1]:
+                rest = rest[found] - level[to]
+        return at, lists, member
 
     def table_distances(self, queries: np.ndarray, of_list: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances of each query to each decoded member of a list."""
-        rest = queries - self.centres[of_list]
+        rest = queries - self.centres(np.array([of_list]))
         out = np.zeros((len(queries), len(codes)))
         for i, (p, words) in enumerate(zip(self.parts, self.words)):
             table = ((rest[:, p][:, None] - words[None]) ** 2).sum(2)
@@ -113,7 +143,7 @@ def link_vectors(nodes: DataFrame, threshold: float) -> DataFrame:
     share = min(1.0, SAMPLE / max(count, 1))
     chosen = nodes.filter(F.xxhash64(F.lit(1), "node") < int((share * 2 - 1) * 2**63) if share < 1 else F.lit(True))
     sample = [np.array(r[0], np.float64) for r in chosen.select("embedding").limit(2 * SAMPLE).collect()]
-    lists = min(MAX_LISTS, 1 + count // LIST_ROWS)
+    lists = 1 + count // LIST_ROWS
     books = {n: Codebooks(_unit(np.stack([v for v in sample if len(v) == n])), lists) for n in {len(v) for v in sample}}
 
     def book(size: int) -> Codebooks:
@@ -124,14 +154,14 @@ def link_vectors(nodes: DataFrame, threshold: float) -> DataFrame:
         for whole in batches:
             sizes = np.diff(whole.column("embedding").offsets.to_numpy())
             for size in np.unique(sizes).tolist():
-                batch = whole.take(pa.array(np.flatnonzero(sizes == size)))
-                rows = _unit(_matrix(batch.column("embedding"), size))
-                home = _nearest(rows, book(size).centres)
-                at, to = book(size).probes(rows, reach)
-                found = batch.take(pa.array(at))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), size)), pa.array(to), pa.array(home[at] == to), *found.columns],
-                    ["size", "list", "member", *found.schema.names])
+                of_size = np.flatnonzero(sizes == size)
+                for start in range(0, len(of_size), PROBE_ROWS):
+                    batch = whole.take(pa.array(of_size[start: start + PROBE_ROWS]))
+                    at, to, member = book(size).probes(_unit(_matrix(batch.column("embedding"), size)), reach)
+                    found = batch.take(pa.array(at))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), size)), pa.array(to), pa.array(member), *found.columns],
+                        ["size", "list", "member", *found.schema.names])
 
     def compare(key: tuple, cell: pa.Table) -> pa.Table:
         size, of_list = key[0].as_py()["shard"]["size"], key[0].as_py()["shard"]["list"]

@@ -95,9 +95,12 @@ def test_quality_of_texts_not_learnt_from(spark):
     assert scored.filter("(score >= 0.5) = (quality = 1)").count() > 190
 
 
-def test_vector_links_match_all_pairs(spark):
+@pytest.mark.parametrize("list_rows, level_lists", [(500, 1024), (10, 4)])
+def test_vector_links_match_all_pairs(spark, monkeypatch, list_rows, level_lists):
     import numpy as np
 
+    monkeypatch.setattr(vectors, "LIST_ROWS", list_rows)
+    monkeypatch.setattr(vectors, "LEVEL_LISTS", level_lists)
     rnd = np.random.default_rng(2)
     base = rnd.normal(0, 1, (60, 12))
     rows = [(i, (base[i % 60] + rnd.normal(0, 0.09, 12) * (i >= 60)).astype(np.float32).tolist(), i % 60 % 4) for i in range(400)]
