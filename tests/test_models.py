@@ -64,6 +64,19 @@ def test_no_near_duplicate_is_missed(spark, monkeypatch, block):
     assert len(want) > 100 and got == want
 
 
+def test_few_different_reviews_meet(spark):
+    # made-up reviews that all draw on the same 200 words
+    chance = random.Random(3)
+    rows = [(i, chance.sample([f"w{n}" for n in range(200)], 25)) for i in range(1000)]
+    sets = spark.createDataFrame(rows, "set int, words array<string>")
+    codes = F.sort_array(F.transform("words", models._word_codes(sets)))
+    runs = sets.select("set", F.explode(models._word_runs(codes, 4)).alias("run")).groupBy("run").count()
+    assert runs.agg(F.sum("count")).first()[0] == 1000 * 28
+    kept = sets.select("set", F.explode(F.slice(models._word_runs(codes, 4), 1, 21)).alias("run")).groupBy("run").count()
+    # single words bring nearly all 499,500 pairs together
+    assert kept.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] < 500
+
+
 def test_every_text_of_a_review_id_counts(spark):
     # made-up reviews on two subjects; "both" has a text on each, "sea" and "sky" one of them
     sea, sky = [[f"{a}{b}" for b in "abcdefghijklmnopqrst"] for a in ("sea", "sky")]
