@@ -1,6 +1,9 @@
 import datetime as dt
 import json
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from shopscope.functions.json_records import KeyCollision, flatten_record, prune_record
 from shopscope.operators import api
 
@@ -84,3 +87,12 @@ def test_odd_records_cost_no_page(spark):
     records = [json.loads(r.record) for r in api.scan_api_pages(pages).orderBy("position").collect()]
     assert records == [{"id": 2}, {"id": 3, "n": int(big)}, {"id": 4}]
     assert api.flatten_api_records(pages).count() == 3
+
+
+def test_a_worker_takes_few_large_pages_at_once(spark):
+    @F.pandas_udf("int")
+    def taken(bodies: pd.Series) -> pd.Series:
+        return pd.Series([len(bodies)] * len(bodies))
+
+    pages = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("body"))
+    assert pages.select(taken("body").alias("n")).agg(F.max("n")).first()[0] <= 8
