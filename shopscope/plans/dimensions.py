@@ -48,8 +48,8 @@ def extend_dimensions(spark: SparkSession, parsed: DataFrame, path: str) -> Data
     applied before add nothing. NULL values belong to ``unknown``, which has key 1.
     """
     if not versions(spark, path):
-        unknown = spark.createDataFrame([(a, UNKNOWN) for a in ATTRIBUTES], "dimension string, value string")
-        _add(spark, unknown.select("dimension", "value", F.lit(1).alias("key"), F.lit(None).cast("date").alias("first_month")), path)
+        names = spark.range(1).select(F.explode(F.array(*[F.lit(a) for a in ATTRIBUTES])).alias("dimension"))
+        _add(spark, names.select("dimension", F.lit(UNKNOWN).alias("value"), F.lit(1).alias("key"), F.lit(None).cast("date").alias("first_month")), path)
     stored = _stored(spark, path)
     new = checkpointed(first_months(parsed).join(stored, ["dimension", "value"], "left_anti"))
     if new.isEmpty():
