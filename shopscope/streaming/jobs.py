@@ -172,15 +172,16 @@ def current_lines(spark: SparkSession, path: str, table_path: str) -> DataFrame:
     """Rows of ``path`` (lines, rejects or revenue sums) that belong to the newest delivery of their file.
 
     The newest delivery is the one whose first part was written last. Of its parts
-    with the same lines, one counts.
+    with the same lines, one counts. What is asked of the lines has one row per file,
+    so it is sent to them: sorted by file, all lines of a large file would meet in one task.
     """
     parts = read_batches(spark, f"{table_path}_deliveries")
     begun = parts.groupBy("file_name", "delivery").agg(F.min("written_at").alias("written_at"))
     newest = begun.groupBy("file_name").agg(F.max_by("delivery", F.struct("written_at", "delivery")).alias("delivery"))
     whole = parts.groupBy("delivery", "part").agg(F.sum("lines").alias("lines"), F.sum("hashes").alias("hashes"))
     different = whole.groupBy("delivery", "lines", "hashes").agg(F.min("part").alias("part"))
-    rows = semi_join(read_batches(spark, path), newest, ["file_name", "delivery"])
-    return semi_join(rows, different, ["part"]).drop("delivery", "part")
+    rows = semi_join(read_batches(spark, path), F.broadcast(newest), ["file_name", "delivery"])
+    return semi_join(rows, F.broadcast(different.select("part")), ["part"]).drop("delivery", "part")
 
 
 def daily_revenue(spark: SparkSession, revenue_path: str, table_path: str) -> DataFrame:

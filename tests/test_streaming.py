@@ -66,6 +66,23 @@ def test_ingest_stream_keeps_one_copy_of_redelivered_file(spark, scratch):
     assert jobs.current_lines(spark, quarantine, table).count() == 1
 
 
+def test_lines_of_one_file_are_not_gathered_in_one_task(spark, scratch, capsys):
+    table = os.path.join(scratch, "t")
+    spark.createDataFrame([("f.csv", "d/", "d/a", 1)], "file_name string, delivery string, part string, n int").write.parquet(
+        f"{table}/batch=0")
+    spark.createDataFrame([("f.csv", "d/", "d/a", 1, 1, 1)], "file_name string, delivery string, part string, "
+                          "written_at int, lines long, hashes long").write.parquet(f"{table}_deliveries/batch=0")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as for a long list of deliveries
+    try:
+        lines = jobs.current_lines(spark, table, table)
+        lines.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert [tuple(r) for r in lines.collect()] == [("f.csv", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_device_counts_do_not_depend_on_order_or_future_dates(spark, scratch):
     def log(day):  # a made-up log
         return f"<r><log><logDate>{day}</logDate><device>PC</device></log></r>"
