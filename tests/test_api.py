@@ -101,3 +101,8 @@ def test_a_worker_takes_few_large_pages_at_once(spark):
 def test_export_reshapes_each_record_once(spark, capsys):
     api.export_api_records(_pages(spark)).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython [reshape") == 1
+
+
+def test_flattening_reads_each_record_once(spark, capsys):
+    api.flatten_api_records(_pages(spark)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [reshape") == 1
