@@ -147,6 +147,20 @@ def test_every_buyer_gets_as_many_recommendations_as_there_are_products(spark):
     assert all(sorted(x) == list(range(1, len(x) + 1)) and min(x.values()) >= f"p{n:02}" for n, x in got.items())
 
 
+def test_recommendations_read_the_purchases_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(n, f"p{(n * i) % 23:02}", 1, f"{n}") for n in range(1, 31) for i in range(8)]  # made-up purchases
+    p = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted),
+                              "customer_id int, stock_code string, quantity int, invoice_number string")
+    assert models.product_recommendations(p, per_customer=3, iterations=2).count() == 90
+    assert read.value == len(rows)
+
+
 def test_topics_give_a_distribution_per_review(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     topics = models.review_topics(read_table(spark, root, "movie_review"), k=3, iterations=5)
