@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopscope.functions.conform import PURCHASES, typed_columns
+from shopscope.functions.conform import PURCHASE_COLUMNS, PURCHASES, typed_columns
 from shopscope.functions.dates import strict_iso_date
 from shopscope.functions.xml import LOG_FIELDS
 from shopscope.operators import logs as log_ops
@@ -139,31 +139,34 @@ def ingest_purchase_files_stream(stream: DataFrame, table_path: str, quarantine_
 
     ``stream`` must come straight from a file source, which knows where each row lies.
     """
+    part = F.col("_metadata.file_path")
     source = stream.select(
         "*",
-        F.regexp_replace("_metadata.file_path", "[^/]*$", "").alias("delivery"),
-        F.col("_metadata.file_path").alias("part"),
+        F.left(part, F.length(part) - F.length(F.substring_index(part, "/", -1))).alias("delivery"),
+        part.alias("part"),
         F.col("_metadata.file_modification_time").alias("written_at"),
     )
+    rejected = F.col("reason").isNotNull()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy("file_name", "delivery", "part").agg(
-            F.min("written_at").alias("written_at"), F.count(F.lit(1)).alias("lines"),
-            F.sum(F.xxhash64(*purchase_ops.RAW_COLUMNS).cast("decimal(38,0)")).alias("hashes"))
-        write_batch(parts, f"{table_path}_deliveries", batch_id)
-        conformed = purchase_ops.conform_purchases(batch).cache()
+        lines = purchase_ops.conform_purchases(batch.withColumn("hash", F.xxhash64(*purchase_ops.RAW_COLUMNS)))
+        # all tables are written from one reading of the files, which keeps the raw text of rejected lines only
+        lines = lines.select(
+            "file_name", "delivery", "part", "written_at", "hash", "reason", *typed_columns(PURCHASES),
+            F.when(rejected, F.struct(*purchase_ops.RAW_COLUMNS)).alias("raw"),
+        ).cache()
         try:
-            accepted = conformed.filter(F.col("reason").isNull()).select(
-                "file_name", *typed_columns(PURCHASES), "delivery", "part"
-            )
+            parts = lines.groupBy("file_name", "delivery", "part").agg(
+                F.min("written_at").alias("written_at"), F.count(F.lit(1)).alias("lines"),
+                F.sum(F.col("hash").cast("decimal(38,0)")).alias("hashes"))
+            write_batch(parts, f"{table_path}_deliveries", batch_id)
+            accepted = lines.filter(~rejected).select("file_name", *PURCHASE_COLUMNS, "delivery", "part")
             write_batch(accepted, table_path, batch_id)
-            write_batch(conformed.filter(F.col("reason").isNotNull()).select(
-                *purchase_ops.RAW_COLUMNS, "reason", "delivery", "part"
-            ), quarantine_path, batch_id)
+            write_batch(lines.filter(rejected).select("raw.*", "reason", "delivery", "part"), quarantine_path, batch_id)
             if revenue_path is not None:
                 write_batch(purchase_ops.daily_revenue(accepted, "file_name", "delivery", "part"), revenue_path, batch_id)
         finally:
-            conformed.unpersist()
+            lines.unpersist()
 
     return source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 

@@ -66,6 +66,10 @@ def test_ingest_stream_keeps_one_copy_of_redelivered_file(spark, scratch):
     assert jobs.current_lines(spark, quarantine, table).count() == 1
 
 
+PURCHASES = ("invoice_number string, stock_code string, detail string, quantity string, invoice_date string, "
+             "unit_price string, customer_id string, country string, file_name string")
+
+
 def test_lines_of_one_file_are_not_gathered_in_one_task(spark, scratch, capsys):
     table = os.path.join(scratch, "t")
     spark.createDataFrame([("f.csv", "d/", "d/a", 1)], "file_name string, delivery string, part string, n int").write.parquet(
@@ -83,6 +87,20 @@ def test_lines_of_one_file_are_not_gathered_in_one_task(spark, scratch, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_purchase_stream_reads_its_files_once(spark, scratch):
+    line = ("1", "A", "d", "2", "1/2/2023 9:05", "1.5", "7.0", "UK", "f_20230102.csv")
+    src = os.path.join(scratch, "in")
+    df = spark.createDataFrame([line, line, (*line[:3], "two", *line[4:])], PURCHASES)
+    df.coalesce(1).write.parquet(os.path.join(src, "d1"))
+    table, quarantine, cp, revenue = (os.path.join(scratch, x) for x in ("t", "q", "cp", "rev"))
+    query = jobs.ingest_purchase_files_stream(
+        jobs.read_stream(spark, src + "/*", df), table, quarantine, cp, revenue).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 3
+    assert [r.quantity for r in jobs.current_lines(spark, quarantine, table).collect()] == ["two"]
+    assert jobs.current_lines(spark, table, table).count() == 2
+
+
 def test_device_counts_do_not_depend_on_order_or_future_dates(spark, scratch):
     def log(day):  # a made-up log
         return f"<r><log><logDate>{day}</logDate><device>PC</device></log></r>"
