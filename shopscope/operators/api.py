@@ -119,6 +119,14 @@ def exported_records(pages: DataFrame) -> DataFrame:
     return _records_of(pages, fp, fetches)
 
 
+def present(value: Column) -> Column:
+    """A generator column that gives the value, and no row where it is NULL.
+
+    A filter would move below the column and compute it a second time, in further Python workers.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def prune_api_records(pages: DataFrame) -> DataFrame:
     recs = page_records(pages)
     return recs.select(*RESOURCE, "page", reshape_records("record", "kind", prune=True, flatten=False).alias("record"))
@@ -126,14 +134,12 @@ def prune_api_records(pages: DataFrame) -> DataFrame:
 
 def flatten_api_records(pages: DataFrame) -> DataFrame:
     recs = page_records(pages)
-    flat = recs.select(*RESOURCE, "page", reshape_records("record", "kind", prune=False, flatten=True).alias("record"))
-    return flat.filter(F.col("record").isNotNull())
+    return recs.select(*RESOURCE, "page", present(reshape_records("record", "kind", prune=False, flatten=True)).alias("record"))
 
 
 def export_api_records(pages: DataFrame) -> DataFrame:
     recs = exported_records(pages)
-    out = recs.select(*RESOURCE, reshape_records("record", "kind", prune=True, flatten=True).alias("record"))
-    return out.filter(F.col("record").isNotNull())
+    return recs.select(*RESOURCE, present(reshape_records("record", "kind", prune=True, flatten=True)).alias("record"))
 
 
 def record_time(path: str) -> Column:

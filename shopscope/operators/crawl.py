@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.json_records import reshape_records
-from shopscope.operators.api import RESOURCE, join_on, page_fetches, page_records
+from shopscope.operators.api import RESOURCE, join_on, page_fetches, page_records, present
 from shopscope.session import checkpointed
 
 REPOSITORY_KINDS = ("commits", "issues", "issue_comments", "commit_comments", "pull_requests")
@@ -66,4 +66,4 @@ def crawl_repositories(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = kept.groupBy(*RESOURCE).agg(F.sum("n_records").alias("records"))
     report = join_on(outcomes, counts, RESOURCE, "left").select(*RESOURCE, "outcome", "pages", F.coalesce("records", F.lit(0)).alias("records"))
     flat = reshape_records("record", "kind", prune=True, flatten=True)
-    return report, records_of(pages, kept).select(*RESOURCE, flat.alias("record")).filter("record IS NOT NULL")
+    return report, records_of(pages, kept).select(*RESOURCE, present(flat).alias("record"))
